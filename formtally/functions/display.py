@@ -14,7 +14,7 @@ def missing_text(value: Column, shown: Column | None = None, text: str = "-") ->
 
 def fixed_decimals(value: Column, decimals: int = 2) -> Column:
     """Number with fixed decimals and no thousands separator (1234.50)."""
-    return F.format_string(f"%.{decimals}f", value.cast("decimal(38,10)"))
+    return value.cast(f"decimal(38,{decimals})").cast("string")
 
 
 def format_total(value: Column, decimals: int = 0) -> Column:

@@ -8,10 +8,18 @@ functions only wire inputs to it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.plans import reports
-from formtally.sources import tables
+from formtally import form
+from formtally.operators.datasets import dataset_by_name
+from formtally.plans import (browse, farmers, operations, records, refresh, reports, sales,
+                             validation, visitors)
+from formtally.session import scratch_path, warehouse_path
+from formtally.sources import export, ingest, payloads, tables
+from formtally.sources.store import replace_table, table_exists
+from formtally.streaming import deliveries
 
 
 def _subs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,3 +111,366 @@ def visitors_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
 def visitors_by_county_as_written(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.visitors_by_county_as_written(_subs(spark, source_dir),
                                                  tables.counties(spark, source_dir))
+
+
+# --- datasets and browsing ----------------------------------------------------
+
+def dataset_fingerlings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Fingerlings")
+
+
+def dataset_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Revenue")
+
+
+def dataset_food_fish(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Food_Fish")
+
+
+def dataset_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Visitors")
+
+
+def dataset_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Orders")
+
+
+def dataset_official_coms(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Official_Coms")
+
+
+def dataset_tilapia_pairing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dataset_by_name(_subs(spark, source_dir), "Tilapia_Pairing")
+
+
+def dataset_named(spark: SparkSession, source_dir: str, name: str = "Revenue") -> DataFrame:
+    """The dataset a user names (default Revenue); unknown names raise ``ValueError``."""
+    return dataset_by_name(_subs(spark, source_dir), name)
+
+
+def search_dataset_rows(spark: SparkSession, source_dir: str, name: str = "Visitors",
+                        text: str = "karundi purchase") -> DataFrame:
+    return browse.search_dataset_rows(_subs(spark, source_dir), name, text)
+
+
+def page_dataset_rows(spark: SparkSession, source_dir: str, name: str = "Revenue",
+                      sort=(("Sales_Total_Revenue", False),), page: int = 3,
+                      size: int = 10) -> DataFrame:
+    return browse.page_dataset_rows(_subs(spark, source_dir), name, list(sort), page, size)
+
+
+def custom_crosstab(spark: SparkSession, source_dir: str, section: str = form.PRE_ORDERS,
+                    date_column: str = "Order_Date", category: str = "Product_Ordered",
+                    measure: str | None = "Order_Quantity", grain: str = "month",
+                    total: str = "lenient", label: str | None = "Product") -> DataFrame:
+    return browse.custom_crosstab(_subs(spark, source_dir), section, date_column, category,
+                                  measure, grain, total, label)
+
+
+# --- records and data quality ---------------------------------------------------
+
+def latest_submission_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.latest_versions(_subs(spark, source_dir))
+
+
+def duplicate_submission_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.duplicate_submission_report(_subs(spark, source_dir))
+
+
+def section_census(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.section_census(_subs(spark, source_dir))
+
+
+def category_value_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.category_value_variants(_subs(spark, source_dir))
+
+
+def event_date_anomalies(spark: SparkSession, source_dir: str,
+                         start: str = "2022-01-01") -> DataFrame:
+    return records.event_date_anomalies(_subs(spark, source_dir), start)
+
+
+def late_submissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.late_submissions(_subs(spark, source_dir))
+
+
+def submission_lateness_by_section(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.submission_lateness_by_section(_subs(spark, source_dir))
+
+
+def enumerator_activity_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.enumerator_activity_daily(_subs(spark, source_dir))
+
+
+def receipt_number_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return records.receipt_number_collisions(_subs(spark, source_dir))
+
+
+def stratified_audit_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    return records.stratified_audit_sample(_subs(spark, source_dir), 0.01, seed)
+
+
+def field_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return validation.field_fill_rates(_subs(spark, source_dir), tables.form_fields(spark, source_dir))
+
+
+def validate_submissions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the violations table and return it as stored."""
+    found = validation.validate_submissions(_subs(spark, source_dir),
+                                            tables.form_fields(spark, source_dir))
+    return replace_table(found, f"{_out(spark, out_dir)}/submission_violations")
+
+
+# --- sales ------------------------------------------------------------------------
+
+def product_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.product_revenue_share(_subs(spark, source_dir))
+
+
+def revenue_by_payment_mode_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_by_payment_mode_monthly(_subs(spark, source_dir))
+
+
+def daily_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.daily_revenue_moving_average(_subs(spark, source_dir))
+
+
+def revenue_running_total_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_running_total_by_year(_subs(spark, source_dir))
+
+
+def revenue_weekly_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_weekly_by_year(_subs(spark, source_dir))
+
+
+def revenue_week_over_week_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_week_over_week_change(_subs(spark, source_dir))
+
+
+def revenue_year_over_year_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_year_over_year_monthly(_subs(spark, source_dir))
+
+
+def sales_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.sales_amount_outliers(_subs(spark, source_dir))
+
+
+def approx_revenue_quantiles_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.approx_revenue_quantiles_by_product(_subs(spark, source_dir))
+
+
+# --- farmers and customers ------------------------------------------------------------
+
+def top_farmers_by_fingerlings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.top_farmers_by_fingerlings(_subs(spark, source_dir))
+
+
+def farmer_purchase_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.farmer_purchase_cohorts(_subs(spark, source_dir))
+
+
+def heavy_hitter_farmers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.heavy_hitter_farmers(_subs(spark, source_dir))
+
+
+def approx_distinct_farmers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.approx_distinct_farmers_monthly(_subs(spark, source_dir))
+
+
+def fingerlings_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.fingerlings_by_weekday(_subs(spark, source_dir))
+
+
+def fingerlings_species_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.fingerlings_species_by_county(_subs(spark, source_dir),
+                                                 tables.counties(spark, source_dir))
+
+
+def farmer_county_fingerlings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.farmer_county_fingerlings(_subs(spark, source_dir),
+                                             tables.counties(spark, source_dir))
+
+
+def preorder_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.preorder_conversion(_subs(spark, source_dir))
+
+
+def order_delivery_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.order_delivery_lead_time(_subs(spark, source_dir))
+
+
+def farmer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return farmers.farmer_identity_clusters(_subs(spark, source_dir))
+
+
+# --- visitors -----------------------------------------------------------------------
+
+def repeat_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.repeat_visitors(_subs(spark, source_dir))
+
+
+def visit_duration_by_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.visit_duration_by_purpose(_subs(spark, source_dir))
+
+
+def visit_month_peak_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.visit_month_peak_rank(_subs(spark, source_dir))
+
+
+def visitor_county_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.visitor_county_frequency(_subs(spark, source_dir))
+
+
+def visits_by_region_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.visits_by_region_monthly(_subs(spark, source_dir),
+                                             tables.counties(spark, source_dir))
+
+
+def approx_distinct_visitors_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.approx_distinct_visitors_by_county(_subs(spark, source_dir))
+
+
+def visitor_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.visitor_identity_clusters(_subs(spark, source_dir))
+
+
+def county_crosswalk_unmatched(spark: SparkSession, source_dir: str) -> DataFrame:
+    return visitors.county_crosswalk_unmatched(_subs(spark, source_dir),
+                                               tables.counties(spark, source_dir))
+
+
+# --- operations -----------------------------------------------------------------------
+
+def official_coms_monthly_subjects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.official_coms_monthly_subjects(_subs(spark, source_dir))
+
+
+def pond_pairing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.pond_pairing_summary(_subs(spark, source_dir))
+
+
+def pond_stocking_to_harvest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.pond_stocking_to_harvest(_subs(spark, source_dir))
+
+
+def species_sold_vs_harvested_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.species_sold_vs_harvested_monthly(_subs(spark, source_dir))
+
+
+def daily_activity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.daily_activity_summary(_subs(spark, source_dir))
+
+
+def harvest_monthly_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return operations.harvest_monthly_by_year(_subs(spark, source_dir))
+
+
+# --- deliveries, loading and stored tables --------------------------------------------------
+
+def _out(spark: SparkSession, out_dir: str | None) -> str:
+    return (out_dir or warehouse_path(spark)).rstrip("/")
+
+
+def decode_submission_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.decode_submission_payloads(tables.payloads(spark, source_dir),
+                                               tables.form_fields(spark, source_dir))
+
+
+def quarantine_bad_payloads(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine table and return it as stored."""
+    rejects = payloads.quarantine_bad_payloads(tables.payloads(spark, source_dir))
+    return replace_table(rejects, f"{_out(spark, out_dir)}/payload_quarantine")
+
+
+def delivery_lag_by_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.delivery_lag_by_source(tables.payloads(spark, source_dir))
+
+
+def retried_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.retried_deliveries(tables.payloads(spark, source_dir))
+
+
+def export_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ingest.export_schema_check(_subs(spark, source_dir), tables.form_fields(spark, source_dir))
+
+
+def ingest_submissions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return ingest.ingest_submissions(_subs(spark, source_dir), tables.form_fields(spark, source_dir),
+                                     f"{_out(spark, out_dir)}/submissions")
+
+
+def export_datasets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return export.export_datasets(_subs(spark, source_dir), f"{_out(spark, out_dir)}/exports")
+
+
+def upsert_submission_batch(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seed the records table from the export, then merge all decoded deliveries into it."""
+    path = f"{_out(spark, out_dir)}/records"
+    refresh.store_records(records.latest_versions(_subs(spark, source_dir)), path)
+    batch = payloads.decode_submission_payloads(tables.payloads(spark, source_dir),
+                                                tables.form_fields(spark, source_dir))
+    return refresh.upsert_submission_batch(path, batch)
+
+
+def incremental_daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01 00:00:00",
+                              out_dir: str | None = None) -> DataFrame:
+    """Store daily revenue as of ``cutoff``, then refresh it with rows submitted since."""
+    path = f"{_out(spark, out_dir)}/revenue_daily_incremental"
+    subs = _subs(spark, source_dir)
+    refresh.bootstrap_daily_revenue(subs, path, cutoff)
+    return refresh.refresh_daily_revenue(subs, path, cutoff)
+
+
+def report_catalog_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return refresh.report_catalog_refresh(_subs(spark, source_dir), tables.counties(spark, source_dir),
+                                          f"{_out(spark, out_dir)}/catalog")
+
+
+# --- streams ---------------------------------------------------------------------------
+
+PAYLOAD_FILES = "submission_payloads*.parquet"
+
+
+def stream_ingest_payloads(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Seed records from the export, stream all deliveries into them, return the table."""
+    base = _out(spark, out_dir)
+    records_path, quarantine_path = f"{base}/stream_records", f"{base}/stream_quarantine"
+    deliveries.start_records_table(_subs(spark, source_dir), records_path)
+    deliveries.stream_ingest_payloads(spark, source_dir, tables.form_fields(spark, source_dir),
+                                      records_path, quarantine_path,
+                                      scratch_path(spark, "stream-ingest"), PAYLOAD_FILES)
+    return refresh.read_records(spark, records_path)
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    base = f"{_out(spark, out_dir)}/stream_daily_revenue/{uuid.uuid4().hex}"
+    deliveries.stream_daily_revenue(spark, source_dir, tables.form_fields(spark, source_dir),
+                                    f"{base}/state", f"{base}/daily",
+                                    scratch_path(spark, "stream-revenue"), PAYLOAD_FILES)
+    out = deliveries.read_daily(spark, f"{base}/daily",
+                                ["Sales_Date", "Product_Sold", "revenue", "records"])
+    return out if out is not None else spark.createDataFrame(
+        [], "Sales_Date date, Product_Sold string, revenue decimal(28,2), records bigint")
+
+
+def stream_visits_per_county(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    base = f"{_out(spark, out_dir)}/stream_visits/{uuid.uuid4().hex}"
+    deliveries.stream_visits_per_county(spark, source_dir, tables.form_fields(spark, source_dir),
+                                        tables.counties(spark, source_dir), f"{base}/state",
+                                        f"{base}/daily", scratch_path(spark, "stream-visits"),
+                                        PAYLOAD_FILES)
+    out = deliveries.read_daily(spark, f"{base}/daily", ["Date_of_Visit", "county", "records"])
+    if out is None:
+        return spark.createDataFrame([], "Date_of_Visit date, county string, visits bigint")
+    return out.withColumnRenamed("records", "visits")
+
+
+def stream_watermarked_daily_deliveries(spark: SparkSession, source_dir: str,
+                                        out_dir: str | None = None) -> DataFrame:
+    path = f"{_out(spark, out_dir)}/stream_daily_deliveries/{uuid.uuid4().hex}"
+    deliveries.stream_watermarked_daily_deliveries(spark, source_dir, path,
+                                                   scratch_path(spark, "stream-watermark"),
+                                                   glob=PAYLOAD_FILES)
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], "day date, deliveries bigint")
+    return spark.read.parquet(path)
