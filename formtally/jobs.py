@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally import form
-from formtally.operators.datasets import dataset_by_name
+from formtally.operators import datasets
 from formtally.plans import (browse, farmers, operations, records, refresh, reports, sales,
                              validation, visitors)
 from formtally.session import scratch_path, warehouse_path
@@ -116,36 +116,36 @@ def visitors_by_county_as_written(spark: SparkSession, source_dir: str) -> DataF
 # --- datasets and browsing ----------------------------------------------------
 
 def dataset_fingerlings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Fingerlings")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Fingerlings")
 
 
 def dataset_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Revenue")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Revenue")
 
 
 def dataset_food_fish(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Food_Fish")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Food_Fish")
 
 
 def dataset_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Visitors")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Visitors")
 
 
 def dataset_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Orders")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Orders")
 
 
 def dataset_official_coms(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Official_Coms")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Official_Coms")
 
 
 def dataset_tilapia_pairing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dataset_by_name(_subs(spark, source_dir), "Tilapia_Pairing")
+    return datasets.dataset_by_name(_subs(spark, source_dir), "Tilapia_Pairing")
 
 
-def dataset_named(spark: SparkSession, source_dir: str, name: str = "Revenue") -> DataFrame:
+def dataset_by_name(spark: SparkSession, source_dir: str, name: str = "Revenue") -> DataFrame:
     """The dataset a user names (default Revenue); unknown names raise ``ValueError``."""
-    return dataset_by_name(_subs(spark, source_dir), name)
+    return datasets.dataset_by_name(_subs(spark, source_dir), name)
 
 
 def search_dataset_rows(spark: SparkSession, source_dir: str, name: str = "Visitors",
