@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally import form
 from formtally.operators import datasets
-from formtally.plans import (browse, farmers, operations, records, refresh, reports, sales,
+from formtally.plans import (browse, farmers, forecast, operations, records, refresh, reports, sales,
                              validation, visitors)
 from formtally.session import scratch_path, warehouse_path
 from formtally.sources import export, ingest, payloads, tables
@@ -474,3 +474,13 @@ def stream_watermarked_daily_deliveries(spark: SparkSession, source_dir: str,
     if not table_exists(spark, path):
         return spark.createDataFrame([], "day date, deliveries bigint")
     return spark.read.parquet(path)
+
+
+# --- forecasting and anomalies ---------------------------------------------------------
+
+def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.weekly_revenue_forecast(_subs(spark, source_dir))
+
+
+def revenue_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.revenue_anomaly_detection(_subs(spark, source_dir))

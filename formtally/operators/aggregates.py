@@ -43,13 +43,30 @@ def stack_bounds(long: DataFrame, x: str, category: str, value: str) -> DataFram
     )
 
 
-def partition_total(long: DataFrame, keys: list, value: str, name: str = "Total") -> DataFrame:
-    """Attach each group's strict total of ``value`` to its rows."""
+def partition_total(long: DataFrame, keys: list, n_rows: str, n_values: str, value_sum: str,
+                    name: str = "Total") -> DataFrame:
+    """Attach each group's strict total to its rows.
+
+    Works on pre-aggregated parts (rows, non-NULL values, sum per row), so
+    the window runs over a few rows per group: the total is NULL as soon as
+    any underlying value was NULL.
+    """
     w = Window.partitionBy(*keys)
-    total = F.when(F.count(value).over(w) == F.count(F.lit(1)).over(w), F.sum(value).over(w))
+    total = F.when(F.sum(n_values).over(w) == F.sum(n_rows).over(w), F.sum(value_sum).over(w))
     return long.withColumn(name, total)
 
 
+def period_peak_rank(long: DataFrame, period: str, value: str) -> DataFrame:
+    """Periods ranked by their largest cell, descending, ties by period ascending.
+
+    One row per period; callers use it on calendar periods (at most 54), so
+    the single ordered window is bounded.
+    """
+    peaks = long.groupBy(period).agg(F.max(value).alias("peak"))
+    rank = F.row_number().over(Window.orderBy(F.col("peak").desc_nulls_last(), F.col(period).asc()))
+    return peaks.withColumn("rank", rank.cast("int"))
+
+
 def count_sorted(df: DataFrame, keys: list, name: str = "n",
                  position: str = "position") -> DataFrame:
     """Frequency table, largest first, ties by the keys ascending with NULLs last."""

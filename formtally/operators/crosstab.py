@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from formtally.functions.calendar import MONTH_LABELS, month_number, week_number
 from formtally.functions.display import fixed_decimals, format_total, missing_text
-from formtally.functions.sums import row_lenient_sum
+from formtally.functions.sums import row_lenient_sum, row_strict_sum
+from formtally.operators.aggregates import partition_total, period_peak_rank
 from formtally.operators.datasets import filter_section
 from formtally.operators.ordering import with_position
 
@@ -89,57 +90,89 @@ def crosstab(submissions: DataFrame, spec: CrosstabSpec) -> DataFrame:
     cell_type = long.schema["__cell"].dataType
 
     # Occurring periods with their largest cell: at most 54 rows reach the driver.
-    found = long.groupBy("__period").agg(F.max("__cell").alias("peak")).collect()
-    keys = sorted(r["__period"] for r in found)
+    peaks = period_peak_rank(long, "__period", "__cell").collect()
+    keys = sorted(r["__period"] for r in peaks)
     names = [period_name(k, spec.grain) for k in keys]
-    long = long.withColumn(
-        "__name", F.element_at(F.create_map(*[x for k, n in zip(keys, names)
-                                               for x in (F.lit(k), F.lit(n))]), F.col("__period"))
-        if keys else F.lit(None).cast("string"))
+    pairs = [x for k, n in zip(keys, names) for x in (F.lit(k), F.lit(n))]
+    long = long.withColumn("__name", F.element_at(F.create_map(*pairs), F.col("__period"))
+                           if keys else F.lit(None).cast("string"))
 
-    by_cat = Window.partitionBy("__cat")
+    id_cols = ["__cat"]
     if spec.total == STRICT:
-        strict = F.when(F.sum("n_values").over(by_cat) == F.sum("n_rows").over(by_cat),
-                        F.sum("value_sum").over(by_cat)) if spec.measure else F.sum("n_rows").over(by_cat)
-        long = long.withColumn("Total", strict.cast(cell_type))
-        group = ["__cat", "Total"]
-    elif spec.total == LENIENT:
-        long = long.withColumn(
-            "Total", F.sum(F.coalesce(F.col("__cell"), F.lit(0))).over(by_cat).cast(cell_type))
-        group = ["__cat", "Total"]
-    else:
-        group = ["__cat"]
-
-    if names:
-        wide = long.groupBy(*group).pivot("__name", names).agg(F.first("__cell"))
-    else:
-        wide = long.groupBy(*group).agg()
-    if spec.total == FIRST_MONTH:
-        total = F.col("Jan") if "Jan" in names else F.lit(0)
-        wide = wide.withColumn("Total", total.cast(cell_type))
+        # The category's strict total over its rows, computed before the pivot
+        # so an absent cell and a missing-sum cell stay distinguishable.
+        if spec.measure is None:
+            long = long.withColumn("Total", F.sum("n_rows").over(Window.partitionBy("__cat")))
+        else:
+            long = partition_total(long, ["__cat"], "n_rows", "n_values", "value_sum", "Total")
+        long = long.withColumn("Total", F.col("Total").cast(cell_type))
+        id_cols.append("Total")
+
+    wide = pivot_wide(long, id_cols, "__name", "__cell", names)
+    cells = [F.col(n) for n in names]
+    if spec.total == LENIENT:
+        wide = row_total(wide, cells)
+    elif spec.total == FIRST_MONTH:
+        wide = row_total_strict(wide, [F.col("Jan")] if "Jan" in names else [])
     elif spec.total == PEAK_TWO:
-        # Months ranked by their largest cell, ties in calendar order, NA last.
-        ranked = sorted(found, key=lambda r: (-(r["peak"] or 0) if r["peak"] is not None else 1,
-                                              r["__period"]))
-        top = [period_name(r["__period"], spec.grain) for r in ranked[:2]]
-        wide = wide.withColumn("Total", row_lenient_sum([F.col(n) for n in top]).cast(cell_type))
+        ranked = [period_name(r["__period"], spec.grain) for r in sorted(peaks, key=lambda r: r["rank"])]
+        wide = row_total_first_n(wide, [F.col(n) for n in ranked], 2)
+    wide = wide.withColumn("Total", F.col("Total").cast(cell_type))
 
-    body = wide.select(F.col("__cat").alias(label), *[F.col(n) for n in names], "Total")
-    return add_footer(body, label, names + ["Total"])
+    body = wide.select(F.col("__cat").alias(label), *cells, "Total")
+    ordered = sort_by_total(body, label)
+    return ordered.unionByName(column_totals(body, label, names + ["Total"]))
 
 
-def add_footer(body: DataFrame, label: str, value_columns: list) -> DataFrame:
-    """Sort the body by Total, number its rows, and append the 'Total' footer."""
-    types = {f.name: f.dataType for f in body.schema.fields}
+def pivot_wide(long: DataFrame, id_cols: list, names_from: str, values_from: str,
+               values: list) -> DataFrame:
+    """Long to wide: one column per value of ``names_from``; absent cells are NULL.
+
+    ``values`` is passed explicitly, so Spark skips its own discovery job and
+    the columns come in the given order.
+    """
+    if not values:
+        return long.groupBy(*id_cols).agg()
+    return long.groupBy(*id_cols).pivot(names_from, values).agg(F.first(values_from))
+
+
+def row_total(wide: DataFrame, cells: list, name: str = "Total") -> DataFrame:
+    """Horizontal lenient sum: NULL cells are skipped, all-NULL gives 0."""
+    return wide.withColumn(name, row_lenient_sum(cells))
+
+
+def row_total_strict(wide: DataFrame, cells: list, name: str = "Total") -> DataFrame:
+    """Horizontal strict sum: NULL if any cell is NULL, 0 when there are no cells."""
+    return wide.withColumn(name, row_strict_sum(cells))
+
+
+def row_total_first_n(wide: DataFrame, ordered_cells: list, n: int, name: str = "Total") -> DataFrame:
+    """Horizontal lenient sum of the first ``n`` columns of ``ordered_cells``."""
+    return wide.withColumn(name, row_lenient_sum(ordered_cells[:n]))
+
+
+def sort_by_total(body: DataFrame, label: str) -> DataFrame:
+    """Body rows by Total descending (NULL last), then label by code point (NULL last),
+    numbered from 1 in ``row_order``."""
     order = [F.col("Total").desc_nulls_last(), F.col(label).asc_nulls_last()]
-    ranked = with_position(body, order, "row_order").withColumn("is_total", F.lit(False))
+    ranked = with_position(body, order, "row_order")
+    return ranked.select(*body.columns, F.lit(False).alias("is_total"),
+                         F.col("row_order").cast("int").alias("row_order"))
+
+
+def column_totals(body: DataFrame, label: str, value_columns: list) -> DataFrame:
+    """The footer row: label 'Total' and each column's lenient sum, after the body rows.
+
+    Built from the finished body (a global aggregate over one row per
+    category), so a missing strict Total stays missing in the body while the
+    footer adds up what is there.
+    """
+    types = {f.name: f.dataType for f in body.schema.fields}
     footer = body.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(types[c]).alias(c) for c in value_columns],
-        (F.count(F.lit(1)) + 1).alias("row_order"),
-    ).select(F.lit("Total").alias(label), *value_columns, F.lit(True).alias("is_total"), "row_order")
-    columns = [label, *value_columns, "is_total", "row_order"]
-    out = ranked.select(*columns).unionByName(footer.select(*columns))
-    return out.withColumn("row_order", F.col("row_order").cast("int"))
+        (F.count(F.lit(1)) + 1).cast("int").alias("row_order"))
+    return footer.select(F.lit("Total").alias(label), *value_columns,
+                         F.lit(True).alias("is_total"), "row_order")
 
 
 def crosstab_display(table: DataFrame, label: str, body_decimals: int = 2,

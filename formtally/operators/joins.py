@@ -50,3 +50,18 @@ def match_county(df: DataFrame, counties: DataFrame, typed: str, out: str = "cou
     value = F.col("__county_key") if unmatched is None else F.coalesce(
         F.col("__county_key"), F.lit(unmatched))
     return joined.withColumn(out, value).drop("__county_key")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL; the keys appear once, from ``left``.
+
+    The right side's keys are renamed first, so both sides may derive from
+    the same DataFrame.
+    """
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = None
+    for k in keys:
+        e = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = e if cond is None else cond & e
+    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

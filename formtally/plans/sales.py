@@ -10,6 +10,7 @@ from formtally.functions.calendar import month_start, week_number
 from formtally.functions.sums import lenient_sum, strict_sum
 from formtally.operators.aggregates import lower_median_by
 from formtally.operators.datasets import filter_section
+from formtally.operators.joins import null_safe_join
 from formtally.operators.ordering import scalar, with_position
 from formtally.plans.records import latest_versions
 
@@ -119,9 +120,8 @@ def sales_amount_outliers(submissions: DataFrame, factor: int = 10) -> DataFrame
     current = filter_section(latest_versions(submissions), form.GENERAL_SALES).select(
         form.RECORD_ID, "Sales_Date", "Product_Sold", AMOUNT)
     current = current.checkpoint(eager=True)
-    median = lower_median_by(current, ["Product_Sold"], AMOUNT, "product_median") \
-        .withColumnRenamed("Product_Sold", "__product")
-    joined = current.join(median, current["Product_Sold"].eqNullSafe(median["__product"]), "left")
+    median = lower_median_by(current, ["Product_Sold"], AMOUNT, "product_median")
+    joined = null_safe_join(current, median, ["Product_Sold"], "left")
     reason = (F.when(F.col(AMOUNT) < 0, F.lit("negative"))
               .when((F.col("product_median") > 0)
                     & (F.col(AMOUNT) > F.col("product_median") * factor), F.lit("over_10x_median")))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally import form
 from formtally.functions.calendar import MONTH_LABELS, month_label, month_start
 from formtally.functions.text import fold_lower, fold_upper
-from formtally.operators.aggregates import count_sorted, group_count
+from formtally.operators.aggregates import count_sorted, group_count, period_peak_rank
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
 from formtally.operators.joins import bounded_broadcast, match_county
@@ -66,12 +66,10 @@ def visit_month_peak_rank(submissions: DataFrame) -> DataFrame:
     rows = _visits(submissions).select(
         F.coalesce(F.month("Date_of_Visit"), F.lit(13)).alias("__m"), "Visitor_s_County")
     cells = group_count(rows, ["__m", "Visitor_s_County"], "__n")
-    peaks = cells.groupBy("__m").agg(F.max("__n").alias("peak"))
-    # At most 13 rows (twelve months and NA), so one ordered window is bounded.
-    rank = F.row_number().over(Window.orderBy(F.col("peak").desc(), F.col("__m").asc()))
+    ranked = period_peak_rank(cells, "__m", "__n")
     labels = F.array(*[F.lit(m) for m in MONTH_LABELS], F.lit("NA"))
-    return peaks.select(F.element_at(labels, F.col("__m")).alias("month"), "peak",
-                        rank.cast("int").alias("peak_rank"))
+    return ranked.select(F.element_at(labels, F.col("__m")).alias("month"), "peak",
+                         F.col("rank").alias("peak_rank"))
 
 
 def visitor_county_frequency(submissions: DataFrame) -> DataFrame:
