@@ -72,6 +72,35 @@ def revenue_weekly_display(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_weekly_display(_subs(spark, source_dir))
 
 
+
+def fingerlings_weekly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "fingerlings_weekly")
+
+def fingerlings_monthly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "fingerlings_monthly")
+
+def revenue_monthly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "revenue_monthly")
+
+def harvest_weekly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "harvest_weekly")
+
+def harvest_monthly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "harvest_monthly")
+
+def harvest_monthly_as_written_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "harvest_monthly_as_written")
+
+def visits_weekly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "visits_weekly")
+
+def visits_monthly_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "visits_monthly")
+
+def visits_monthly_as_written_display(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.display_crosstab(_subs(spark, source_dir), "visits_monthly_as_written")
+
+
 def visitors_by_week_county(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.visitors_by_week_county(_subs(spark, source_dir))
 

@@ -50,9 +50,27 @@ def named_crosstab(submissions: DataFrame, name: str) -> DataFrame:
     return crosstab(submissions, CROSSTABS[name])
 
 
+# Decimals shown in the footer of each cross-tab: whole numbers, except
+# harvested weights, which show one decimal.
+FOOTER_DECIMALS = {name: (1 if name.startswith("harvest") else 0) for name in CROSSTABS}
+
+
+def display_crosstab(submissions: DataFrame, name: str) -> DataFrame:
+    """A catalog cross-tab as display text: '-' for missing cells, formatted footer.
+
+    Body cells of money and weight tables show two decimals, counts show
+    whole numbers; footer numbers are rounded half to even with ',' between
+    thousands.
+    """
+    spec = CROSSTABS[name]
+    table = named_crosstab(submissions, name)
+    decimals = 0 if spec.measure in (None, "Numbers_Sold") else 2
+    return crosstab_display(table, spec.label or spec.category, decimals, FOOTER_DECIMALS[name])
+
+
 def revenue_weekly_display(submissions: DataFrame) -> DataFrame:
     """Weekly revenue cross-tab as text: '-' for missing cells, grouped whole-number footer."""
-    return crosstab_display(named_crosstab(submissions, "revenue_weekly"), "Product_Sold")
+    return display_crosstab(submissions, "revenue_weekly")
 
 
 def visitors_by_week_county(submissions: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "formtally",
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None,
+                  warehouse_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (AQE on, UTC, no UI)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -30,6 +31,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "formt
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and spark.sparkContext.getCheckpointDir() is None:

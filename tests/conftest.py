@@ -16,11 +16,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="formtally-ckpt-")
+    scratch = tempfile.mkdtemp(prefix="formtally-tests-")
     session = local_session(cores=4, shuffle_partitions=8, app="formtally-tests",
-                            checkpoint_dir=checkpoints)
+                            checkpoint_dir=os.path.join(scratch, "checkpoints"),
+                            warehouse_dir=os.path.join(scratch, "warehouse"))
     if session.sparkContext.getCheckpointDir() is None:
-        session.sparkContext.setCheckpointDir(checkpoints)
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

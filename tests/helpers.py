@@ -50,3 +50,24 @@ def assert_same(df, con, sql: str):
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)} expected"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def assert_same_aligned(df, con, sql: str):
+    """Like ``assert_same``, for tables whose columns depend on the data.
+
+    Reference columns the job did not produce must be empty: NULL on body
+    rows and 0 on the footer row.
+    """
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    keep = [i for i, n in enumerate(names) if n in df.columns]
+    flag = names.index("is_total")
+    for r in rows:
+        for i, n in enumerate(names):
+            if n not in df.columns:
+                assert r[i] == (0 if r[flag] else None), f"column {n} is not empty: {r[i]}"
+    assert [names[i] for i in keep] == df.columns
+    want = sorted((tuple(norm(r[i]) for i in keep) for r in rows), key=repr)
+    got = spark_rows(df)
+    assert got == want
