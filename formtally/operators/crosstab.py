@@ -132,7 +132,7 @@ def pivot_wide(long: DataFrame, id_cols: list, names_from: str, values_from: str
     the columns come in the given order.
     """
     if not values:
-        return long.groupBy(*id_cols).agg()
+        return long.select(*id_cols).distinct()
     return long.groupBy(*id_cols).pivot(names_from, values).agg(F.first(values_from))
 
 
