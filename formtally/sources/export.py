@@ -13,14 +13,18 @@ def export_dataset(df: DataFrame, name: str, out_dir: str) -> DataFrame:
 
     The Parquet copy is written first and the CSV is written from it, so the
     submissions are scanned once per dataset.  Re-runs replace both folders.
-    NULL is an empty CSV field and dates are written as yyyy-mm-dd.
+    NULL is an empty CSV field, dates are written as yyyy-mm-dd and text is
+    written exactly, surrounding spaces included.
     """
     spark = df.sparkSession
     base = f"{out_dir.rstrip('/')}/{name}"
     df.write.mode("overwrite").parquet(f"{base}/parquet")
     stored = spark.read.parquet(f"{base}/parquet")
     (stored.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{base}/csv"))
+     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+     # Typed text keeps its surrounding spaces; Spark trims them by default.
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(f"{base}/csv"))
     return stored
 
 
