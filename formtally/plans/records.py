@@ -22,15 +22,13 @@ ID, TS = form.RECORD_ID, form.VERSION_TIME
 def latest_versions(df: DataFrame) -> DataFrame:
     """One row per record: the version with the greatest ``submitted_at``.
 
-    Rows equal in (submission_id, submitted_at) are identical copies, so after
-    keeping the latest timestamp any remaining row of the id will do.  One
-    shuffle on submission_id; the window and the de-duplication reuse it.
-    Applying it to its own output changes nothing.
+    Rows equal in (submission_id, submitted_at) are identical copies, so any
+    one of the newest rows will do.  One shuffle on submission_id and one
+    sort-based window; applying it to its own output changes nothing.
     """
-    w = Window.partitionBy(ID)
-    latest = (df.withColumn("__latest", F.max(TS).over(w))
-              .where(F.col(TS) == F.col("__latest")).drop("__latest"))
-    return latest.dropDuplicates([ID]).select(*df.columns)
+    newest = Window.partitionBy(ID).orderBy(F.col(TS).desc())
+    ranked = df.withColumn("__rank", F.row_number().over(newest))
+    return ranked.where(F.col("__rank") == 1).select(*df.columns)
 
 
 def known_section(section: Column | None = None) -> Column:
