@@ -50,3 +50,14 @@ def month_start(date: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_instant(text: str) -> Column:
+    """An instant from ``yyyy-mm-dd[ hh:mm[:ss]]`` text read as UTC, whatever the
+    session time zone."""
+    value = text.strip()
+    if len(value) == 10:
+        value += " 00:00:00"
+    elif len(value) == 16:
+        value += ":00"
+    return F.to_timestamp(F.lit(value.replace("T", " ") + "Z"), "yyyy-MM-dd HH:mm:ssX")

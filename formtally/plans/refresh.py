@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally import form
+from formtally.functions.calendar import utc_instant
 from formtally.operators.joins import bounded_broadcast
 from formtally.plans import reports
 from formtally.plans.records import latest_versions
@@ -91,7 +92,7 @@ def read_records(spark, records_path: str, schema=None) -> DataFrame:
 
 def bootstrap_daily_revenue(submissions: DataFrame, path: str, before: str) -> DataFrame:
     """Store the daily revenue table as of ``before`` (rows submitted earlier)."""
-    old = submissions.where(F.col(TS) < F.to_timestamp(F.lit(before)))
+    old = submissions.where(F.col(TS) < utc_instant(before))
     return replace_table(reports.revenue_daily(old), path, partition_by=("Sales_Date",))
 
 
@@ -104,7 +105,7 @@ def refresh_daily_revenue(submissions: DataFrame, path: str, since: str) -> Data
     """
     spark = submissions.sparkSession
     sales = submissions.where(F.col("Section") == form.GENERAL_SALES)
-    new = sales.where(F.col(TS) >= F.to_timestamp(F.lit(since)))
+    new = sales.where(F.col(TS) >= utc_instant(since))
     touched = new.select("Sales_Date").distinct().checkpoint(eager=True)
     if touched.limit(1).count() == 0:
         return spark.read.parquet(path)

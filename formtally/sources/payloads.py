@@ -33,9 +33,14 @@ DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 BODY = "__body"
 
 
+# Standard JSON only: Spark's reader would otherwise accept single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+               "allowUnquotedFieldNames": "false", "allowComments": "false"}
+
+
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add the body as a string map; NULL when it is not a JSON object."""
-    return payloads.withColumn(BODY, F.from_json(F.col("payload"), "map<string,string>"))
+    return payloads.withColumn(BODY, F.from_json(F.col("payload"), "map<string,string>", STRICT_JSON))
 
 
 def _get(key: str) -> Column:
