@@ -62,3 +62,20 @@ def relocate_column(df: DataFrame, column: str, after: str | None = None) -> Dat
     pos = len(rest) if after is None else rest.index(after) + 1
     order = rest[:pos] + [column] + rest[pos:]
     return df.select(*[df[c] for c in order])
+
+
+def select_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Keep the named columns, in the order given."""
+    return df.select(*[df[n] for n in names])
+
+
+def derive_columns(df: DataFrame, **exprs) -> DataFrame:
+    """Add or replace columns in order; a later expression sees the earlier ones."""
+    for name, expr in exprs.items():
+        df = df.withColumn(name, expr)
+    return df
+
+
+def rename_template(df: DataFrame, template: str, exclude=()) -> DataFrame:
+    """Rename every column not in ``exclude`` by a template, e.g. ``'Week_{}'``."""
+    return df.toDF(*[c if c in exclude else template.format(c) for c in df.columns])
