@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formtally.session import checkpoint_root
+from formtally.session import checkpoint_root, materialize
 
 MAX_ROUNDS = 100
 
@@ -28,8 +28,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     their own component.
     """
     checkpoint_root(nodes.sparkSession)
-    links = edges.select("node", "key").where(F.col("key").isNotNull()).distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
+    links = materialize(edges.select("node", "key").where(F.col("key").isNotNull()).distinct())
+    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         pulled = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("pulled"))
@@ -39,7 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         parent = step.select(F.col("node").alias("__parent"), F.col("label").alias("__grand"))
         jumped = (step.join(parent, step["label"] == parent["__parent"], "left")
                   .select("node", F.least("label", F.coalesce("__grand", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node") \
             .where(F.col("label") != F.col("__old")).limit(1).count()
         labels = jumped

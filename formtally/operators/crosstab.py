@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from formtally.session import materialize
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def crosstab(submissions: DataFrame, spec: CrosstabSpec) -> DataFrame:
     """The finished cross-tab: label, period columns, Total, is_total, row_order."""
     label = spec.label or spec.category
     rows = filter_section(submissions, spec.section)
-    long = long_cells(rows, spec).checkpoint(eager=True)
+    long = materialize(long_cells(rows, spec))
     cell_type = long.schema["__cell"].dataType
 
     # Occurring periods with their largest cell: at most 54 rows reach the driver.

@@ -4,10 +4,11 @@
 task.  Instead the rows are range-partitioned by the sort keys, each row is
 tagged with its partition and its place inside it, and the tagged rows are
 checkpointed to the shared checkpoint folder.  Per-partition counts (one row
-per partition, a bound known from the plan) then give each partition's
-offset through a broadcast join.  Because the tagged rows are checkpointed,
-a lost executor cannot reshuffle them into a different order between the
-two passes.
+per partition, a bound known from the configuration) then give each
+partition's offset through a broadcast join.  Because the tagged rows are
+written to the shared checkpoint folder before they are counted, a lost
+executor cannot reshuffle them into a different order between the two
+passes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formtally.session import checkpoint_root
+from formtally.session import materialize
 
 # Upper bits of monotonically_increasing_id() hold the partition index.
 _PARTITION_SHIFT = 33
@@ -25,16 +26,15 @@ MAX_BROADCAST_PARTITIONS = 1_000_000
 
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add ``name``: each row's 1-based place in ``order`` (a list of sort Columns)."""
-    checkpoint_root(df.sparkSession)
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("__part", F.spark_partition_id())
-        .withColumn("__row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
-    parts = tagged.rdd.getNumPartitions()
+    sorted_rows = df.orderBy(*order)
+    # A range-partitioned sort has at most spark.sql.shuffle.partitions partitions,
+    # which bounds the offsets table that is broadcast below.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if parts > MAX_BROADCAST_PARTITIONS:
         raise RuntimeError(f"{parts} partitions exceed the broadcast bound for offsets")
+    tagged = materialize(sorted_rows
+                         .withColumn("__part", F.spark_partition_id())
+                         .withColumn("__row", F.monotonically_increasing_id()), "positions")
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))

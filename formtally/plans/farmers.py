@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from formtally.session import materialize
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,8 +61,8 @@ def heavy_hitter_farmers(submissions: DataFrame, share: float = 0.01) -> DataFra
     per farmer per task, which is as small as any sketch and has no error.
     """
     rows = _fingerling_rows(submissions).where(F.col("Farmer_Name").isNotNull())
-    per_farmer = rows.groupBy(fold_lower(F.col("Farmer_Name")).alias("farmer")).agg(
-        F.count(F.lit(1)).alias("records")).checkpoint(eager=True)
+    per_farmer = materialize(rows.groupBy(fold_lower(F.col("Farmer_Name")).alias("farmer")).agg(
+        F.count(F.lit(1)).alias("records")))
     n = scalar(per_farmer.agg(F.sum("records"))) or 0
     return per_farmer.where(F.col("records") >= F.lit(share * n)).select(
         "farmer", "records", (F.col("records") / F.lit(max(n, 1))).cast("double").alias("share"))
@@ -156,13 +157,13 @@ def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
     Records link through a shared phone or a shared normalised name.
     """
     current = latest_versions(submissions)
-    people = current.where(F.col("Section").isin(form.FINGERLINGS_SALES, form.PRE_ORDERS)).select(
+    people = materialize(current.where(F.col("Section").isin(form.FINGERLINGS_SALES, form.PRE_ORDERS)).select(
         F.col(ID).alias("node"), F.col("Section").alias("section"),
         F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col("Farmer_Name"))
         .otherwise(F.col("Customer_Name")).alias("name"),
         F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col("Farmer_Contact"))
         .otherwise(F.col("Customer_Contact")).alias("phone"),
-    ).checkpoint(eager=True)
+    ))
     edges = people.select("node", F.explode(F.array(
         F.when(F.col("phone").isNotNull(), F.concat(F.lit("phone:"), F.col("phone"))),
         F.when(F.col("name").isNotNull(), F.concat(F.lit("name:"), fold_lower(F.col("name")))),

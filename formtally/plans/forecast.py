@@ -6,6 +6,7 @@ most one row per week or day of history, however many sales there are.
 
 from __future__ import annotations
 
+from formtally.session import materialize
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +74,7 @@ def revenue_anomaly_detection(submissions: DataFrame, threshold: float = 5.0) ->
         value.alias("revenue"))
     per_day = rows.groupBy(F.lit("day").alias("scope"), F.lit(None).cast("string").alias("Product_Sold"),
                            "Sales_Date").agg(value.alias("revenue"))
-    series = per_product.unionByName(per_day).checkpoint(eager=True)
+    series = materialize(per_product.unionByName(per_day))
     keys = ["scope", "Product_Sold"]
     med = lower_median_by(series, keys, "revenue", "typical")
     with_med = null_safe_join(series, med, keys)

@@ -10,7 +10,7 @@ from formtally.functions.calendar import utc_instant
 from formtally.operators.joins import bounded_broadcast
 from formtally.plans import reports
 from formtally.plans.records import latest_versions
-from formtally.session import scratch_path
+from formtally.session import materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
                                      replace_table)
 
@@ -106,7 +106,7 @@ def refresh_daily_revenue(submissions: DataFrame, path: str, since: str) -> Data
     spark = submissions.sparkSession
     sales = submissions.where(F.col("Section") == form.GENERAL_SALES)
     new = sales.where(F.col(TS) >= utc_instant(since))
-    touched = new.select("Sales_Date").distinct().checkpoint(eager=True)
+    touched = materialize(new.select("Sales_Date").distinct())
     if touched.limit(1).count() == 0:
         return spark.read.parquet(path)
     days = bounded_broadcast(touched)
@@ -153,7 +153,7 @@ def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir:
     snap_path = scratch_path(spark, "snapshot")
     submissions.select(*keep).write.partitionBy("Section").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path).select(*keep)
-    dim = counties.checkpoint(eager=True)
+    dim = materialize(counties)
     counts = []
     failed = []
     for name in CATALOG:

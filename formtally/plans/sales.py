@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from formtally.session import materialize
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def _revenue():
 def product_revenue_share(submissions: DataFrame) -> DataFrame:
     """Revenue per product, its share of all revenue and its rank."""
     per_product = _sales(submissions).groupBy("Product_Sold").agg(_revenue().alias("revenue"))
-    per_product = per_product.checkpoint(eager=True)
+    per_product = materialize(per_product)
     total = scalar(per_product.agg(F.sum("revenue")))
     share = (F.col("revenue") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
     ranked = with_position(per_product, [F.col("revenue").desc(), F.col("Product_Sold").asc_nulls_last()])
@@ -57,7 +58,7 @@ def daily_revenue_moving_average(submissions: DataFrame, days: int = 7) -> DataF
     summed there, a partial aggregation instead of a window over one
     unpartitioned sequence of days.
     """
-    daily = _daily_revenue(submissions).checkpoint(eager=True)
+    daily = materialize(_daily_revenue(submissions))
     bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if bounds["lo"] is None:
         return daily.select("day", "revenue", F.lit(None).cast("double").alias("avg_7d"))
@@ -119,7 +120,7 @@ def sales_amount_outliers(submissions: DataFrame, factor: int = 10) -> DataFrame
     """Current sales records that are refunds or far above the product's median amount."""
     current = filter_section(latest_versions(submissions), form.GENERAL_SALES).select(
         form.RECORD_ID, "Sales_Date", "Product_Sold", AMOUNT)
-    current = current.checkpoint(eager=True)
+    current = materialize(current)
     median = lower_median_by(current, ["Product_Sold"], AMOUNT, "product_median")
     joined = null_safe_join(current, median, ["Product_Sold"], "left")
     reason = (F.when(F.col(AMOUNT) < 0, F.lit("negative"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from formtally.session import materialize
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,9 +101,8 @@ def approx_distinct_visitors_by_county(submissions: DataFrame, rsd: float = 0.01
 
 def visitor_identity_clusters(submissions: DataFrame) -> DataFrame:
     """Visitor records of one person: shared phone, or shared name and county."""
-    people = _visits(latest_versions(submissions)).select(
-        F.col(ID).alias("node"), "Visitor_s_Contact", "Visitor_s_name", "Visitor_s_County"
-    ).checkpoint(eager=True)
+    people = materialize(_visits(latest_versions(submissions)).select(
+        F.col(ID).alias("node"), "Visitor_s_Contact", "Visitor_s_name", "Visitor_s_County"))
     name_county = F.when(
         F.col("Visitor_s_name").isNotNull() & F.col("Visitor_s_County").isNotNull(),
         F.concat(F.lit("name:"), fold_lower(F.col("Visitor_s_name")), F.lit("\u0001"),

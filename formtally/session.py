@@ -70,3 +70,17 @@ def warehouse_path(spark: SparkSession, database: str = "farm_reports") -> str:
     """Default folder for stored tables: a database folder under the warehouse."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{base}/{database}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Compute ``df`` once into a fresh Parquet folder under the checkpoint folder
+    and return it read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows a single
+    time (a reliable checkpoint of an uncached plan computes them twice), and
+    the result survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ The result does not depend on how the deliveries are split into batches.
 
 from __future__ import annotations
 
+from formtally.session import materialize
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,10 +54,10 @@ def _run(stream: DataFrame, handler, checkpoint: str, once: bool = True):
 
 def ingest_handler(form_fields: DataFrame, records_path: str, quarantine_path: str):
     """foreachBatch handler: quarantine rejects and upsert decoded deliveries."""
-    fields = form_fields.checkpoint(eager=True)
+    fields = materialize(form_fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = materialize(batch)
         rejects = quarantine_bad_payloads(batch).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(rejects, quarantine_path, ("batch_id",))
         upsert_submission_batch(records_path, decode_submission_payloads(batch, fields))
@@ -103,18 +104,18 @@ def _with_markers(groups: DataFrame, days: DataFrame, day: str, fill: dict) -> D
 def daily_handler(form_fields: DataFrame, state_path: str, out_path: str, section: str,
                   day: str, build, fill: dict):
     """foreachBatch handler keeping a per-day table over the newest delivered versions."""
-    fields = form_fields.checkpoint(eager=True)
+    fields = materialize(form_fields)
     layout = state_schema(form_fields.sparkSession, fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_submission_payloads(batch, fields).where(F.col("submitted_at").isNotNull())
-        decoded = decoded.checkpoint(eager=True)
+        decoded = materialize(decoded)
         ids = decoded.select(form.RECORD_ID).distinct()
         before = read_records(spark, state_path, layout).join(ids, form.RECORD_ID, "left_semi")
         old_days = before.where(F.col("Section") == section).select(day)
         new_days = decoded.where(F.col("Section") == section).select(day)
-        touched = old_days.unionByName(new_days).distinct().checkpoint(eager=True)
+        touched = materialize(old_days.unionByName(new_days).distinct())
         upsert_submission_batch(state_path, decoded, layout)
         if touched.limit(1).count() == 0:
             return
@@ -176,7 +177,7 @@ def stream_visits_per_county(spark: SparkSession, folder: str, form_fields: Data
     """Keep visits per day and matched county current from the delivery stream."""
     if not table_exists(spark, state_path):
         _empty_state(spark, form_fields, state_path)
-    dim = counties.select("County").checkpoint(eager=True)
+    dim = materialize(counties.select("County"))
 
     def build(rows: DataFrame) -> DataFrame:
         visits = match_county(rows.where(F.col("Date_of_Visit").isNotNull()), dim,
