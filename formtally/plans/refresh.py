@@ -9,7 +9,6 @@ from formtally import form
 from formtally.functions.calendar import utc_instant
 from formtally.operators.joins import bounded_broadcast
 from formtally.plans import reports
-from formtally.plans.records import latest_versions
 from formtally.session import materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
                                      replace_table)

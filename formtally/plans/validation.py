@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from formtally import form
 from formtally.operators.datasets import cell_text
-from formtally.plans.records import distinct_versions
 from formtally.sources.form_schema import read_fields
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
@@ -61,8 +60,10 @@ def validate_submissions(submissions: DataFrame, form_fields: DataFrame) -> Data
 def field_fill_rates(submissions: DataFrame, form_fields: DataFrame) -> DataFrame:
     """Share of filled values per form version and field, over rows of the field's record type.
 
-    Each row contributes one entry per field of its own record type, so the
-    unpivot is as wide as one section, not the whole form.
+    Each row contributes one narrow entry per field of its own record type
+    (the unpivot is as wide as one section, not the whole form).  Repeated
+    copies of a version are removed on those narrow entries, so long
+    free-text columns never cross a shuffle.
     """
     fields = [f for f in read_fields(form_fields)
               if f.section is not None and f.name in submissions.columns]
@@ -70,11 +71,12 @@ def field_fill_rates(submissions: DataFrame, form_fields: DataFrame) -> DataFram
                       F.struct(F.lit(f.name).alias("field_name"), F.lit(f.section).alias("section"),
                                F.col(f.name).isNotNull().alias("filled")))
                for f in fields]
-    versions = distinct_versions(submissions)
-    rows = versions.select("form_version", F.explode(
+    rows = submissions.select(ID, TS, "form_version", F.explode(
         F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    out = rows.groupBy("form_version", "e.field_name", "e.section").agg(
+    flat = rows.select(ID, TS, "form_version", "e.field_name", "e.section", "e.filled")
+    once = flat.dropDuplicates([ID, TS, "field_name"])
+    out = once.groupBy("form_version", "field_name", "section").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("e.filled"), 1)).alias("filled"))
+        F.count(F.when(F.col("filled"), 1)).alias("filled"))
     return out.select("form_version", "field_name", "section", "records", "filled",
                       (F.col("filled") / F.col("records")).cast("double").alias("fill_rate"))

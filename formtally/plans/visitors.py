@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from formtally.session import materialize
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally import form
-from formtally.functions.calendar import MONTH_LABELS, month_label, month_start
+from formtally.functions.calendar import MONTH_LABELS, month_start
 from formtally.functions.text import fold_lower, fold_upper
 from formtally.operators.aggregates import count_sorted, group_count, period_peak_rank
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
 from formtally.operators.joins import bounded_broadcast, match_county
 from formtally.plans.records import latest_versions
+from formtally.session import materialize
 
 ID = form.RECORD_ID
 # A clock time typed as HH:MM, 00:00 to 23:59.

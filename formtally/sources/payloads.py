@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formtally import form
 from formtally.functions.sums import row_lenient_sum
 from formtally.operators.aggregates import lower_median_by
 from formtally.sources.form_schema import read_fields
