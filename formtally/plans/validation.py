@@ -60,23 +60,29 @@ def validate_submissions(submissions: DataFrame, form_fields: DataFrame) -> Data
 def field_fill_rates(submissions: DataFrame, form_fields: DataFrame) -> DataFrame:
     """Share of filled values per form version and field, over rows of the field's record type.
 
-    Each row contributes one narrow entry per field of its own record type
-    (the unpivot is as wide as one section, not the whole form).  Repeated
-    copies of a version are removed on those narrow entries, so long
-    free-text columns never cross a shuffle.
+    Each row is first reduced to its version keys, record type and one
+    "filled" flag per field, so the de-duplication of repeated copies
+    shuffles compact rows and no free text.  A CASE on the record type then
+    picks the array of that type's fields, and only those are unpivoted.
     """
     fields = [f for f in read_fields(form_fields)
               if f.section is not None and f.name in submissions.columns]
-    entries = [F.when(F.col("Section") == f.section,
-                      F.struct(F.lit(f.name).alias("field_name"), F.lit(f.section).alias("section"),
-                               F.col(f.name).isNotNull().alias("filled")))
-               for f in fields]
-    rows = submissions.select(ID, TS, "form_version", F.explode(
-        F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    flat = rows.select(ID, TS, "form_version", "e.field_name", "e.section", "e.filled")
-    once = flat.dropDuplicates([ID, TS, "field_name"])
-    out = once.groupBy("form_version", "field_name", "section").agg(
+    flags = submissions.select(ID, TS, "form_version", "Section",
+                               *[F.col(f.name).isNotNull().alias(f"__filled{i}")
+                                 for i, f in enumerate(fields)])
+    once = flags.dropDuplicates([ID, TS])
+    by_section = {}
+    for i, f in enumerate(fields):
+        by_section.setdefault(f.section, []).append((i, f))
+    entries = None
+    for section, items in by_section.items():
+        branch = F.array(*[F.struct(F.lit(f.name).alias("field_name"), F.lit(section).alias("section"),
+                                    F.col(f"__filled{i}").alias("filled")) for i, f in items])
+        cond = F.col("Section") == section
+        entries = F.when(cond, branch) if entries is None else entries.when(cond, branch)
+    rows = once.select("form_version", F.explode(entries).alias("e"))
+    out = rows.groupBy("form_version", "e.field_name", "e.section").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("filled"), 1)).alias("filled"))
+        F.count(F.when(F.col("e.filled"), 1)).alias("filled"))
     return out.select("form_version", "field_name", "section", "records", "filled",
                       (F.col("filled") / F.col("records")).cast("double").alias("fill_rate"))
