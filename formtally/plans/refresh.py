@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,14 +140,17 @@ def build_report(name: str, snapshot: DataFrame, counties: DataFrame) -> DataFra
     return getattr(reports, name)(snapshot)
 
 
-def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir: str) -> DataFrame:
+def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir: str,
+                           parallel: int = 4) -> DataFrame:
     """Build every catalog report from one snapshot and store each as its own table.
 
     The input is read once: the columns the reports need are written to a
     snapshot partitioned by record type, and every report reads only its own
-    record type's files from it.  Each report is staged before it replaces
-    its table, so a failing report leaves its previous table in place.
-    Returns one row per report with its row count.
+    record type's files from it.  Reports are independent, so up to
+    ``parallel`` of them are submitted at once and Spark runs their jobs side
+    by side.  Each report is staged before it replaces its table, so a
+    failing report leaves its previous table in place.  Returns one row per
+    report with its row count.
     """
     spark = submissions.sparkSession
     keep = [c for c in CATALOG_COLUMNS if c in submissions.columns]
@@ -153,14 +158,19 @@ def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir:
     submissions.select(*keep).write.partitionBy("Section").parquet(snap_path)
     snapshot = spark.read.parquet(snap_path).select(*keep)
     dim = materialize(counties)
-    counts = []
-    failed = []
-    for name in CATALOG:
-        try:
-            stored = replace_table(build_report(name, snapshot, dim), f"{out_dir.rstrip('/')}/{name}")
-            counts.append((name, stored.count()))
-        except Exception as err:  # a failed report keeps its previous table
-            failed.append((name, repr(err)[:500]))
+
+    def store(name: str):
+        stored = replace_table(build_report(name, snapshot, dim), f"{out_dir.rstrip('/')}/{name}")
+        return stored.count()
+
+    counts, failed = [], []
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(store, name) for name in CATALOG}
+        for name in CATALOG:
+            try:
+                counts.append((name, futures[name].result()))
+            except Exception as err:  # a failed report keeps its previous table
+                failed.append((name, repr(err)[:500]))
     remove_own_folder(spark, snap_path)
     if failed:
         raise RuntimeError(f"reports failed and kept their previous tables: {failed}")
