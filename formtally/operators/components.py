@@ -30,6 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     checkpoint_root(nodes.sparkSession)
     links = materialize(edges.select("node", "key").where(F.col("key").isNotNull()).distinct())
     labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
+    total = _label_sum(labels)
     for _ in range(max_rounds):
         key_label = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         pulled = links.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("pulled"))
@@ -39,12 +40,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         parent = step.select(F.col("node").alias("__parent"), F.col("label").alias("__grand"))
         jumped = (step.join(parent, step["label"] == parent["__parent"], "left")
                   .select("node", F.least("label", F.coalesce("__grand", "label")).alias("label")))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node") \
-            .where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = materialize(jumped, "components")
+        # Labels only ever decrease, so an unchanged sum means nothing changed.
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
+
+
+def _label_sum(labels: DataFrame):
+    """Sum of all labels, as an exact decimal so it cannot overflow."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
+
