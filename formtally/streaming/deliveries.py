@@ -192,9 +192,10 @@ def stream_visits_per_county(spark: SparkSession, folder: str, form_fields: Data
 def watermarked_daily_deliveries(stream: DataFrame, delay: str = "2 days") -> DataFrame:
     """Deliveries per day of device submission time, final once the watermark passes the day.
 
-    Deliveries whose submission time is older than the watermark when they
-    arrive are dropped by Spark's state store, bounding the state to the
-    open days.
+    The watermark trails the newest submission time seen by ``delay``.  A
+    day is written once the watermark passes its end; deliveries for a day
+    that arrive after that (Spark compares with the previous micro-batch's
+    watermark) are dropped, which bounds the state to the open days.
     """
     parsed = parse_bodies(stream).select(
         utc_datetime(F.coalesce(F.try_element_at("__body", F.lit("_submission_time")),

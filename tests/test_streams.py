@@ -70,3 +70,54 @@ def test_daily_revenue_stream_equals_batch(spark, sf001, workdir):
         F.coalesce(F.sum("Sales_Total_Revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
         F.count(F.lit(1)).alias("records"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_watermark_drops_deliveries_older_than_the_watermark(spark, workdir):
+    arrivals = os.path.join(workdir, "arrivals")
+    os.makedirs(arrivals)
+    received = __import__("datetime").datetime(2024, 3, 1)
+
+    def body(i, day):
+        # Made-up delivery bodies for the test.
+        return (i, received, "web-form", '{"_id":"%d","_submission_time":"2024-01-%02dT10:00:00"}' % (i, day))
+
+    batches = [[body(1, 1), body(2, 2), body(3, 5)], [body(4, 1), body(5, 9)],
+               [body(6, 20), body(7, 1)]]
+    for n, rows in enumerate(batches):
+        staging = os.path.join(workdir, f"staging-{n}")
+        spark.createDataFrame(rows, deliveries.PAYLOAD_SCHEMA).coalesce(1).write.parquet(staging)
+        part = [f for f in os.listdir(staging) if f.endswith(".parquet")][0]
+        target = os.path.join(arrivals, f"arrival-{n}.parquet")
+        os.replace(os.path.join(staging, part), target)
+        os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
+    out = os.path.join(workdir, "daily")
+    deliveries.stream_watermarked_daily_deliveries(spark, arrivals, out, os.path.join(workdir, "ck"),
+                                                   delay="1 day", files_per_batch=1)
+    got = {r["day"].day: r["deliveries"] for r in spark.read.parquet(out).collect()}
+    # Spark drops rows older than the watermark of the previous micro-batch:
+    # delivery 4 (day 1) arrives in the batch that closes day 1 and counts;
+    # delivery 7 (day 1) arrives after that and is dropped.  Day 20 is still
+    # open when the input ends.
+    assert got == {1: 2, 2: 1, 5: 1, 9: 1}
+
+
+def test_visits_stream_equals_batch(spark, sf001, workdir):
+    arrivals = os.path.join(workdir, "arrivals")
+    raw = split_deliveries(spark, sf001, arrivals, parts=2)
+    fields, counties = tables.form_fields(spark, sf001), tables.counties(spark, sf001)
+    state, out, ck = (os.path.join(workdir, p) for p in ("state", "daily", "ck"))
+    deliveries.stream_visits_per_county(spark, arrivals, fields, counties, state, out, ck,
+                                        files_per_batch=1)
+    got = deliveries.read_daily(spark, out, ["Date_of_Visit", "county", "records"])
+
+    decoded = payloads.decode_submission_payloads(raw, fields).where(F.col("submitted_at").isNotNull())
+    w = Window.partitionBy("submission_id").orderBy(F.col("submitted_at").desc(), F.col("payload_id").desc())
+    newest = decoded.withColumn("r", F.row_number().over(w)).where("r = 1")
+    visits = newest.where((F.col("Section") == "Visitors") & F.col("Date_of_Visit").isNotNull())
+    names = {r[0] for r in counties.select("County").collect()}
+    want = {}
+    for r in visits.select("Date_of_Visit", "Visitor_s_County").collect():
+        typed = r[1].strip().upper() if r[1] is not None else None
+        key = (r[0], typed if typed in names else "UNMATCHED")
+        want[key] = want.get(key, 0) + 1
+    assert {(r[0], r[1]): r[2] for r in got.collect()} == want
