@@ -193,3 +193,75 @@ def test_scan_requires_a_schema_for_text_exports(spark, odd, workdir):
     subs = tables.scan_submissions(spark, f"{odd}/submissions.parquet")
     assert subs.columns[:6] == ["submission_id", "submission_uuid", "submitted_at", "submitted_by",
                                 "form_version", "Section"]
+
+# --- validation over a whole table -----------------------------------------------------
+
+CODES = ("Visitors", "Fingerlings_Sales", "General_Sales", "Food_Fish_Harvest", "Pre-Orders",
+         "Official_Calls_and_Emails", "Pond_Pairing")
+
+
+def as_text(v):
+    if v is None:
+        return None
+    if isinstance(v, dt.datetime):
+        return v.strftime("%Y-%m-%d %H:%M:%S")
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return str(v)
+
+
+def test_validation_matches_python_on_a_table(spark, odd):
+    from formtally.plans import validation
+    subs = tables.submissions(spark, odd)
+    spec = [r.asDict() for r in tables.form_fields(spark, odd).orderBy("field_pos").collect()]
+    numeric = {f.name for f in subs.schema.fields
+               if f.dataType.simpleString() in ("bigint", "double", "decimal(18,2)")}
+    want = set()
+    for r in subs.collect():
+        sec = r["Section"]
+        known = sec in CODES
+        key = (r["submission_id"], r["submitted_at"])
+        if not known:
+            want.add((*key, "Section", "unknown_section", sec))
+        for f in spec:
+            if f["section"] is None:
+                continue
+            name, v = f["field_name"], r[f["field_name"]]
+            if known and sec == f["section"]:
+                if f["required"] and v is None:
+                    want.add((*key, name, "missing_required", None))
+                if f["field_type"] == "select_one" and f["choices"] is not None and v is not None \
+                        and v not in f["choices"]:
+                    want.add((*key, name, "bad_choice", as_text(v)))
+            if known and sec != f["section"] and v is not None:
+                want.add((*key, name, "foreign_field", as_text(v)))
+            if f["field_type"] in ("integer", "decimal") and name in numeric and v is not None and v < 0:
+                want.add((*key, name, "negative", as_text(v)))
+    got = {(r[0], r[1], r[2], r[3], r[4]) for r in
+           validation.validate_submissions(subs, tables.form_fields(spark, odd)).collect()}
+    assert got == want
+
+# --- upsert ----------------------------------------------------------------------------------
+
+
+def test_upsert_matches_python_merge(spark, sf001, workdir):
+    from formtally.plans import refresh
+    subs = tables.submissions(spark, sf001)
+    fields = tables.form_fields(spark, sf001)
+    path = f"{workdir}/records"
+    refresh.store_records(records.latest_versions(subs), path)
+    batch = payloads.decode_submission_payloads(tables.payloads(spark, sf001), fields)
+    cols = [c for c in subs.columns]
+    merged = refresh.upsert_submission_batch(path, batch).select(*cols, "origin").collect()
+    again = refresh.upsert_submission_batch(path, batch).select(*cols, "origin").collect()
+    best = {}
+    for r in records.latest_versions(subs).collect():
+        best[r["submission_id"]] = ((r["submitted_at"], 0, -1), tuple(r[c] for c in cols) + ("export",))
+    for r in batch.where(F.col("submitted_at").isNotNull()).collect():
+        rank = (r["submitted_at"], 1, r["payload_id"])
+        cur = best.get(r["submission_id"])
+        if cur is None or rank > cur[0]:
+            best[r["submission_id"]] = (rank, tuple(r[c] for c in cols) + ("payload",))
+    want = sorted((v[1] for v in best.values()), key=repr)
+    for out in (merged, again):
+        assert sorted((tuple(r) for r in out), key=repr) == want
