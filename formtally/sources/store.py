@@ -67,3 +67,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet folder was written to the end (its success marker exists)."""
+    return table_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

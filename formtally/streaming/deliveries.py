@@ -24,7 +24,7 @@ from formtally.plans.records import latest_versions
 from formtally.session import materialize
 from formtally.sources.payloads import (decode_submission_payloads, parse_bodies,
                                         quarantine_bad_payloads, utc_datetime)
-from formtally.sources.store import replace_partitions, table_exists
+from formtally.sources.store import replace_partitions, table_complete, table_exists
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("payload_id", T.LongType()),
@@ -111,11 +111,19 @@ def daily_handler(form_fields: DataFrame, state_path: str, out_path: str, sectio
         spark = batch.sparkSession
         decoded = decode_submission_payloads(batch, fields).where(F.col("submitted_at").isNotNull())
         decoded = materialize(decoded)
-        ids = decoded.select(form.RECORD_ID).distinct()
-        before = read_records(spark, state_path, layout).join(ids, form.RECORD_ID, "left_semi")
-        old_days = before.where(F.col("Section") == section).select(day)
-        new_days = decoded.where(F.col("Section") == section).select(day)
-        touched = materialize(old_days.unionByName(new_days).distinct())
+        # The days this batch touches -- those of the versions it brings and of
+        # the versions it replaces -- are recorded under the batch id before the
+        # state changes.  A replay after a failure reuses the record, so days
+        # of replaced versions are recomputed even if the state was already
+        # updated by the failed attempt.
+        touched_path = f"{out_path.rstrip('/')}_touched/batch_id={batch_id}"
+        if not table_complete(spark, touched_path):
+            ids = decoded.select(form.RECORD_ID).distinct()
+            before = read_records(spark, state_path, layout).join(ids, form.RECORD_ID, "left_semi")
+            old_days = before.where(F.col("Section") == section).select(day)
+            new_days = decoded.where(F.col("Section") == section).select(day)
+            old_days.unionByName(new_days).distinct().write.mode("overwrite").parquet(touched_path)
+        touched = spark.read.schema(decoded.select(day).schema).parquet(touched_path)
         upsert_submission_batch(state_path, decoded, layout)
         if touched.limit(1).count() == 0:
             return

@@ -121,3 +121,39 @@ def test_visits_stream_equals_batch(spark, sf001, workdir):
         key = (r[0], typed if typed in names else "UNMATCHED")
         want[key] = want.get(key, 0) + 1
     assert {(r[0], r[1]): r[2] for r in got.collect()} == want
+
+
+def test_replayed_batch_after_a_failure_still_clears_old_days(spark, odd, workdir, monkeypatch):
+    fields = tables.form_fields(spark, odd)
+    received = __import__("datetime").datetime(2024, 3, 1)
+
+    def body(pid, sent, day, amount):
+        # Made-up deliveries for the test: one record moved to another sale day.
+        return (pid, received, "web-form",
+                '{"_id":"1","_submission_time":"2024-02-%02dT10:00:00","Section":"General_Sales",'
+                '"Sales_Date":"2024-01-%02d","Product_Sold":"Feed","Sales_Total_Revenue":"%s"}'
+                % (sent, day, amount))
+
+    first = spark.createDataFrame([body(1, 1, 1, "10.00")], deliveries.PAYLOAD_SCHEMA)
+    second = spark.createDataFrame([body(2, 2, 2, "20.00")], deliveries.PAYLOAD_SCHEMA)
+    state, out = os.path.join(workdir, "state"), os.path.join(workdir, "daily")
+    deliveries.store_records(
+        payloads.decode_submission_payloads(spark.createDataFrame([], deliveries.PAYLOAD_SCHEMA), fields)
+        .drop("payload_id", "received_at", "bad_fields", "unknown_fields"), state)
+    handle = deliveries.daily_handler(fields, state, out, "General_Sales", "Sales_Date",
+                                      deliveries.daily_revenue_rows,
+                                      {"Product_Sold": (None, "string"), "revenue": (0, "decimal(28,2)"),
+                                       "records": (0, "bigint")})
+    handle(first, 0)
+    real = deliveries.replace_partitions
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("made-up executor loss for the test")
+
+    monkeypatch.setattr(deliveries, "replace_partitions", fail)
+    with __import__("pytest").raises(RuntimeError):
+        handle(second, 1)
+    monkeypatch.setattr(deliveries, "replace_partitions", real)
+    handle(second, 1)
+    got = deliveries.read_daily(spark, out, ["Sales_Date", "Product_Sold", "revenue", "records"]).collect()
+    assert [(r[0].day, r[1], str(r[2]), r[3]) for r in got] == [(2, "Feed", "20.00", 1)]
