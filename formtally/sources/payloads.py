@@ -108,7 +108,8 @@ def decode_submission_payloads(payloads: DataFrame, form_fields: DataFrame) -> D
             cols.append(value.cast(f.sql_type).alias(f.name))
             bad.append(F.when(raw.isNotNull() & value.isNull(), F.lit(1)).otherwise(F.lit(0)))
     known = F.array(*[F.lit(n) for n in names + list(META_KEYS)])
-    unknown = F.size(F.filter(F.map_keys(F.col(BODY)), lambda k: ~F.array_contains(known, k)))
+    # Map keys are unique, so the set difference counts the keys outside the form.
+    unknown = F.size(F.array_except(F.map_keys(F.col(BODY)), known))
     return parsed.select(
         "payload_id", "received_at", *cols,
         row_lenient_sum(bad).cast("int").alias("bad_fields"),
