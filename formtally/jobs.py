@@ -609,3 +609,8 @@ def weekly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def revenue_anomaly_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days whose revenue departs from the usual pattern, per product and for the farm."""
     return forecast.revenue_anomaly_detection(_subs(spark, source_dir))
+
+
+def fingerling_price_by_species_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerling unit prices per sale month and species, with the value sold."""
+    return farmers.fingerling_price_by_species_monthly(_subs(spark, source_dir))

@@ -177,3 +177,23 @@ def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
         F.col("node").alias(ID), "section", F.col("component").alias("cluster_id"),
         "cluster_size", "sections_in_cluster")
 
+
+
+def fingerling_price_by_species_monthly(submissions: DataFrame) -> DataFrame:
+    """Unit prices of fingerlings per sale month and species, with the value sold.
+
+    Rows are fingerling sales with a sale date, no de-duplication.  priced
+    counts rows with a unit price; mean, lowest and highest price cover
+    those; value sums price times number sold where both are present.
+    """
+    rows = _fingerling_rows(submissions).where(F.col("Fingerling_Sale_Date").isNotNull())
+    price = F.col("Fingerling_Unit_Price")
+    return rows.groupBy(month_start(F.col("Fingerling_Sale_Date")).alias("month"),
+                        "Fingerlings_Sold").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.count(price).alias("priced"),
+        F.avg(price).cast("double").alias("mean_price"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.coalesce(F.sum("Numbers_Sold"), F.lit(0)).alias("fingerlings"),
+        F.coalesce(F.sum(price * F.col("Numbers_Sold")), F.lit(0)).cast("decimal(38,2)").alias("value"))
