@@ -59,10 +59,10 @@ def partition_total(long: DataFrame, keys: list, n_rows: str, n_values: str, val
 def period_peak_rank(long: DataFrame, period: str, value: str) -> DataFrame:
     """Periods ranked by their largest cell, descending, ties by period ascending.
 
-    One row per period; callers use it on calendar periods (at most 54), so
+    One row per period, with its number of cells; callers use it on calendar periods (at most 54), so
     the single ordered window is bounded.
     """
-    peaks = long.groupBy(period).agg(F.max(value).alias("peak"))
+    peaks = long.groupBy(period).agg(F.max(value).alias("peak"), F.count(F.lit(1)).alias("cells"))
     rank = F.row_number().over(Window.orderBy(F.col("peak").desc_nulls_last(), F.col(period).asc()))
     return peaks.withColumn("rank", rank.cast("int"))
 
