@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,17 @@ NUMERIC_TYPES = ("integer", "decimal")
 
 
 def _violation(cond, field: str, rule: str, value):
-    return F.when(cond, F.struct(F.lit(field).alias("field_name"), F.lit(rule).alias("rule"),
-                                 value.alias("value")))
+    return cond, F.when(cond, F.struct(F.lit(field).alias("field_name"), F.lit(rule).alias("rule"),
+                                       value.alias("value")))
+
+
+def _flag_words(conds: list) -> list:
+    """The conditions packed into 62-bit words: non-zero where any holds."""
+    words = []
+    for start in range(0, len(conds), 62):
+        bits = [F.when(c, F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(conds[start:start + 62])]
+        words.append(reduce(lambda a, b: a.bitwiseOR(b), bits))
+    return words
 
 
 def validate_submissions(submissions: DataFrame, form_fields: DataFrame) -> DataFrame:
@@ -51,8 +62,14 @@ def validate_submissions(submissions: DataFrame, form_fields: DataFrame) -> Data
         checks.append(_violation(other & col.isNotNull(), f.name, "foreign_field", text))
         if f.field_type in NUMERIC_TYPES and isinstance(types[f.name], T.NumericType):
             checks.append(_violation(F.coalesce(col < 0, F.lit(False)), f.name, "negative", text))
-    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    rows = submissions.select(ID, TS, F.explode(found).alias("v"))
+    # Violations are rare.  A few packed flag words (plain arithmetic, split
+    # and compiled by Spark) say which rows have any; the array of violations
+    # is only built for those rows.
+    words = _flag_words([c for c, _ in checks])
+    flagged = submissions.select("*", *[w.alias(f"__w{i}") for i, w in enumerate(words)])
+    any_flag = reduce(lambda a, b: a | b, [F.col(f"__w{i}") != 0 for i in range(len(words))])
+    found = F.when(any_flag, F.filter(F.array(*[v for _, v in checks]), lambda v: v.isNotNull()))
+    rows = flagged.select(ID, TS, F.explode(found).alias("v"))
     flat = rows.select(ID, TS, "v.field_name", "v.rule", "v.value")
     return flat.dropDuplicates([ID, TS, "field_name", "rule"])
 
