@@ -9,11 +9,12 @@ by it, and a footer row holds each column's lenient sum.
 
 Plan shape: the scan (section filter and three columns pushed into Parquet)
 feeds a partial aggregation on (category, period); only the small long
-aggregate is shuffled.  That aggregate is checkpointed once, so finding the
-occurring periods (at most 54) and building the pivot never rescan the
-input.  Totals come from a window partitioned by category over the long
-aggregate (at most 54 rows per category), before the pivot, so an absent
-cell and a missing-sum cell stay distinguishable.
+aggregate is shuffled.  That aggregate is written once to the checkpoint
+folder, so finding the occurring periods (at most 54) and building the pivot
+never rescan the input.  A strict total comes from a window partitioned by
+category over the long aggregate (at most 54 rows per category), before the
+pivot, so an absent cell and a missing-sum cell stay distinguishable; the
+other totals are horizontal sums of the pivoted cells.
 """
 
 from __future__ import annotations
