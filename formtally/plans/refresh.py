@@ -34,8 +34,9 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
 
     Ties on ``submitted_at`` go to deliveries over export rows, and among
     deliveries to the greater ``payload_id`` (also against deliveries merged
-    earlier), so merging batches one by one equals merging them at once.  Batch rows without ``submitted_at`` are ignored.
-    ``origin`` tells whether the winner came from the export or a delivery.
+    earlier), so merging batches one by one equals merging them at once.
+    Batch rows without ``submitted_at`` are ignored.  ``origin`` tells whether
+    the winner came from the export or a delivery.
     """
     hidden = ("origin", BUCKET, PAYLOAD)
     columns = [c for c in current.columns if c not in hidden]
@@ -108,12 +109,12 @@ def refresh_daily_revenue(submissions: DataFrame, path: str, since: str) -> Data
     sales = submissions.where(F.col("Section") == form.GENERAL_SALES)
     new = sales.where(F.col(TS) >= utc_instant(since))
     touched = materialize(new.select("Sales_Date").distinct())
-    if touched.limit(1).count() == 0:
-        return spark.read.parquet(path)
-    days = bounded_broadcast(touched)
-    affected = sales.join(days, sales["Sales_Date"].eqNullSafe(days["Sales_Date"]), "left_semi")
-    replace_partitions(reports.revenue_daily(affected), path, ("Sales_Date",))
-    return spark.read.parquet(path).select("Sales_Date", "Product_Sold", "sales_Total_Revenue")
+    columns = ("Sales_Date", "Product_Sold", "sales_Total_Revenue")
+    if touched.limit(1).count() > 0:
+        days = bounded_broadcast(touched)
+        affected = sales.join(days, sales["Sales_Date"].eqNullSafe(days["Sales_Date"]), "left_semi")
+        replace_partitions(reports.revenue_daily(affected), path, ("Sales_Date",))
+    return spark.read.parquet(path).select(*columns)
 
 
 # The reports of the catalog, stored under their own names.
