@@ -98,3 +98,15 @@ def test_export_round_trip(spark, odd, workdir):
     pq = spark.read.parquet(os.path.join(workdir, "Revenue", "parquet"))
     assert rows(rev) == rows(pq) and out["Revenue"]["row_count"] == pq.count()
     assert out["Revenue"]["column_list"] == ",".join(pq.columns)
+
+
+def test_catalog_tables_equal_direct_reports_on_odd_rows(spark, odd, workdir):
+    # The snapshot is partitioned by raw record-type text (trailing spaces,
+    # lower case, NULL); every stored report must still equal the report
+    # computed straight from the submissions.
+    subs, counties = tables.submissions(spark, odd), tables.counties(spark, odd)
+    refresh.report_catalog_refresh(subs, counties, workdir)
+    for name in refresh.CATALOG:
+        direct = refresh.build_report(name, subs, counties)
+        stored = spark.read.parquet(os.path.join(workdir, name)).select(*direct.columns)
+        assert rows(stored) == rows(direct), name
