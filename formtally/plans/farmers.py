@@ -20,7 +20,9 @@ ID = form.RECORD_ID
 
 def _buyers(submissions: DataFrame) -> DataFrame:
     """Current fingerling sales with a farmer name, keyed by the normalised name."""
-    current = filter_section(latest_versions(submissions), form.FINGERLINGS_SALES)
+    current = filter_section(latest_versions(submissions, ["Section", "Farmer_Name", "Numbers_Sold",
+                                                         "Fingerling_Sale_Date"]),
+                             form.FINGERLINGS_SALES)
     return current.where(F.col("Farmer_Name").isNotNull()).withColumn(
         "farmer", fold_lower(F.col("Farmer_Name")))
 
@@ -116,7 +118,8 @@ def preorder_conversion(submissions: DataFrame, days: int = 30) -> DataFrame:
     one window per name (bounded by the number of calendar days), and the
     answer is joined back to the orders on (name, day).
     """
-    current = latest_versions(submissions)
+    current = latest_versions(submissions, ["Section", "Order_Date", "Customer_Name",
+                                            "Fingerling_Sale_Date", "Farmer_Name"])
     orders = (filter_section(current, form.PRE_ORDERS)
               .where(F.col("Order_Date").isNotNull() & F.col("Customer_Name").isNotNull())
               .select(ID, "Order_Date", fold_lower(F.col("Customer_Name")).alias("customer")))
@@ -140,7 +143,8 @@ def preorder_conversion(submissions: DataFrame, days: int = 30) -> DataFrame:
 
 
 def order_delivery_lead_time(submissions: DataFrame) -> DataFrame:
-    rows = (filter_section(latest_versions(submissions), form.PRE_ORDERS)
+    rows = (filter_section(latest_versions(submissions, ["Section", "Product_Ordered", "Order_Date",
+                                                         "Order_Delivery_Date"]), form.PRE_ORDERS)
             .where(F.col("Order_Date").isNotNull() & F.col("Order_Delivery_Date").isNotNull())
             .withColumn("lead", F.datediff("Order_Delivery_Date", "Order_Date")))
     return rows.groupBy("Product_Ordered").agg(
@@ -156,7 +160,8 @@ def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
 
     Records link through a shared phone or a shared normalised name.
     """
-    current = latest_versions(submissions)
+    current = latest_versions(submissions, ["Section", "Farmer_Name", "Farmer_Contact",
+                                            "Customer_Name", "Customer_Contact"])
     people = materialize(current.where(F.col("Section").isin(form.FINGERLINGS_SALES, form.PRE_ORDERS)).select(
         F.col(ID).alias("node"), F.col("Section").alias("section"),
         F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col("Farmer_Name"))

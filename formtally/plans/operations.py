@@ -17,7 +17,8 @@ PAIRING_RATIO = r"^1 *: *([0-9]+)$"
 
 
 def official_coms_monthly_subjects(submissions: DataFrame) -> DataFrame:
-    rows = (filter_section(latest_versions(submissions), form.OFFICIAL_COMS)
+    rows = (filter_section(latest_versions(submissions, ["Section", "Call_Date", "Call_Subject", "Call_Mode",
+                                                         "Agreed_Delivery_Date"]), form.OFFICIAL_COMS)
             .where(F.col("Call_Date").isNotNull()))
     subject = strip(F.substring_index(F.col("Call_Subject"), ": ", 1))
     return rows.groupBy(month_start(F.col("Call_Date")).alias("month"), subject.alias("subject"),
@@ -27,7 +28,9 @@ def official_coms_monthly_subjects(submissions: DataFrame) -> DataFrame:
 
 
 def pond_pairing_summary(submissions: DataFrame) -> DataFrame:
-    rows = filter_section(latest_versions(submissions), form.POND_PAIRING)
+    rows = filter_section(latest_versions(submissions, ["Section", "Pond_Number", "Females_Stocked",
+                                                        "Males_Stocked", "Stocking_Pairing_Ratio"]),
+                          form.POND_PAIRING)
     ratio = F.col("Stocking_Pairing_Ratio")
     k = F.when(ratio.rlike(PAIRING_RATIO), F.regexp_extract(ratio, PAIRING_RATIO, 1).cast("bigint"))
     return rows.groupBy("Pond_Number").agg(
@@ -39,7 +42,9 @@ def pond_pairing_summary(submissions: DataFrame) -> DataFrame:
 
 
 def pond_stocking_to_harvest(submissions: DataFrame) -> DataFrame:
-    current = latest_versions(submissions)
+    current = latest_versions(submissions, [
+        "Section", "Pond_Number", "Pairing_Date", "Females_Stocked", "Males_Stocked", "Pond_Harvested",
+        "Harvest_Date", "Total_Weight_Harvested", "Number_Harvested"])
     zero_kg = F.lit(0).cast("decimal(18,2)")
     stocking = (filter_section(current, form.POND_PAIRING)
                 .where(F.col("Pond_Number").isNotNull() & F.col("Pairing_Date").isNotNull())
@@ -60,7 +65,9 @@ def pond_stocking_to_harvest(submissions: DataFrame) -> DataFrame:
 
 
 def species_sold_vs_harvested_monthly(submissions: DataFrame) -> DataFrame:
-    current = latest_versions(submissions)
+    current = latest_versions(submissions, [
+        "Section", "Fingerling_Sale_Date", "Fingerlings_Sold", "Numbers_Sold", "Harvest_Date",
+        "Species_Harvested", "Total_Weight_Harvested"])
     zero_kg = F.lit(0).cast("decimal(18,2)")
     sold = (filter_section(current, form.FINGERLINGS_SALES)
             .where(F.col("Fingerling_Sale_Date").isNotNull() & F.col("Fingerlings_Sold").isNotNull())

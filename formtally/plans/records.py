@@ -19,16 +19,22 @@ from formtally.operators.aggregates import lower_median_by
 ID, TS = form.RECORD_ID, form.VERSION_TIME
 
 
-def latest_versions(df: DataFrame) -> DataFrame:
+def latest_versions(df: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per record: the version with the greatest ``submitted_at``.
 
     Rows equal in (submission_id, submitted_at) are identical copies, so any
-    one of the newest rows will do.  One shuffle on submission_id and one
-    sort-based window; applying it to its own output changes nothing.
+    one of the newest rows will do.  ``max_by`` is combined map-side, so even
+    a group of copies holding a large share of all rows is reduced inside
+    each task before the shuffle on submission_id.  ``columns`` keeps only
+    those columns (plus the key and time) so the shuffle carries no more;
+    Spark cannot prune inside the aggregate on its own.  Applying the
+    function to its own output changes nothing.
     """
-    newest = Window.partitionBy(ID).orderBy(F.col(TS).desc())
-    ranked = df.withColumn("__rank", F.row_number().over(newest))
-    return ranked.where(F.col("__rank") == 1).select(*df.columns)
+    if columns is not None:
+        df = df.select(ID, TS, *[c for c in columns if c not in (ID, TS)])
+    rest = [c for c in df.columns if c != ID]
+    newest = df.groupBy(ID).agg(F.max_by(F.struct(*rest), TS).alias("__newest"))
+    return newest.select(ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(*df.columns)
 
 
 def known_section(section: Column | None = None) -> Column:

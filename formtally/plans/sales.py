@@ -118,7 +118,8 @@ def revenue_year_over_year_monthly(submissions: DataFrame) -> DataFrame:
 
 def sales_amount_outliers(submissions: DataFrame, factor: int = 10) -> DataFrame:
     """Current sales records that are refunds or far above the product's median amount."""
-    current = filter_section(latest_versions(submissions), form.GENERAL_SALES).select(
+    current = filter_section(latest_versions(submissions, ["Section", "Sales_Date", "Product_Sold", AMOUNT]),
+                             form.GENERAL_SALES).select(
         form.RECORD_ID, "Sales_Date", "Product_Sold", AMOUNT)
     current = materialize(current)
     median = lower_median_by(current, ["Product_Sold"], AMOUNT, "product_median")

@@ -30,7 +30,9 @@ def visitor_key():
 
 
 def repeat_visitors(submissions: DataFrame) -> DataFrame:
-    rows = (_visits(latest_versions(submissions))
+    current = latest_versions(submissions, ["Section", "Date_of_Visit", "Visitor_s_Contact",
+                                            "Visitor_s_name"])
+    rows = (_visits(current)
             .where(F.col("Date_of_Visit").isNotNull())
             .select(visitor_key().alias("visitor"), "Date_of_Visit")
             .where(F.col("visitor").isNotNull()))
@@ -48,7 +50,8 @@ def _minutes(clock):
 
 
 def visit_duration_by_purpose(submissions: DataFrame) -> DataFrame:
-    rows = _visits(latest_versions(submissions))
+    rows = _visits(latest_versions(submissions, ["Section", "Visit_Purpose", "Visitor_Time_In",
+                                                 "Visitor_Time_Out"]))
     t_in, t_out = F.col("Visitor_Time_In"), F.col("Visitor_Time_Out")
     both = F.coalesce(t_in.rlike(CLOCK_TIME) & t_out.rlike(CLOCK_TIME), F.lit(False))
     span = F.when(both, _minutes(t_out) - _minutes(t_in))
@@ -101,7 +104,9 @@ def approx_distinct_visitors_by_county(submissions: DataFrame, rsd: float = 0.01
 
 def visitor_identity_clusters(submissions: DataFrame) -> DataFrame:
     """Visitor records of one person: shared phone, or shared name and county."""
-    people = materialize(_visits(latest_versions(submissions)).select(
+    current = latest_versions(submissions, ["Section", "Visitor_s_Contact", "Visitor_s_name",
+                                            "Visitor_s_County"])
+    people = materialize(_visits(current).select(
         F.col(ID).alias("node"), "Visitor_s_Contact", "Visitor_s_name", "Visitor_s_County"))
     name_county = F.when(
         F.col("Visitor_s_name").isNotNull() & F.col("Visitor_s_County").isNotNull(),
