@@ -45,10 +45,15 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     table = current.select(*columns, origin.alias("origin"), payload.alias(PAYLOAD))
     fresh = batch.where(F.col(TS).isNotNull()).select(
         *columns, F.lit("payload").alias("origin"), F.col("payload_id").alias(PAYLOAD))
-    rank = F.row_number().over(Window.partitionBy(ID).orderBy(
-        F.col(TS).desc(), (F.col("origin") == "payload").desc(), F.col(PAYLOAD).desc_nulls_last()))
-    both = table.unionByName(fresh)
-    return both.withColumn("__rank", rank).where(F.col("__rank") == 1).select(
+    candidates = table.unionByName(fresh)
+    # Rank by time, then delivery over export, then delivery id.  max_by is
+    # combined map-side, so many retried copies of one record are reduced
+    # inside each task before the shuffle on submission_id.
+    rank = F.struct(F.col(TS), (F.col("origin") == "payload").alias("__is_payload"),
+                    F.coalesce(F.col(PAYLOAD), F.lit(-1)).alias("__payload"))
+    rest = [c for c in columns if c != ID] + ["origin", PAYLOAD]
+    newest = candidates.groupBy(ID).agg(F.max_by(F.struct(*rest), rank).alias("__newest"))
+    return newest.select(ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(
         *columns, "origin", PAYLOAD)
 
 

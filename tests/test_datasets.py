@@ -58,7 +58,10 @@ def test_search_matches_dates_as_text(spark):
     assert search_rows(df, "2024-01").count() == 1
 
 
-def test_pages_concatenate_to_the_sorted_dataset(subs):
+@pytest.mark.parametrize("top_k", [100_000, 5])
+def test_pages_concatenate_to_the_sorted_dataset(subs, top_k, monkeypatch):
+    # top_k=5 forces every page through the distributed numbering.
+    monkeypatch.setattr("formtally.operators.datasets.TOP_K_ROWS", top_k)
     revenue = dataset_by_name(subs, "Revenue")
     n = revenue.count()
     size = max(1, n // 3 + 1)
