@@ -7,10 +7,11 @@ is collapsed by the partial aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.functions.sums import strict_sum
+from formtally.operators.joins import null_safe_join
 from formtally.operators.ordering import with_position
 
 
@@ -75,19 +76,54 @@ def count_sorted(df: DataFrame, keys: list, name: str = "n",
     return with_position(counts, order, position).withColumn(position, F.col(position).cast("int"))
 
 
+# Buckets per doubling of |value| used to locate a group's median before
+# its exact rank is taken; a group spans at most a few thousand buckets.
+MEDIAN_BUCKETS_PER_OCTAVE = 16
+
+
+def _magnitude_bucket(value: Column) -> Column:
+    """A bucket number that never decreases as ``value`` grows.
+
+    Zero is bucket 0; positive values get 1 and up by the logarithm of
+    their size, negative values the mirror image, NaN the last bucket.
+    """
+    v = value.cast("double")
+    size = F.greatest(F.floor(F.log2(F.abs(v)) * MEDIAN_BUCKETS_PER_OCTAVE) + 20000, F.lit(1))
+    return (F.when(F.isnan(v), F.lit(1 << 20))
+            .when(v > 0, size).when(v < 0, -size).otherwise(F.lit(0))).cast("int")
+
+
 def lower_median_by(df: DataFrame, keys: list, value: str, name: str = "median") -> DataFrame:
     """Per group, the lower median of ``value``: the smallest value with at
-    least half of the group's non-NULL values at or below it.
-
-    Values are first counted per (group, value) with a partial aggregation,
-    so the window that accumulates counts sorts distinct values, not rows,
-    and can spill; no group's values are gathered into one in-memory buffer.
+    least half of the group's non-NULL values at or below it.  NULL keys form
+    their own group.
+
+    The result is exact, and no group's values are sorted as a whole:
+
+    1. rows are counted per (group, value), combined map-side, so the
+       shuffle is keyed by the value too and a hot group spreads over tasks;
+    2. those counts are summed per (group, magnitude bucket), and a running
+       count over the few thousand buckets of a group finds the bucket that
+       holds the median and how many values lie below it;
+    3. only the distinct values of that one bucket are ranked exactly.  They
+       meet their bucket in a join keyed by (group, bucket), so the other
+       buckets of a hot group are dropped where they lie.
     """
-    counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c")))
+    rows = df.where(F.col(value).isNotNull())
+    counted = (rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+               .withColumn("__b", _magnitude_bucket(F.col(value))))
+    hist = counted.groupBy(*keys, "__b").agg(F.sum("__c").alias("__bc"))
     w_all = Window.partitionBy(*keys)
-    w_run = w_all.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counted.withColumn("__total", F.sum("__c").over(w_all))
-              .withColumn("__run", F.sum("__c").over(w_run)))
-    hit = ranked.where(F.col("__run") * 2 >= F.col("__total"))
+    w_run = w_all.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = (hist.withColumn("__n", F.sum("__bc").over(w_all))
+            .withColumn("__run", F.sum("__bc").over(w_run)))
+    first = F.min(F.struct(F.col("__b"), (F.col("__run") - F.col("__bc")).alias("__below"),
+                           F.col("__n")))
+    chosen = (hist.where(F.col("__run") * 2 >= F.col("__n")).groupBy(*keys)
+              .agg(first.alias("__s")).select(*keys, "__s.__b", "__s.__below", "__s.__n"))
+    in_bucket = null_safe_join(counted, chosen, keys + ["__b"])
+    w_val = (Window.partitionBy(*keys).orderBy(value)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    run = F.sum("__c").over(w_val) + F.col("__below")
+    hit = in_bucket.withColumn("__run", run).where(F.col("__run") * 2 >= F.col("__n"))
     return hit.groupBy(*keys).agg(F.min(value).alias(name))
