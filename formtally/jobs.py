@@ -409,6 +409,11 @@ def repeat_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
     return visitors.repeat_visitors(_subs(spark, source_dir))
 
 
+def visitor_to_buyer_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of first visit: visitors, how many later bought fingerlings or pre-ordered, and the share."""
+    return visitors.visitor_to_buyer_conversion(_subs(spark, source_dir))
+
+
 def visit_duration_by_purpose(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long visitors stay, per purpose of visit, and how many typed times are inconsistent."""
     return visitors.visit_duration_by_purpose(_subs(spark, source_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formtally import form
 from formtally.functions.calendar import MONTH_LABELS, month_start
-from formtally.functions.text import fold_lower, fold_upper
+from formtally.functions.text import fold_lower, fold_upper, strip
 from formtally.operators.aggregates import count_sorted, group_count, period_peak_rank
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
@@ -121,6 +121,59 @@ def visitor_identity_clusters(submissions: DataFrame) -> DataFrame:
         F.col("node").alias(ID), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def _contact(col: str):
+    """A phone number as typed, trimmed; blank means none."""
+    return F.nullif(strip(F.col(col)), F.lit(""))
+
+
+def visitor_to_buyer_conversion(submissions: DataFrame) -> DataFrame:
+    """Per month of a visitor's first visit: visitors, and how many of them
+    bought fingerlings or placed a pre-order on or after that first visit.
+
+    A visitor is the phone number when given, else the trimmed lower-case
+    name (as in the repeat-visitor report).  A purchase or order matches a
+    visitor when its phone equals one of the visitor's phones or its name
+    equals one of the visitor's names.  Buyers are reduced to their latest
+    purchase date per phone and per name, and visitors to their distinct
+    (visitor, phone, name) rows, so every join meets one row per key and no
+    visitor is ever paired with each of a buyer's purchases.
+    """
+    current = latest_versions(submissions, ["Section", "Date_of_Visit", "Visitor_s_Contact",
+                                            "Visitor_s_name", "Fingerling_Sale_Date", "Farmer_Name",
+                                            "Farmer_Contact", "Order_Date", "Customer_Name",
+                                            "Customer_Contact"])
+    visits = (_visits(current).where(F.col("Date_of_Visit").isNotNull())
+              .select(visitor_key().alias("visitor"), _contact("Visitor_s_Contact").alias("phone"),
+                      fold_lower(F.col("Visitor_s_name")).alias("name"), "Date_of_Visit")
+              .where(F.col("visitor").isNotNull()))
+    first = visits.groupBy("visitor").agg(F.min("Date_of_Visit").alias("first_visit"))
+    identities = visits.select("visitor", "phone", "name").distinct()
+
+    buys = filter_section(current, form.FINGERLINGS_SALES).select(
+        _contact("Farmer_Contact").alias("phone"), fold_lower(F.col("Farmer_Name")).alias("name"),
+        F.col("Fingerling_Sale_Date").alias("day"))
+    orders = filter_section(current, form.PRE_ORDERS).select(
+        _contact("Customer_Contact").alias("phone"), fold_lower(F.col("Customer_Name")).alias("name"),
+        F.col("Order_Date").alias("day"))
+    bought = buys.unionByName(orders).where(F.col("day").isNotNull())
+    by_phone = (bought.where(F.col("phone").isNotNull()).groupBy("phone")
+                .agg(F.max("day").alias("__by_phone")))
+    by_name = (bought.where(F.col("name").isNotNull()).groupBy("name")
+               .agg(F.max("day").alias("__by_name")))
+
+    last = (identities.join(by_phone, "phone", "left").join(by_name, "name", "left")
+            .groupBy("visitor")
+            .agg(F.greatest(F.max("__by_phone"), F.max("__by_name")).alias("last_purchase")))
+    people = first.join(last, "visitor", "left").select(
+        month_start(F.col("first_visit")).alias("month"),
+        F.coalesce(F.col("last_purchase") >= F.col("first_visit"), F.lit(False)).alias("converted"))
+    per_month = people.groupBy("month").agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count(F.when(F.col("converted"), 1)).alias("converted"))
+    return per_month.select("month", "visitors", "converted",
+                            (F.col("converted") / F.col("visitors")).alias("share"))
+
+
 def county_crosswalk_unmatched(submissions: DataFrame, counties: DataFrame) -> DataFrame:
     """Typed county values that match no county even after trimming and folding case."""
     typed = submissions.select(F.explode(F.array(
