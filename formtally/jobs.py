@@ -468,6 +468,11 @@ def pond_stocking_to_harvest(spark: SparkSession, source_dir: str) -> DataFrame:
     return operations.pond_stocking_to_harvest(_subs(spark, source_dir))
 
 
+def pond_cycle_yield(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pond cycle (a pairing up to the pond's next pairing): stocked, harvested, kg per fish stocked."""
+    return operations.pond_cycle_yield(_subs(spark, source_dir))
+
+
 def species_sold_vs_harvested_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per species and month: fingerlings sold next to kilograms harvested."""
     return operations.species_sold_vs_harvested_monthly(_subs(spark, source_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally import form
@@ -64,6 +64,55 @@ def pond_stocking_to_harvest(submissions: DataFrame) -> DataFrame:
         F.sum("fish").alias("fish_harvested"))
 
 
+def pond_cycle_yield(submissions: DataFrame) -> DataFrame:
+    """Per pond cycle: fish stocked, what was harvested, and kilograms per fish stocked.
+
+    A cycle starts at a pond's pairing date and takes in that pond's
+    harvests up to its next pairing date; a harvest on the day of a new
+    pairing closes the previous cycle (the pond is emptied, then restocked).
+    Pairings of one pond on one day form one cycle, and harvests before the
+    pond's first pairing belong to no cycle.  Rows are first reduced to one
+    per (pond, day, kind), so the window per pond runs over calendar days,
+    not records, even for a pond holding a large share of all rows.
+    """
+    current = latest_versions(submissions, [
+        "Section", "Pond_Number", "Pairing_Date", "Females_Stocked", "Males_Stocked", "Pond_Harvested",
+        "Harvest_Date", "Total_Weight_Harvested", "Number_Harvested"])
+    zero_kg = F.lit(0).cast("decimal(18,2)")
+    stocking = (filter_section(current, form.POND_PAIRING)
+                .where(F.col("Pond_Number").isNotNull() & F.col("Pairing_Date").isNotNull())
+                .select(F.col("Pond_Number").alias("pond"), F.col("Pairing_Date").alias("day"),
+                        F.lit(1).alias("kind"),
+                        (F.coalesce("Females_Stocked", F.lit(0))
+                         + F.coalesce("Males_Stocked", F.lit(0))).alias("stocked"),
+                        zero_kg.alias("kg"), F.lit(0).cast("bigint").alias("fish"),
+                        F.lit(0).alias("harvest")))
+    harvest = (filter_section(current, form.FOOD_FISH_HARVEST)
+               .where(F.col("Pond_Harvested").isNotNull() & F.col("Harvest_Date").isNotNull())
+               .select(F.col("Pond_Harvested").alias("pond"), F.col("Harvest_Date").alias("day"),
+                       F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("stocked"),
+                       F.coalesce("Total_Weight_Harvested", zero_kg).alias("kg"),
+                       F.coalesce("Number_Harvested", F.lit(0)).cast("bigint").alias("fish"),
+                       F.lit(1).alias("harvest")))
+    days = stocking.unionByName(harvest).groupBy("pond", "day", "kind").agg(
+        F.sum("stocked").alias("stocked"), F.sum("kg").alias("kg"), F.sum("fish").alias("fish"),
+        F.sum("harvest").alias("harvests"))
+    # Harvests sort before a pairing on the same day, so they close the earlier cycle.
+    upto = (Window.partitionBy("pond").orderBy("day", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start = F.last(F.when(F.col("kind") == 1, F.col("day")), ignorenulls=True).over(upto)
+    cycles = (days.withColumn("pairing_date", start).where(F.col("pairing_date").isNotNull())
+              .groupBy("pond", "pairing_date").agg(
+                  F.sum("stocked").alias("stocked"),
+                  F.sum("harvests").alias("harvests"),
+                  F.sum("kg").cast("decimal(28,2)").alias("harvested_kg"),
+                  F.sum("fish").alias("fish_harvested"),
+                  F.max(F.when(F.col("kind") == 0, F.col("day"))).alias("last_harvest")))
+    per_fish = F.when(F.col("stocked") > 0, F.col("harvested_kg").cast("double") / F.col("stocked"))
+    return cycles.select("pond", "pairing_date", "stocked", "harvests", "last_harvest",
+                         "harvested_kg", "fish_harvested", per_fish.alias("kg_per_fish_stocked"))
+
+
 def species_sold_vs_harvested_monthly(submissions: DataFrame) -> DataFrame:
     current = latest_versions(submissions, [
         "Section", "Fingerling_Sale_Date", "Fingerlings_Sold", "Numbers_Sold", "Harvest_Date",
