@@ -294,6 +294,12 @@ def field_fill_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return validation.field_fill_rates(_subs(spark, source_dir), tables.form_fields(spark, source_dir))
 
 
+def enumerator_data_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule violations per enumerator account and month, against the versions the account submitted."""
+    return validation.enumerator_data_quality(_subs(spark, source_dir),
+                                              tables.form_fields(spark, source_dir))
+
+
 def validate_submissions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the violations table and return it as stored."""
     found = validation.validate_submissions(_subs(spark, source_dir),

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formtally import form
+from formtally.functions.calendar import month_start, utc_date
 from formtally.operators.datasets import cell_text
+from formtally.operators.joins import null_safe_join
 from formtally.sources.form_schema import read_fields
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
@@ -74,6 +76,31 @@ def validate_submissions(submissions: DataFrame, form_fields: DataFrame) -> Data
     return flat.dropDuplicates([ID, TS, "field_name", "rule"])
 
 
+def enumerator_data_quality(submissions: DataFrame, form_fields: DataFrame) -> DataFrame:
+    """Rule violations per enumerator account and UTC month of submission,
+    against the record versions the account submitted.
+
+    ``violations_per_record`` and ``share_flagged`` put busy and quiet
+    accounts on one scale.  Versions are counted once however often they
+    were copied.  Violations are first counted per version (they are rare),
+    then joined to the versions, and both counts are combined map-side per
+    (account, month), so a single account holding a large share of all
+    rows is reduced before the shuffle.
+    """
+    versions = (submissions.select(ID, TS, "submitted_by").dropDuplicates([ID, TS])
+                .select(ID, TS, "submitted_by", month_start(utc_date(F.col(TS))).alias("month")))
+    found = (validate_submissions(submissions, form_fields).groupBy(ID, TS)
+             .agg(F.count(F.lit(1)).alias("__violations")))
+    per_account = null_safe_join(versions, found, [ID, TS], "left").groupBy("submitted_by", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("__violations").alias("flagged_records"),
+        F.coalesce(F.sum("__violations"), F.lit(0)).alias("violations"))
+    return per_account.select(
+        "submitted_by", "month", "records", "flagged_records", "violations",
+        (F.col("violations") / F.col("records")).alias("violations_per_record"),
+        (F.col("flagged_records") / F.col("records")).alias("share_flagged"))
+
+
 def field_fill_rates(submissions: DataFrame, form_fields: DataFrame) -> DataFrame:
     """Share of filled values per form version and field, over rows of the field's record type.
 
