@@ -96,7 +96,7 @@ def _magnitude_bucket(value: Column) -> Column:
 def lower_median_by(df: DataFrame, keys: list, value: str, name: str = "median") -> DataFrame:
     """Per group, the lower median of ``value``: the smallest value with at
     least half of the group's non-NULL values at or below it.  NULL keys form
-    their own group.
+    their own group; ``value`` is numeric.
 
     The result is exact, and no group's values are sorted as a whole:
 
