@@ -7,9 +7,10 @@ tables go under the session's warehouse folder unless the caller names one.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "formtally",
@@ -72,15 +73,47 @@ def warehouse_path(spark: SparkSession, database: str = "farm_reports") -> str:
     return f"{base}/{database}"
 
 
-def materialize(df, purpose: str = "stage"):
+_made: dict[str, object] = {}
+
+
+def materialize(df, purpose: str = "stage", *watch):
     """Compute ``df`` once into a fresh Parquet folder under the checkpoint folder
     and return it read back.
 
     This cuts the lineage like ``checkpoint()`` but computes the rows a single
     time (a reliable checkpoint of an uncached plan computes them twice), and
-    the result survives the loss of any executor.
+    the result survives the loss of any executor.  With aggregate columns in
+    ``watch``, their values are gathered while writing and returned too, as a
+    dict by column name.  The folder goes when the process ends, or earlier
+    through :func:`discard`.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    seen = Observation() if watch else None
+    _made[path] = spark
+    (df.observe(seen, *watch) if watch else df).write.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return (back, seen.get) if watch else back
+
+
+def discard(df) -> None:
+    """Remove the folders behind ``df`` that :func:`materialize` wrote in this process."""
+    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    for path in [p for p in _made if any(f.endswith(p.split(":", 1)[-1].lstrip("/")) for f in folders)]:
+        _remove(path)
+
+
+def _remove(path: str) -> None:
+    spark = _made.pop(path)
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_made):
+        try:
+            _remove(path)
+        except Exception:  # the JVM may have ended first; the folder is only scratch
+            return

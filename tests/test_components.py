@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from formtally.operators.components import connected_components
+import pytest
+
+from formtally.operators.components import component_labels, connected_components
 
 
 def union_find(nodes, edges):
@@ -41,3 +43,16 @@ def test_components_match_union_find(spark):
                                spark.createDataFrame(edges, "node bigint, key string"))
     want = union_find(nodes, edges)
     assert {r["node"]: r["component"] for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("chain", [
+    [(i, i + 1) for i in range(1, 1000)],
+    [(i, i + 1) for i in range(2, 1000)] + [(1000, 1)],
+], ids=["ascending", "smallest at the far end"])
+def test_long_chains_settle(spark, chain):
+    got = component_labels(spark.createDataFrame(chain, "a bigint, b bigint")).collect()
+    assert len(got) == 1000 and {r["component"] for r in got} == {1}
+
+
+def test_no_links(spark):
+    assert component_labels(spark.createDataFrame([(3, 3)], "a bigint, b bigint")).collect() == []
