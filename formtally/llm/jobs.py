@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import simhash
+from formtally.llm import mixing, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,3 +21,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, fingerprint, component_id``: near copies share a component."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: words the mix takes of each document.
+
+    Sources weigh 3, 1 and 2 in turn, share half as many words again as there
+    are, and none gives more than two passes of its documents.
+    """
+    mixed = mixing.mix(_table(spark, folder, "documents"), mixing.turns(3, 1, 2), share=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
