@@ -7,10 +7,13 @@ document, vector, page, piece or result, with the columns its docstring names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import mixing, simhash
+from formtally.llm import mixing, packing, simhash
+from formtally.llm.tokens import definition_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +34,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """
     mixed = mixing.mix(_table(spark, folder, "documents"), mixing.turns(3, 1, 2), share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``: pieces of sequences of 2,048 tokens.
+
+    ``tokenizer`` is a tokenizer's JSON file, by default the word-level one in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(_table(spark, folder, "documents"), definition_of(path), length=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
