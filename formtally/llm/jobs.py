@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import mixing, packing, simhash
+from formtally.llm import mixing, packing, simhash, urls
 from formtally.llm.tokens import definition_of
 
 
@@ -45,3 +45,9 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
     pieces = packing.pack(_table(spark, folder, "documents"), definition_of(path), length=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, host, path, rule, verdict`` for every page's address."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return urls.judge(_table(spark, folder, "pages"), rules)
