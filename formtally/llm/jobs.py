@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import mixing, packing, simhash, urls
+from formtally.llm import mixing, packing, quality, simhash, urls
 from formtally.llm.tokens import definition_of
 
 
@@ -51,3 +51,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page's address."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     return urls.judge(_table(spark, folder, "pages"), rules)
+
+
+def fold(doc_id, folds: int):
+    """The fold of a document, the same in every run: CRC-32 of its id as text."""
+    return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, score, predicted``; labels of held-out documents are never read."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)
+    scored = quality.score(docs, quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label"))))
+    return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
