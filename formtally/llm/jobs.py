@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import mixing, packing, quality, simhash, urls
+from formtally.llm import language, mixing, packing, quality, simhash, urls
 from formtally.llm.tokens import definition_of
 
 
@@ -65,3 +65,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(docs, quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label"))))
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score``; languages of held-out documents are never read."""
+    docs = _table(spark, folder, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -36,7 +36,7 @@ def term_shares(text: bytes) -> np.ndarray:
     if not len(words):
         return np.zeros(TERMS, np.float32)
     whole = words.whole()
-    kinds = (whole, words.ending(2), words.ending(4), words.beginning(3), words.capitals())
+    kinds = (whole, *words.endings(2, 4), *words.beginnings(3), words.capitals())
     counts = np.zeros(TERMS)
     for kind, keys in enumerate(kinds):
         counts += np.bincount(bucket(keys, kind, TERMS), minlength=TERMS)

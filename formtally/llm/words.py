@@ -40,21 +40,22 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def ending(self, size: int) -> np.ndarray:
-        """Each word's last ``size`` bytes as one number; shorter words as they are."""
-        return self._packed(self.ends - 1, -1, size)
-
-    def beginning(self, size: int) -> np.ndarray:
-        """Each word's first ``size`` bytes as one number; shorter words as they are."""
-        return self._packed(self.starts, 1, size)
-
-    def _packed(self, at: np.ndarray, step: int, size: int) -> np.ndarray:
-        out = self.low[at].astype(np.uint64)
-        for i in range(1, size):
-            place = at + step * i
-            inside = (place >= self.starts) & (place < self.ends)
-            out = out << np.uint64(8) | np.where(inside, self.low[np.where(inside, place, 0)], 0).astype(np.uint64)
-        return out
+    def endings(self, *sizes: int) -> list[np.ndarray]:
+        """Each word's last bytes as one number, for each of ``sizes``; shorter words as they are."""
+        return self._packed(self.ends - 1, -1, sizes)
+
+    def beginnings(self, *sizes: int) -> list[np.ndarray]:
+        """Each word's first bytes as one number, for each of ``sizes``; shorter words as they are."""
+        return self._packed(self.starts, 1, sizes)
+
+    def _packed(self, at: np.ndarray, step: int, sizes: tuple[int, ...]) -> list[np.ndarray]:
+        lengths = self.ends - self.starts
+        padded = np.concatenate([self.low, np.zeros(max(sizes), np.uint8)])
+        out = padded[at].astype(np.uint64)
+        for i in range(1, max(sizes)):
+            out <<= np.uint64(8)
+            out |= padded[at + step * i] * (lengths > i)
+        return [out >> np.uint64(8 * (max(sizes) - size)) for size in sizes]
 
     def whole(self) -> np.ndarray:
         """A 64-bit hash of each word."""
