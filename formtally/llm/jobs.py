@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import language, mixing, packing, quality, simhash, urls
+from formtally.llm import language, mixing, packing, quality, secrets, simhash, urls
 from formtally.llm.tokens import definition_of
 
 
@@ -73,3 +73,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     found = language.identify(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` for every document.
+
+    ``spans`` lists all secrets as ``kind:start:end``; ``base_sha256`` is the
+    digest of those that patterns alone find.
+    """
+    docs = _table(spark, folder, "documents")
+    found = secrets.scan(docs, secrets.fit(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str):
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s["kind"] != "learned")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))
