@@ -20,19 +20,21 @@ from formtally.session import materialize
 
 
 def deal(rows: DataFrame, keys: list[str], member: str, limit: int) -> DataFrame:
-    """``rows`` plus ``cell`` (bigint), partitioned and sorted by cell.
+    """``rows`` plus ``cell``, ``chunk`` and ``own``, partitioned and sorted by cell.
 
     Rows with equal ``keys`` and equal ``cell`` are to be compared with each
-    other.  ``member`` is the id by which members are dealt to chunks.
+    other.  Members of one chunk meet in several cells, but in only one of them
+    ``own`` is true, so a pair is counted once where ``own`` holds or the chunks
+    differ.  ``member`` is the id by which members are dealt to chunks.
     """
     hot = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit)
                       .select(*keys, F.ceil(F.col("n") / limit).cast("int").alias("chunks")), "hot")
     last = F.coalesce("chunks", F.lit(1)) - 1
-    chunk = F.pmod(F.xxhash64(member), last + 1).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), last), lambda other: F.xxhash64(
-        *keys, F.least(F.col("chunk"), other), F.greatest(F.col("chunk"), other)))
-    return (rows.join(hot, keys, "left").withColumn("chunk", chunk)
-            .withColumn("cell", F.explode(meets)).drop("chunks", "chunk")
+    meets = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(
+        F.xxhash64(*keys, F.least(F.col("chunk"), other), F.greatest(F.col("chunk"), other)).alias("cell"),
+        (other == F.col("chunk")).alias("own")))
+    return (rows.join(hot, keys, "left").withColumn("chunk", F.pmod(F.xxhash64(member), last + 1).cast("int"))
+            .withColumn("meet", F.explode(meets)).select(*rows.columns, "chunk", "meet.cell", "meet.own")
             .repartition("cell").sortWithinPartitions("cell", *keys))
 
 

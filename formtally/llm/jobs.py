@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formtally.llm import language, mixing, packing, quality, secrets, simhash, urls
+from formtally.llm import (
+    language, mixing, neighbours, packing, quality, secrets, simhash, urls, vector_duplicates,
+)
 from formtally.llm.tokens import definition_of
 
 
@@ -93,3 +95,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"] != "learned")
     return found.select("doc_id", number("assign"), number("access"), number("hex"),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``vec_id, n_links, component_id, kept``: vectors at cosine 0.9 or more are linked, one per component is kept."""
+    found = vector_duplicates.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
