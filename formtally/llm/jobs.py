@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.llm import (
-    language, mixing, neighbours, packing, quality, secrets, simhash, urls, vector_duplicates,
+    language, lattice, mixing, neighbours, packing, quality, secrets, simhash, urls, vector_duplicates,
 )
 from formtally.llm.tokens import definition_of
 
@@ -106,3 +106,14 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: vectors at cosine 0.9 or more are linked, one per component is kept."""
     found = vector_duplicates.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def text_likelihood(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
+
+    ``vocabulary`` is a subword vocabulary file, by default the 32,000-piece one in ``$TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = lattice.score(_table(spark, folder, "documents"), fold(F.col("doc_id"), 7) != 2, path)
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")

@@ -99,6 +99,16 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Neighbo
     return NeighbourVote(shares, np.array([r["label"] for r in rows]))
 
 
+def _scores(texts: pa.Array, vote: NeighbourVote | None) -> np.ndarray:
+    texts = texts.cast(pa.binary())
+    out = np.zeros(len(texts))
+    for begin in range(0, len(texts), _BLOCK):
+        shares = np.stack([term_shares(t.as_py() or b"") for t in texts[begin:begin + _BLOCK]])
+        votes = vote.scores(shares @ vote.space) if vote else 1.0
+        out[begin:begin + _BLOCK] = np.where(shares.any(axis=1), votes, 0.0)
+    return np.clip(out, 0, 1)
+
+
 def score(docs: DataFrame, vote: NeighbourVote | None) -> DataFrame:
     """``(doc_id, score)`` per row of ``docs``: 0 to 1, higher for better texts.
 
@@ -107,13 +117,19 @@ def score(docs: DataFrame, vote: NeighbourVote | None) -> DataFrame:
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").cast(pa.binary())
-            out = np.zeros(len(texts))
-            for begin in range(0, len(texts), _BLOCK):
-                shares = np.stack([term_shares(t.as_py() or b"") for t in texts[begin:begin + _BLOCK]])
-                votes = vote.scores(shares @ vote.space) if vote else 1.0
-                out[begin:begin + _BLOCK] = np.where(shares.any(axis=1), votes, 0.0)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.clip(out, 0, 1))], ["doc_id", "score"])
+            scores = _scores(batch.column("text"), vote)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
             .mapInArrow(scored, "doc_id bigint, score double"))
+
+
+def keep(docs: DataFrame, vote: NeighbourVote | None, least: float) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores at least ``least``, as they are."""
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(at), vote) >= least))
+
+    return docs.mapInArrow(kept, docs.schema)

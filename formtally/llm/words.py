@@ -61,7 +61,7 @@ class Words:
         """A 64-bit hash of each word."""
         if not len(self):
             return np.empty(0, np.uint64)
-        up, down = _powers(len(self.low))
+        up, down = powers(len(self.low))
         sums = np.add.reduceat((self.low.astype(np.uint64) + np.uint64(1)) * up * ~_SPACE[self.low], self.starts)
         return sums * down[self.starts]
 
@@ -78,8 +78,8 @@ class Words:
         return np.logical_or.reduceat(_LETTER[self.low], self.starts)
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and their inverses, kept for the longest text so far."""
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and their inverses modulo 2**64, kept for the longest text so far."""
     if size > len(_kept[0]):
         longest = 1 << max(16, size.bit_length())
         both = []
