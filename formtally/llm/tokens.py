@@ -9,14 +9,14 @@ ids of the words it has met, in memory of bounded size.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_KEPT_WORDS = 250_000
-_KEPT_STEMS = 1_000_000
-#: ASCII punctuation that ends a word without changing how its letters are split.
-_ENDINGS = '.,!;:?#&*%$|"'
+_KEPT_WORDS = 1_000_000
+#: Punctuation at the end of a word, which the tokenizer splits from letters and digits anyway.
+_ENDING = re.compile(r"""[^\w\s'](?<=[^\W_].)[^\w\s']*(?=[ \n])""")
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -31,7 +31,6 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[str, bytes] = {"": b""}
-        self._stems: dict[str, bytes] = {"": b""}
         for sample in ("Words, in a row! |Ünd", "a. b"):
             if self.encode(sample) != self._whole(sample):
                 raise ValueError("this tokenizer does not split texts into words")
@@ -45,48 +44,31 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned little-endian numbers of ``dtype``."""
-        words = text.replace("\n", " ").split(" ")
+        # Lower-casing and cutting off endings only make equal words meet.  The small
+        # forms of a few capitals depend on their place, so such texts stay as they are.
+        form = text if "Σ" in text or "İ" in text else text.lower()
+        words = _ENDING.sub(r" \g<0>", form).replace("\n", " ").split(" ")
         known = self._words
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            pass
-        if len(known) > _KEPT_WORDS:
-            known.clear()
-        self._learn([w for w in set(words) if w not in known])
+            if len(known) > _KEPT_WORDS:
+                known.clear()
+            self._learn([w for w in set(words) if w not in known])
         return b"".join([known[w] for w in words])
 
     def _learn(self, words: list[str]) -> None:
-        if len(self._stems) > _KEPT_STEMS:
-            self._stems.clear()
-        parts = {}
+        """Encodes runs of letters in one call and cuts the ids where the runs end, all others singly."""
+        runs = [w for w in words if w.isalpha()]
+        encoded = self._tokenizer.encode(" ".join(runs), add_special_tokens=False)
+        owners = np.array(encoded.word_ids, np.int64)
+        if len(owners) and owners[-1] == len(runs) - 1:
+            ids, size = np.array(encoded.ids, self.dtype).tobytes(), self.dtype.itemsize
+            cuts = (np.append(np.searchsorted(owners, np.arange(len(runs))), len(owners)) * size).tolist()
+            self._words.update(zip(runs, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
         for word in words:
-            stem = word.rstrip(_ENDINGS)
-            if stem.isalpha():
-                # Lower-casing here only makes equal words meet; a capital sigma's small form depends on its place.
-                parts[word] = (stem if "Σ" in stem else stem.lower(), word[len(stem):])
-            else:
+            if word not in self._words:
                 self._words[word] = self._whole(word)
-        pieces = {p for pair in parts.values() for p in pair if p not in self._stems}
-        self._learn_stems([p for p in pieces if p.isalpha()])
-        for piece in pieces:
-            if piece not in self._stems:
-                self._stems[piece] = self._whole(piece)
-        for word, (stem, ending) in parts.items():
-            self._words[word] = self._stems[stem] + self._stems[ending]
-
-    def _learn_stems(self, stems: list[str]) -> None:
-        """Encodes many letter runs in one call and cuts the ids where the runs end."""
-        if not stems:
-            return
-        encoded = self._tokenizer.encode(" ".join(stems), add_special_tokens=False)
-        runs = np.array(encoded.word_ids, np.int64)
-        if len(runs) == 0 or runs[-1] != len(stems) - 1:
-            return
-        ids = np.array(encoded.ids, self.dtype).tobytes()
-        cuts = (np.append(np.searchsorted(runs, np.arange(len(stems))), len(runs)) * self.dtype.itemsize).tolist()
-        for stem, begin, end in zip(stems, cuts, cuts[1:]):
-            self._stems[stem] = ids[begin:end]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
