@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from formtally.llm.words import Words, bucket
 
 #: Most labelled documents the space and the vote are built from, drawn evenly by hash.
-FIT_ROWS = 6_000
+FIT_ROWS = 3_000
 TERMS = 4096
 DIMENSIONS = 32
 NEIGHBOURS = 15
@@ -48,9 +48,9 @@ class NeighbourVote:
     """Labelled vectors in a latent space, and the vote of the nearest ones."""
 
     def __init__(self, shares: np.ndarray, labels: np.ndarray, seed: int = 5):
-        seen = (shares > 0).sum(axis=0)
+        seen = np.count_nonzero(shares, axis=0)
         weight = np.log((1 + len(shares)) / (1 + seen)).astype(np.float32) + 1
-        weighted = shares * weight
+        weighted = np.multiply(shares, weight, out=shares)
         # Randomised truncated SVD: a few passes find the leading directions.
         basis = np.random.default_rng(seed).standard_normal((shares.shape[1], DIMENSIONS)).astype(np.float32)
         for _ in range(6):
