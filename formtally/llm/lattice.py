@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from formtally.llm.words import powers
-from formtally.session import materialize
+from formtally.session import discard, materialize
 
 #: A block ends with whichever it reaches first, so it fits one task.
 BLOCK_WORDS, BLOCK_DOCS, BLOCK_ENTRIES = 200_000, 10_000, 2_000_000
@@ -273,15 +273,20 @@ def score(docs: DataFrame, is_training: Column, vocabulary: str, refinements: in
             yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(np.log10(chance))],
                                   ["word", "n", "chance"])
 
-    words = materialize(counts.mapInArrow(scored, "word binary, n bigint, chance double"), "words")
-    answers = listed.drop("n").join(words, "word").select(F.col("block").alias("in_block"), "at", "n", "chance")
+    words = materialize(counts.mapInArrow(scored, "word binary, n bigint, chance double")
+                        .select(F.xxhash64("word").alias("key"), "n", "chance"), "words")
+    discard(counts)
+    # The words themselves need not travel again: a 64-bit hash tells them apart.
+    answers = (listed.select("block", "at", F.xxhash64("word").alias("key")).join(words, "key")
+               .groupBy(F.col("block").alias("in_block"))
+               .agg(*(F.collect_list(name).alias(name) for name in ("at", "n", "chance"))))
     end_base = math.log10((texts + 1) / (total + distinct + 1))
     end_chance = math.log10((texts + 1) / weight)
 
     def summed(texts_of: pa.Table, words_of: pa.Table) -> pa.Table:
-        n, chance = np.zeros(words_of.num_rows), np.zeros(words_of.num_rows)
-        at = words_of["at"].to_numpy()
-        n[at], chance[at] = words_of["n"].to_numpy(), words_of["chance"].to_numpy()
+        at, n_at, chance_at = (words_of[c].combine_chunks().flatten().to_numpy() for c in ("at", "n", "chance"))
+        n, chance = np.zeros(len(at)), np.zeros(len(at))
+        n[at], chance[at] = n_at, chance_at
         base = np.log10((n + 1) / (total + distinct + 1))
         out = []
         for ids, times in zip(texts_of["ids"], texts_of["times"]):
