@@ -10,13 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as surrounding white space when trimming typed text.
-WHITESPACE = " \t\n\r\f\u000b "
-
 
 def strip(text: Column) -> Column:
-    """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, no-break spaces included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def upper_key(text: Column) -> Column:

@@ -16,9 +16,9 @@ from formtally import form
 from formtally.operators import datasets
 from formtally.plans import (browse, farmers, forecast, operations, records, refresh, reports, sales,
                              validation, visitors)
-from formtally.session import scratch_path, warehouse_path
+from formtally.session import warehouse_path
 from formtally.sources import export, ingest, payloads, tables
-from formtally.sources.store import replace_table, table_exists
+from formtally.sources.store import replace_table, table_complete, table_exists
 from formtally.streaming import deliveries
 
 
@@ -227,6 +227,15 @@ def page_dataset_rows(spark: SparkSession, source_dir: str, name: str = "Revenue
     return browse.page_dataset_rows(_subs(spark, source_dir), name, list(sort), page, size)
 
 
+def browse_dataset(spark: SparkSession, source_dir: str, name: str = "Visitors", text: str = "karundi purchase",
+                   sort: str = "-Date_of_Visit", page: int = 2, size: int = 10) -> DataFrame:
+    """One page of the rows of a dataset that hold every word of ``text``, sorted, with both row counts.
+
+    ``sort`` lists columns separated by commas, a minus before those that descend.
+    """
+    return browse.browse_dataset(_subs(spark, source_dir), name, text, sort, page, size)
+
+
 def custom_crosstab(spark: SparkSession, source_dir: str, section: str = form.PRE_ORDERS,
                     date_column: str = "Order_Date", category: str = "Product_Ordered",
                     measure: str | None = "Order_Quantity", grain: str = "month",
@@ -564,39 +573,49 @@ def report_catalog_refresh(spark: SparkSession, source_dir: str, out_dir: str |
 
 # --- streams ---------------------------------------------------------------------------
 
-PAYLOAD_FILES = "submission_payloads*.parquet"
+# Jobs that follow a stream keep their tables and progress in ``state_dir``.  Called
+# again with the same folder, a job goes on where it stopped; without one it starts anew.
+
+def _arrivals(source_dir: str) -> str:
+    """The delivery table as a stream source, whether it is stored as a file or as a folder of files."""
+    return f"{source_dir.rstrip('/')}/submission_payloads*.parquet"
+
+
+def _state(spark: SparkSession, state_dir: str | None, job: str) -> str:
+    return state_dir or f"{_out(spark, None)}/{job}/{uuid.uuid4().hex}"
+
 
+def stream_ingest_payloads(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Seed records from the export, stream all deliveries into them, return the table.
 
-def stream_ingest_payloads(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Seed records from the export, stream all deliveries into them, return the table."""
-    base = _out(spark, out_dir)
-    records_path, quarantine_path = f"{base}/stream_records", f"{base}/stream_quarantine"
-    deliveries.start_records_table(_subs(spark, source_dir), records_path)
-    deliveries.stream_ingest_payloads(spark, source_dir, tables.form_fields(spark, source_dir),
-                                      records_path, quarantine_path,
-                                      scratch_path(spark, "stream-ingest"), PAYLOAD_FILES)
+    Deliveries that cannot be decoded go to ``stream_quarantine`` in the state folder.
+    """
+    base = _state(spark, state_dir, "stream_ingest")
+    records_path = f"{base}/stream_records"
+    if not table_complete(spark, records_path):
+        deliveries.start_records_table(_subs(spark, source_dir), records_path)
+    deliveries.stream_ingest_payloads(spark, _arrivals(source_dir), tables.form_fields(spark, source_dir),
+                                      records_path, f"{base}/stream_quarantine", f"{base}/progress")
     return refresh.read_records(spark, records_path)
 
 
-def stream_daily_revenue(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep daily revenue per product current from the delivery stream; returns the stored table."""
-    base = f"{_out(spark, out_dir)}/stream_daily_revenue/{uuid.uuid4().hex}"
-    deliveries.stream_daily_revenue(spark, source_dir, tables.form_fields(spark, source_dir),
-                                    f"{base}/state", f"{base}/daily",
-                                    scratch_path(spark, "stream-revenue"), PAYLOAD_FILES)
+    base = _state(spark, state_dir, "stream_daily_revenue")
+    deliveries.stream_daily_revenue(spark, _arrivals(source_dir), tables.form_fields(spark, source_dir),
+                                    f"{base}/state", f"{base}/daily", f"{base}/progress")
     out = deliveries.read_daily(spark, f"{base}/daily",
                                 ["Sales_Date", "Product_Sold", "revenue", "records"])
     return out if out is not None else spark.createDataFrame(
         [], "Sales_Date date, Product_Sold string, revenue decimal(28,2), records bigint")
 
 
-def stream_visits_per_county(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_visits_per_county(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Keep visits per day and matched county current from the delivery stream."""
-    base = f"{_out(spark, out_dir)}/stream_visits/{uuid.uuid4().hex}"
-    deliveries.stream_visits_per_county(spark, source_dir, tables.form_fields(spark, source_dir),
+    base = _state(spark, state_dir, "stream_visits")
+    deliveries.stream_visits_per_county(spark, _arrivals(source_dir), tables.form_fields(spark, source_dir),
                                         tables.counties(spark, source_dir), f"{base}/state",
-                                        f"{base}/daily", scratch_path(spark, "stream-visits"),
-                                        PAYLOAD_FILES)
+                                        f"{base}/daily", f"{base}/progress")
     out = deliveries.read_daily(spark, f"{base}/daily", ["Date_of_Visit", "county", "records"])
     if out is None:
         return spark.createDataFrame([], "Date_of_Visit date, county string, visits bigint")
@@ -604,15 +623,13 @@ def stream_visits_per_county(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def stream_watermarked_daily_deliveries(spark: SparkSession, source_dir: str,
-                                        out_dir: str | None = None) -> DataFrame:
+                                        state_dir: str | None = None) -> DataFrame:
     """Deliveries per day of device submission time, written as the watermark closes each day."""
-    path = f"{_out(spark, out_dir)}/stream_daily_deliveries/{uuid.uuid4().hex}"
-    deliveries.stream_watermarked_daily_deliveries(spark, source_dir, path,
-                                                   scratch_path(spark, "stream-watermark"),
-                                                   glob=PAYLOAD_FILES)
-    if not table_exists(spark, path):
+    base = _state(spark, state_dir, "stream_daily_deliveries")
+    deliveries.stream_watermarked_daily_deliveries(spark, _arrivals(source_dir), f"{base}/daily", f"{base}/progress")
+    if not table_exists(spark, f"{base}/daily"):
         return spark.createDataFrame([], "day date, deliveries bigint")
-    return spark.read.parquet(path)
+    return spark.read.parquet(f"{base}/daily")
 
 
 # --- forecasting and anomalies ---------------------------------------------------------

@@ -62,6 +62,8 @@ class CrosstabSpec:
 
 
 def period_key(date: Column, grain: str) -> Column:
+    if grain not in (WEEK, MONTH):
+        raise ValueError(f"unknown grain {grain!r}; choose {WEEK} or {MONTH}")
     base = week_number(date) if grain == WEEK else month_number(date)
     return F.coalesce(base, F.lit(NA_KEY))
 

@@ -7,7 +7,7 @@ case-insensitive word search and a sorted page with row positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,12 @@ def cell_text(column: Column, data_type: T.DataType) -> Column:
         return F.date_format(column, "yyyy-MM-dd")
     if isinstance(data_type, T.TimestampType):
         return F.date_format(column, "yyyy-MM-dd HH:mm:ss")
-    return column.cast("string")
+    text = column.cast("string")
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        # Spark writes large and tiny numbers with an exponent.
+        plain = F.regexp_replace(column.cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+        return F.when(text.contains("E"), plain).otherwise(text)
+    return text
 
 
 def search_rows(df: DataFrame, text: str) -> DataFrame:
@@ -64,20 +69,13 @@ def search_rows(df: DataFrame, text: str) -> DataFrame:
     return df.where(cond)
 
 
-# Deepest page end served by a per-task top-k; deeper pages use a distributed sort.
-TOP_K_ROWS = 100_000
-
-
 def page_rows(df: DataFrame, sort: list, page: int, size: int = 10,
               position: str = "position") -> DataFrame:
     """One page of ``df`` in a user-chosen order, with each row's 1-based position.
 
     ``sort`` holds ``(column, ascending)`` pairs; NULLs sort last, and every
     other column breaks ties in dataset order, so the order is total up to
-    identical rows.  A page ending within the first ``TOP_K_ROWS`` rows is
-    taken with Spark's per-task top-k (each task keeps at most that many
-    rows, however large or skewed the data) and only those rows are numbered;
-    deeper pages number the whole dataset with a distributed sort.
+    identical rows.  Positions come from a distributed sort, however deep the page.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
@@ -85,10 +83,6 @@ def page_rows(df: DataFrame, sort: list, page: int, size: int = 10,
     order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in sort]
     order += [F.col(c).asc_nulls_last() for c in df.columns if c not in chosen]
     lo, hi = page * size + 1, page * size + size
-    if hi <= TOP_K_ROWS:
-        head = df.orderBy(*order).limit(hi)
-        ranked = head.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    else:
-        ranked = with_position(df, order, position)
+    ranked = with_position(df, order, position)
     return (ranked.where(F.col(position).between(lo, hi))
             .select(position, *df.columns).orderBy(position))

@@ -17,7 +17,7 @@ from formtally.session import materialize
 
 ID = form.RECORD_ID
 # A clock time typed as HH:MM, 00:00 to 23:59.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def _visits(submissions: DataFrame) -> DataFrame:

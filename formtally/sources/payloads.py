@@ -24,10 +24,10 @@ META_KEYS = {"_id": "submission_id", "_uuid": "submission_uuid",
 META_COLUMNS = ("submission_id", "submission_uuid", "submitted_at", "submitted_by", "form_version")
 
 # Accepted text of typed values.
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 BODY = "__body"
 
@@ -39,7 +39,9 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Add the body as a string map; NULL when it is not a JSON object."""
-    return payloads.withColumn(BODY, F.from_json(F.col("payload"), "map<string,string>", STRICT_JSON))
+    # The reader stops at the closing brace; text after it makes the body something else.
+    body = F.when(F.col("payload").rlike(r"\}\s*\z"), F.from_json("payload", "map<string,string>", STRICT_JSON))
+    return payloads.withColumn(BODY, body)
 
 
 def _get(key: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from formtally import jobs
+from formtally.__main__ import parameters
 from formtally.form import DATASETS
 from formtally.operators.columns import resolve_columns, select_range
 from formtally.operators.datasets import dataset_by_name, page_rows, search_rows
@@ -58,10 +60,7 @@ def test_search_matches_dates_as_text(spark):
     assert search_rows(df, "2024-01").count() == 1
 
 
-@pytest.mark.parametrize("top_k", [100_000, 5])
-def test_pages_concatenate_to_the_sorted_dataset(subs, top_k, monkeypatch):
-    # top_k=5 forces every page through the distributed numbering.
-    monkeypatch.setattr("formtally.operators.datasets.TOP_K_ROWS", top_k)
+def test_pages_concatenate_to_the_sorted_dataset(subs):
     revenue = dataset_by_name(subs, "Revenue")
     n = revenue.count()
     size = max(1, n // 3 + 1)
@@ -75,3 +74,27 @@ def test_pages_concatenate_to_the_sorted_dataset(subs, top_k, monkeypatch):
     assert present == sorted(present, reverse=True)
     assert amounts[len(present):] == [None] * (n - len(present))
     assert page_rows(revenue, sort, 10_000, size).count() == 0
+
+
+def test_browsing_searches_sorts_and_pages(spark, sf001):
+    everything = jobs.browse_dataset(spark, sf001, "Revenue", "", "-Sales_Date,Product_Sold", 0, 10_000).collect()
+    word = next(r["Payment_Mode"] for r in everything if r["Payment_Mode"])
+    rows = [r for r in everything if any(word.lower() in str(v).lower() for v in r[1:-2])]
+    page = jobs.browse_dataset(spark, sf001, "Revenue", word.upper(), "-Sales_Date,Product_Sold", 1, 7).collect()
+    assert [r["position"] for r in page] == list(range(8, 15))
+    assert {(r["matches"], r["total"]) for r in page} == {(len(rows), len(everything))}
+    assert [r["Sales_Date"] for r in page] == [r["Sales_Date"] for r in rows[7:14]]
+    with pytest.raises(ValueError):
+        jobs.browse_dataset(spark, sf001, "Revenue", "", "Pond")
+
+
+def test_large_numbers_are_searched_in_plain_form(spark):
+    df = spark.createDataFrame([(12_345_678.5,), (0.5,)], "x double")
+    assert search_rows(df, "12345678.5").count() == 1 and search_rows(df, "e7").count() == 0
+
+
+def test_job_parameters_from_text():
+    assert parameters(jobs.browse_dataset, ["name=Orders", "page=3", "text=a=b"]) == {
+        "name": "Orders", "page": 3, "text": "a=b"}
+    with pytest.raises(ValueError):
+        parameters(jobs.browse_dataset, ["pages=3"])

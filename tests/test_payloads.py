@@ -73,3 +73,12 @@ def test_submission_time_is_read_as_utc(spark, odd):
     out = payloads.decode_submission_payloads(raw, tables.form_fields(spark, odd))
     assert out.select(F.unix_seconds("submitted_at")).first()[0] == int(
         dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_text_around_values_makes_them_bad(spark):
+    # Made-up bodies: text after the object, and values that end in a line break.
+    bodies = ['{"_id":"1"} junk', '{"_id":"2\\n"}', '{"_id":"3"} \n']
+    raw = spark.createDataFrame([(i, None, "web-form", b) for i, b in enumerate(bodies)],
+                                "payload_id bigint, received_at timestamp, source string, payload string")
+    rejected = {r["payload_id"]: r["reason"] for r in payloads.quarantine_bad_payloads(raw).collect()}
+    assert rejected == {0: "not_json", 1: "bad_id"}

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from formtally import jobs
 from formtally.plans import records, refresh
 from formtally.sources import payloads, tables
 from formtally.streaming import deliveries
@@ -157,3 +158,17 @@ def test_replayed_batch_after_a_failure_still_clears_old_days(spark, odd, workdi
     handle(second, 1)
     got = deliveries.read_daily(spark, out, ["Sales_Date", "Product_Sold", "revenue", "records"]).collect()
     assert [(r[0].day, r[1], str(r[2]), r[3]) for r in got] == [(2, "Feed", "20.00", 1)]
+
+
+def test_stream_jobs_read_folders_and_resume(spark, sf001, workdir):
+    source = os.path.join(workdir, "tables")
+    os.makedirs(source)
+    for name in ("submissions", "counties", "form_fields"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(source, f"{name}.parquet"))
+    split_deliveries(spark, sf001, os.path.join(source, "submission_payloads.parquet"), parts=2)
+    for job in (jobs.stream_daily_revenue, jobs.stream_watermarked_daily_deliveries):
+        state = os.path.join(workdir, job.__name__)
+        one_file = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+        assert one_file
+        for _ in range(2):
+            assert sorted(map(tuple, job(spark, source, state).collect()), key=repr) == one_file
