@@ -22,31 +22,31 @@ from formtally.llm.tokens import definition_of
 from formtally.session import materialize
 
 
-def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score at least 0.7 for quality; labels come from the folder's ``labels``."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     return quality.keep(docs, quality.fit(docs, labels), least=0.7)
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
     found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
     kept = materialize(found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "kept")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and ``n_chars`` counted anew."""
     return secrets.redact(docs, secrets.fit(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 3, 1 and 2 in turn."""
     mixed = mixing.mix(docs, mixing.turns(3, 1, 2), share=1.5, most=2.0)
     return mixing.mixed_documents(docs, mixed).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Pieces of sequences of 2,048 tokens, with their token ids."""
     tokenizer = definition_of(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packing.pack(docs, tokenizer, length=2048, end_id=1)
@@ -61,9 +61,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Applies all stages to the folder's ``documents``."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+        docs = materialize(stage(spark, docs, source_dir), name)
     return docs

@@ -18,41 +18,41 @@ from formtally.llm import (
 from formtally.llm.tokens import definition_of
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
-def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id, fingerprint, component_id``: near copies share a component."""
-    found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle=4, max_bits=4)
+    found = simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id, size, source_size, target, taken``: words the mix takes of each document.
 
     Sources weigh 3, 1 and 2 in turn, share half as many words again as there
     are, and none gives more than two passes of its documents.
     """
-    mixed = mixing.mix(_table(spark, folder, "documents"), mixing.turns(3, 1, 2), share=1.5, most=2.0)
+    mixed = mixing.mix(_table(spark, source_dir, "documents"), mixing.turns(3, 1, 2), share=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
     """``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``: pieces of sequences of 2,048 tokens.
 
     ``tokenizer`` is a tokenizer's JSON file, by default the word-level one in ``$TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(_table(spark, folder, "documents"), definition_of(path), length=2048, end_id=1)
+    pieces = packing.pack(_table(spark, source_dir, "documents"), definition_of(path), length=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page's address."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-    return urls.judge(_table(spark, folder, "pages"), rules)
+    return urls.judge(_table(spark, source_dir, "pages"), rules)
 
 
 def fold(doc_id, folds: int):
@@ -60,30 +60,30 @@ def fold(doc_id, folds: int):
     return F.crc32(F.encode(doc_id.cast("string"), "UTF-8")) % folds
 
 
-def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id, held_out, score, predicted``; labels of held-out documents are never read."""
-    docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").where(fold(F.col("doc_id"), 4) != 2)
+    docs = _table(spark, source_dir, "documents")
+    labels = _table(spark, source_dir, "labels").where(fold(F.col("doc_id"), 4) != 2)
     scored = quality.score(docs, quality.fit(docs, labels.select("doc_id", F.col("quality").alias("label"))))
     return scored.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score``; languages of held-out documents are never read."""
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, source_dir, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
     found = language.identify(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """``doc_id, n_assign, n_access, n_hex, base_sha256, spans`` for every document.
 
     ``spans`` lists all secrets as ``kind:start:end``; ``base_sha256`` is the
     digest of those that patterns alone find.
     """
-    docs = _table(spark, folder, "documents")
+    docs = _table(spark, source_dir, "documents")
     found = secrets.scan(docs, secrets.fit(docs))
 
     def listed(spans):
@@ -97,23 +97,23 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("found").alias("spans"))
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """``query_id, rank, vec_id, score``: the five nearest vectors of every fiftieth one."""
-    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return neighbours.nearest(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
-def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """``vec_id, n_links, component_id, kept``: vectors at cosine 0.9 or more are linked, one per component is kept."""
-    found = vector_duplicates.near_duplicates(_table(spark, folder, "embeddings"), least_cosine=0.9)
+    found = vector_duplicates.near_duplicates(_table(spark, source_dir, "embeddings"), least_cosine=0.9)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
-def text_likelihood(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+def text_likelihood(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
     ``vocabulary`` is a subword vocabulary file, by default the 32,000-piece one in ``$TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = lattice.score(_table(spark, folder, "documents"), fold(F.col("doc_id"), 7) != 2, path)
+    found = lattice.score(_table(spark, source_dir, "documents"), fold(F.col("doc_id"), 7) != 2, path)
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
