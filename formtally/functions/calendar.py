@@ -61,8 +61,3 @@ def utc_instant(text: str) -> Column:
     elif len(value) == 16:
         value += ":00"
     return F.to_timestamp(F.lit(value.replace("T", " ") + "Z"), "yyyy-MM-dd HH:mm:ssX")
-
-
-def as_category(number: Column) -> Column:
-    """A number as a text label (the number itself stays the sort key)."""
-    return number.cast("string")

@@ -8,14 +8,15 @@ functions only wire inputs to it.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formtally import form
 from formtally.operators import datasets
-from formtally.plans import (browse, farmers, forecast, operations, records, refresh, reports, sales,
-                             validation, visitors)
+from formtally.plans import (browse, clean, farmers, forecast, history, operations, records, refresh, reports,
+                             sales, validation, visitors)
 from formtally.session import warehouse_path
 from formtally.sources import export, ingest, payloads, tables
 from formtally.sources.store import replace_table, table_complete, table_exists
@@ -353,6 +354,11 @@ def revenue_year_over_year_monthly(spark: SparkSession, source_dir: str) -> Data
     return sales.revenue_year_over_year_monthly(_subs(spark, source_dir))
 
 
+def revenue_restatements_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's sales revenue grew or was corrected as late and edited records arrived."""
+    return history.revenue_restatements_monthly(_subs(spark, source_dir))
+
+
 def sales_amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales that are refunds or more than ten times the product's median amount."""
     return sales.sales_amount_outliers(_subs(spark, source_dir))
@@ -417,6 +423,11 @@ def farmer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return farmers.farmer_identity_clusters(_subs(spark, source_dir))
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per fingerling customer: usual name, phone and county, purchases and pre-orders."""
+    return farmers.customer_master(_subs(spark, source_dir))
+
+
 # --- visitors -----------------------------------------------------------------------
 
 def repeat_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -511,8 +522,7 @@ def _out(spark: SparkSession, out_dir: str | None) -> str:
 
 def decode_submission_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw JSON deliveries decoded into typed form rows, with counts of bad and unknown fields."""
-    return payloads.decode_submission_payloads(tables.payloads(spark, source_dir),
-                                               tables.form_fields(spark, source_dir))
+    return _decoded(spark, source_dir)
 
 
 def quarantine_bad_payloads(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -542,6 +552,13 @@ def ingest_submissions(spark: SparkSession, source_dir: str, out_dir: str | None
                                      f"{_out(spark, out_dir)}/submissions")
 
 
+def load_text_export(spark: SparkSession, source_dir: str, export: str, fmt: str = "csv",
+                     out_dir: str | None = None) -> DataFrame:
+    """Load the form service's CSV or JSON export in the folder ``export`` into the typed table."""
+    return ingest.load_text_export(spark, export, tables.form_fields(spark, source_dir),
+                                   f"{_out(spark, out_dir)}/submissions", fmt)
+
+
 def export_datasets(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all seven datasets in full, each to its own folder as CSV and Parquet."""
     return export.export_datasets(_subs(spark, source_dir), f"{_out(spark, out_dir)}/exports")
@@ -551,9 +568,38 @@ def upsert_submission_batch(spark: SparkSession, source_dir: str, out_dir: str |
     """Seed the records table from the export, then merge all decoded deliveries into it."""
     path = f"{_out(spark, out_dir)}/records"
     refresh.store_records(records.latest_versions(_subs(spark, source_dir)), path)
-    batch = payloads.decode_submission_payloads(tables.payloads(spark, source_dir),
-                                                tables.form_fields(spark, source_dir))
-    return refresh.upsert_submission_batch(path, batch)
+    return refresh.upsert_submission_batch(path, _decoded(spark, source_dir))
+
+
+def _decoded(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payloads.decode_submission_payloads(tables.payloads(spark, source_dir),
+                                               tables.form_fields(spark, source_dir))
+
+
+def record_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each later version of a record changed, field by field, in exports and deliveries."""
+    return history.record_change_log(_subs(spark, source_dir), _decoded(spark, source_dir))
+
+
+def clean_records_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each current record once, with choices and counties in their official spelling."""
+    merged = refresh.merge_versions(records.latest_versions(_subs(spark, source_dir)),
+                                    _decoded(spark, source_dir)).drop(refresh.PAYLOAD)
+    cleaned = clean.official_spellings(merged, tables.form_fields(spark, source_dir),
+                                       tables.counties(spark, source_dir))
+    return replace_table(cleaned, f"{_out(spark, out_dir)}/clean_records")
+
+
+def deidentified_release(spark: SparkSession, source_dir: str, secret: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Store a copy of the current records for sharing, with pseudonyms in place of people.
+
+    Releases made with the same ``secret`` can be linked.  Without one, a random
+    secret is drawn and forgotten.
+    """
+    release = clean.deidentified_release(records.latest_versions(_subs(spark, source_dir)),
+                                         secret or secrets.token_hex(32))
+    return replace_table(release, f"{_out(spark, out_dir)}/release")
 
 
 def incremental_daily_refresh(spark: SparkSession, source_dir: str, cutoff: str = "2024-07-01 00:00:00",

@@ -1,4 +1,4 @@
-"""Column selection by name, by inclusive range and by pattern.
+"""Column selection by name and by inclusive range.
 
 Form exports are wide and their column order is part of the schema: a
 dataset is "every column from Sales_Date through Receipt_number".  Ranges are
@@ -42,40 +42,3 @@ def resolve_columns(columns: list, spec) -> list:
 def select_range(df: DataFrame, *spec) -> DataFrame:
     """Select names and inclusive ``(first, last)`` ranges in form order."""
     return df.select(*[df[c] for c in resolve_columns(df.columns, spec)])
-
-
-def select_matching(df: DataFrame, prefix: str | None = None, exclude=()) -> DataFrame:
-    """Select columns starting with ``prefix`` (ignoring case), minus ``exclude``."""
-    keep = [c for c in df.columns
-            if c not in exclude and (prefix is None or c.lower().startswith(prefix.lower()))]
-    return df.select(*[df[c] for c in keep])
-
-
-def rename_columns(df: DataFrame, mapping: dict) -> DataFrame:
-    """Rename columns; names may hold spaces and apostrophes."""
-    return df.withColumnsRenamed(mapping)
-
-
-def relocate_column(df: DataFrame, column: str, after: str | None = None) -> DataFrame:
-    """Move ``column`` right after ``after`` (or to the end when ``after`` is None)."""
-    rest = [c for c in df.columns if c != column]
-    pos = len(rest) if after is None else rest.index(after) + 1
-    order = rest[:pos] + [column] + rest[pos:]
-    return df.select(*[df[c] for c in order])
-
-
-def select_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Keep the named columns, in the order given."""
-    return df.select(*[df[n] for n in names])
-
-
-def derive_columns(df: DataFrame, **exprs) -> DataFrame:
-    """Add or replace columns in order; a later expression sees the earlier ones."""
-    for name, expr in exprs.items():
-        df = df.withColumn(name, expr)
-    return df
-
-
-def rename_template(df: DataFrame, template: str, exclude=()) -> DataFrame:
-    """Rename every column not in ``exclude`` by a template, e.g. ``'Week_{}'``."""
-    return df.toDF(*[c if c in exclude else template.format(c) for c in df.columns])

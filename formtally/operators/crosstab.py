@@ -43,10 +43,6 @@ PEAK_TWO = "peak_two"        # lenient sum over the two months with the largest
 WEEK = "week"
 MONTH = "month"
 
-# Largest body numbered with a single ordered window; a proven bound (the
-# number of cells of the long aggregate) must lie below it.
-SMALL_BODY_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class CrosstabSpec:
@@ -128,10 +124,7 @@ def crosstab(submissions: DataFrame, spec: CrosstabSpec) -> DataFrame:
     wide = wide.withColumn("Total", F.col("Total").cast(cell_type))
 
     body = wide.select(F.col("__cat").alias(label), *cells, "Total")
-    # Body rows are at most the long aggregate's rows, counted by the period job.
-    bound = sum(r["cells"] for r in peaks)
-    ordered = sort_by_total(body, label, small=bound <= SMALL_BODY_ROWS)
-    return ordered.unionByName(column_totals(body, label, names + ["Total"]))
+    return sort_by_total(body, label).unionByName(column_totals(body, label, names + ["Total"]))
 
 
 def pivot_wide(long: DataFrame, id_cols: list, names_from: str, values_from: str,
@@ -161,19 +154,11 @@ def row_total_first_n(wide: DataFrame, ordered_cells: list, n: int, name: str =
     return wide.withColumn(name, row_lenient_sum(ordered_cells[:n]))
 
 
-def sort_by_total(body: DataFrame, label: str, small: bool = False) -> DataFrame:
+def sort_by_total(body: DataFrame, label: str) -> DataFrame:
     """Body rows by Total descending (NULL last), then label by code point (NULL last),
-    numbered from 1 in ``row_order``.
-
-    ``small`` states that the body is known to have at most
-    ``SMALL_BODY_ROWS`` rows; one ordered window then numbers them.
-    Otherwise the numbering is distributed (see ``with_position``).
-    """
+    numbered from 1 in ``row_order``."""
     order = [F.col("Total").desc_nulls_last(), F.col(label).asc_nulls_last()]
-    if small:
-        ranked = body.withColumn("row_order", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = with_position(body, order, "row_order")
+    ranked = with_position(body, order, "row_order")
     return ranked.select(*body.columns, F.lit(False).alias("is_total"),
                          F.col("row_order").cast("int").alias("row_order"))
 

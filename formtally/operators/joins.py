@@ -1,7 +1,8 @@
 """Joins against small dimension tables.
 
-A side is broadcast only after its size is checked; beyond the bound the
-join is left to Spark's shuffle join (sort-merge, with AQE skew handling).
+No join here forces a broadcast.  Spark broadcasts a side whose measured bytes
+lie below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both otherwise,
+splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,20 +12,6 @@ from pyspark.sql import functions as F
 
 from formtally.functions.text import fold_upper
 
-# Largest row count a dimension may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    Counting runs one small job; only use this on dimensions and on
-    aggregates whose size is bounded by a dimension.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left outer join on all shared column names; NULL keys match each other."""
     shared = [c for c in left.columns if c in right.columns]
@@ -46,7 +33,7 @@ def match_county(df: DataFrame, counties: DataFrame, typed: str, out: str = "cou
     ``extra`` names more county columns to carry (e.g. ``region_name``).
     """
     dim = counties.select(F.col("County").alias("__county_key"), *extra)
-    joined = df.join(bounded_broadcast(dim), fold_upper(F.col(typed)) == F.col("__county_key"), "left")
+    joined = df.join(dim, fold_upper(F.col(typed)) == F.col("__county_key"), "left")
     value = F.col("__county_key") if unmatched is None else F.coalesce(
         F.col("__county_key"), F.lit(unmatched))
     return joined.withColumn(out, value).drop("__county_key")

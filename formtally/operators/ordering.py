@@ -20,24 +20,18 @@ from formtally.session import materialize
 
 # Upper bits of monotonically_increasing_id() hold the partition index.
 _PARTITION_SHIFT = 33
-# Offsets are broadcast; one row per partition of the sorted rows.
-MAX_BROADCAST_PARTITIONS = 1_000_000
 
 
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add ``name``: each row's 1-based place in ``order`` (a list of sort Columns)."""
     sorted_rows = df.orderBy(*order)
-    # A range-partitioned sort has at most spark.sql.shuffle.partitions partitions,
-    # which bounds the offsets table that is broadcast below.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if parts > MAX_BROADCAST_PARTITIONS:
-        raise RuntimeError(f"{parts} partitions exceed the broadcast bound for offsets")
     tagged = materialize(sorted_rows
                          .withColumn("__part", F.spark_partition_id())
                          .withColumn("__row", F.monotonically_increasing_id()), "positions")
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # The sort has at most spark.sql.shuffle.partitions partitions, one offset each.
     local = F.col("__row") - F.shiftleft(F.col("__part").cast("bigint"), _PARTITION_SHIFT)
     return (
         tagged.join(F.broadcast(offsets), "__part")

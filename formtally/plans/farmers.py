@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from formtally import form
 from formtally.functions.calendar import month_start, weekday_label, weekday_number
-from formtally.functions.text import fold_lower
+from formtally.functions.text import fold_lower, fold_upper
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
-from formtally.operators.joins import bounded_broadcast, match_county
+from formtally.operators.joins import match_county
 from formtally.operators.ordering import scalar
 from formtally.plans.records import latest_versions
 from formtally.session import materialize
@@ -105,7 +105,7 @@ def farmer_county_fingerlings(submissions: DataFrame, counties: DataFrame) -> Da
         F.count(F.lit(1)).alias("sales"),
         F.count_distinct(fold_lower(F.col("Farmer_Name"))).alias("farmers"),
         F.coalesce(F.sum("Numbers_Sold"), F.lit(0)).alias("fingerlings"))
-    return counties.select("County").join(bounded_broadcast(per_county), "County", "left").select(
+    return counties.select("County").join(per_county, "County", "left").select(
         "County", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                     for c in ("sales", "farmers", "fingerlings")])
 
@@ -155,26 +155,34 @@ def order_delivery_lead_time(submissions: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lead") < 0, 1)).alias("negative_leads"))
 
 
-def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
-    """One customer identity across fingerling buyers and pre-order customers.
+def _identified(submissions: DataFrame, **extra) -> DataFrame:
+    """Current sales and pre-orders with the customer (``component``) each belongs to.
 
     Records link through a shared phone or a shared normalised name.
+    ``extra`` adds columns by name.
     """
-    current = latest_versions(submissions, ["Section", "Farmer_Name", "Farmer_Contact",
-                                            "Customer_Name", "Customer_Contact"])
+    current = latest_versions(submissions, ["Section", "Farmer_Name", "Farmer_Contact", "Farmer_County",
+                                            "Numbers_Sold", "Fingerling_Sale_Date", "Customer_Name",
+                                            "Customer_Contact", "Order_Date"])
     people = materialize(current.where(F.col("Section").isin(form.FINGERLINGS_SALES, form.PRE_ORDERS)).select(
         F.col(ID).alias("node"), F.col("Section").alias("section"),
-        F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col("Farmer_Name"))
-        .otherwise(F.col("Customer_Name")).alias("name"),
-        F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col("Farmer_Contact"))
-        .otherwise(F.col("Customer_Contact")).alias("phone"),
-    ))
+        _by_type("Farmer_Name", "Customer_Name").alias("name"),
+        _by_type("Farmer_Contact", "Customer_Contact").alias("phone"),
+        *[column.alias(c) for c, column in extra.items()]))
     edges = people.select("node", F.explode(F.array(
         F.when(F.col("phone").isNotNull(), F.concat(F.lit("phone:"), F.col("phone"))),
         F.when(F.col("name").isNotNull(), F.concat(F.lit("name:"), fold_lower(F.col("name")))),
     )).alias("key"))
-    comp = connected_components(people.select("node"), edges)
-    labelled = people.join(comp, "node")
+    return people.join(connected_components(people.select("node"), edges), "node")
+
+
+def _by_type(of_sale: str, of_order: str):
+    return F.when(F.col("Section") == form.FINGERLINGS_SALES, F.col(of_sale)).otherwise(F.col(of_order))
+
+
+def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
+    """One customer identity across fingerling buyers and pre-order customers."""
+    labelled = _identified(submissions)
     sizes = labelled.groupBy("component").agg(
         F.count(F.lit(1)).alias("cluster_size"),
         F.count_distinct("section").cast("int").alias("sections_in_cluster"))
@@ -183,6 +191,33 @@ def farmer_identity_clusters(submissions: DataFrame) -> DataFrame:
         "cluster_size", "sections_in_cluster")
 
 
+def customer_master(submissions: DataFrame) -> DataFrame:
+    """One row per customer: usual name, phone and county, and what they bought and ordered.
+
+    The usual value is the most frequent one, the first in code-point order
+    among equals.  Values are counted inside each task first, so a customer with
+    very many records costs no more than one with few.
+    """
+    sale = F.col("Section") == form.FINGERLINGS_SALES
+    records = materialize(_identified(
+        submissions, county=F.when(sale, fold_upper(F.col("Farmer_County"))),
+        fish=F.when(sale, F.col("Numbers_Sold")), day=_by_type("Fingerling_Sale_Date", "Order_Date")))
+    usual = {"name": fold_lower(F.col("name")), "phone": F.col("phone"), "county": F.col("county")}
+    values = records.select("component", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), value.alias("value")) for c, value in usual.items()])).alias("v"))
+    counted = values.where(F.col("v.value").isNotNull()).groupBy("component", "v.field", "v.value").agg(
+        (-F.count(F.lit(1))).alias("rarity"))
+    best = counted.groupBy("component").agg(*[
+        F.min(F.when(F.col("field") == c, F.struct("rarity", "value")))["value"].alias(c) for c in usual])
+    totals = records.groupBy("component").agg(
+        F.count(F.when(F.col("section") == form.FINGERLINGS_SALES, 1)).alias("purchases"),
+        F.count(F.when(F.col("section") == form.PRE_ORDERS, 1)).alias("orders"),
+        F.coalesce(F.sum("fish"), F.lit(0)).alias("fingerlings"),
+        F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+    return totals.join(best, "component", "left").select(
+        F.col("component").alias("customer_id"), *usual, "purchases", "orders", "fingerlings",
+        "first_date", "last_date")
+
 
 def fingerling_price_by_species_monthly(submissions: DataFrame) -> DataFrame:
     """Unit prices of fingerlings per sale month and species, with the value sold.

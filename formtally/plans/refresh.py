@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formtally import form
 from formtally.functions.calendar import utc_instant
-from formtally.operators.joins import bounded_broadcast
+from formtally.operators.datasets import filter_section
+from formtally.operators.joins import null_safe_join
 from formtally.plans import reports
 from formtally.session import materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
@@ -67,7 +68,7 @@ def upsert_submission_batch(records_path: str, batch: DataFrame, schema=None) ->
     spark = batch.sparkSession
     stored = read_table(spark, records_path, schema)
     fresh = batch.where(F.col(TS).isNotNull()).withColumn(BUCKET, record_bucket())
-    touched = bounded_broadcast(fresh.select(BUCKET).distinct())
+    touched = F.broadcast(fresh.select(BUCKET).distinct())  # at most RECORD_BUCKETS rows
     affected = stored.join(touched, BUCKET, "left_semi")
     merged = merge_versions(affected, fresh).withColumn(BUCKET, record_bucket())
     replace_partitions(merged, records_path, (BUCKET,))
@@ -97,29 +98,35 @@ def read_records(spark, records_path: str, schema=None) -> DataFrame:
     return stored.drop(BUCKET, PAYLOAD)
 
 
+# The daily revenue table is partitioned by year, so it has a handful of files.
+SALE_YEAR = "sale_year"
+DAILY_KEYS = ["Sales_Date", "Product_Sold"]
+
+
+def _with_year(daily: DataFrame) -> DataFrame:
+    return daily.withColumn(SALE_YEAR, F.coalesce(F.year("Sales_Date"), F.lit(0)))
+
+
 def bootstrap_daily_revenue(submissions: DataFrame, path: str, before: str) -> DataFrame:
     """Store the daily revenue table as of ``before`` (rows submitted earlier)."""
     old = submissions.where(F.col(TS) < utc_instant(before))
-    return replace_table(reports.revenue_daily(old), path, partition_by=("Sales_Date",))
+    return replace_table(_with_year(reports.revenue_daily(old)), path, (SALE_YEAR,)).drop(SALE_YEAR)
 
 
 def refresh_daily_revenue(submissions: DataFrame, path: str, since: str) -> DataFrame:
     """Bring the stored daily revenue table up to date with rows submitted since ``since``.
 
-    Only sale days touched by new rows are recomputed, over all their rows,
-    and only those day partitions are rewritten.  Re-running gives the same
-    table.
+    Only the days and products touched by new rows are recomputed, over all
+    their rows; other groups stay as stored.  Only the files of touched years
+    are rewritten.  Re-running gives the same table.
     """
-    spark = submissions.sparkSession
-    sales = submissions.where(F.col("Section") == form.GENERAL_SALES)
-    new = sales.where(F.col(TS) >= utc_instant(since))
-    touched = materialize(new.select("Sales_Date").distinct())
-    columns = ("Sales_Date", "Product_Sold", "sales_Total_Revenue")
-    if touched.limit(1).count() > 0:
-        days = bounded_broadcast(touched)
-        affected = sales.join(days, sales["Sales_Date"].eqNullSafe(days["Sales_Date"]), "left_semi")
-        replace_partitions(reports.revenue_daily(affected), path, ("Sales_Date",))
-    return spark.read.parquet(path).select(*columns)
+    sales = filter_section(submissions, form.GENERAL_SALES)
+    touched = materialize(sales.where(F.col(TS) >= utc_instant(since)).select(*DAILY_KEYS).distinct())
+    recomputed = _with_year(reports.revenue_daily(null_safe_join(sales, touched, DAILY_KEYS, "left_semi")))
+    stored = read_table(submissions.sparkSession, path, recomputed.schema)
+    same_years = stored.join(_with_year(touched).select(SALE_YEAR).distinct(), SALE_YEAR, "left_semi")
+    kept = null_safe_join(same_years, touched, DAILY_KEYS, "left_anti")
+    return replace_partitions(recomputed.unionByName(kept), path, (SALE_YEAR,)).drop(SALE_YEAR)
 
 
 # The reports of the catalog, stored under their own names.
@@ -154,8 +161,8 @@ def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir:
     snapshot partitioned by record type, and every report reads only its own
     record type's files from it.  Reports are independent, so up to
     ``parallel`` of them are submitted at once and Spark runs their jobs side
-    by side.  Each report is staged before it replaces its table, so a
-    failing report leaves its previous table in place.  Returns one row per
+    by side.  A report replaces its table only once it is
+    written, so a failing report leaves its previous table in place.  Returns one row per
     report with its row count.
     """
     spark = submissions.sparkSession
@@ -176,7 +183,7 @@ def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir:
             try:
                 counts.append((name, futures[name].result()))
             except Exception as err:  # a failed report keeps its previous table
-                failed.append((name, repr(err)[:500]))
+                failed.append((name, repr(err)))
     remove_own_folder(spark, snap_path)
     if failed:
         raise RuntimeError(f"reports failed and kept their previous tables: {failed}")

@@ -17,7 +17,6 @@ from formtally.operators.aggregates import group_count, group_sum_strict, stack_
 from formtally.operators.crosstab import (FIRST_MONTH, LENIENT, MONTH, PEAK_TWO, STRICT, WEEK,
                                           CrosstabSpec, crosstab, crosstab_display)
 from formtally.operators.datasets import filter_section
-from formtally.operators.joins import bounded_broadcast
 
 # The eight cross-tabs of the dashboard: record type, date, category, measure,
 # grain and the rule of the row total.
@@ -123,17 +122,17 @@ def harvest_daily_stack_bounds(submissions: DataFrame) -> DataFrame:
 def visitors_by_county(submissions: DataFrame, counties: DataFrame) -> DataFrame:
     """Every county with its visit count (NULL if none), typed names upper-cased.
 
-    The county table is the small side: it is broadcast (after a size check)
-    to drop unknown counties inside the scan stage, visits are then counted
+    The county table is the small side: Spark broadcasts it and drops unknown
+    counties inside the scan stage; visits are then counted
     per county with a partial aggregation, and the at-most-one-row-per-county
     result is joined back to the full county table.
     """
-    dim = bounded_broadcast(counties.select("County"))
+    dim = counties.select("County")
     visits = (filter_section(submissions, form.VISITORS)
               .select(upper_key(F.col("Visitor_s_County")).alias("County"))
               .join(dim, "County"))
     counts = group_count(visits, ["County"], "Visitors")
-    return counties.join(bounded_broadcast(counts), "County", "left").select(
+    return counties.join(counts, "County", "left").select(
         *counties.columns, "Visitors")
 
 
@@ -141,7 +140,7 @@ def visitors_by_county_as_written(submissions: DataFrame, counties: DataFrame) -
     """The map as first computed: counts per typed spelling, upper-cased after
     counting, so a county typed in k case spellings appears k times."""
     rows = filter_section(submissions, form.VISITORS).where(F.col("Visitor_s_County").isNotNull())
-    dim = bounded_broadcast(counties.select("County"))
+    dim = counties.select("County")
     spelled = (group_count(rows, ["Visitor_s_County"], "Visitors")
                .withColumn("County", upper_key(F.col("Visitor_s_County")))
                .join(dim, "County")

@@ -11,7 +11,7 @@ from formtally.functions.text import fold_lower, fold_upper, strip
 from formtally.operators.aggregates import count_sorted, group_count, period_peak_rank
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
-from formtally.operators.joins import bounded_broadcast, match_county
+from formtally.operators.joins import match_county
 from formtally.plans.records import latest_versions
 from formtally.session import materialize
 
@@ -183,5 +183,5 @@ def county_crosswalk_unmatched(submissions: DataFrame, counties: DataFrame) -> D
             F.lit("Farmer_County").alias("field"), F.col("Farmer_County").alias("value"))),
     )).alias("t")).select("t.field", "t.value").where(F.col("value").isNotNull())
     counted = typed.groupBy("field", "value").agg(F.count(F.lit(1)).alias("occurrences"))
-    dim = bounded_broadcast(counties.select(F.col("County").alias("__key")))
+    dim = counties.select(F.col("County").alias("__key"))
     return counted.join(dim, fold_upper(F.col("value")) == F.col("__key"), "left_anti")

@@ -14,9 +14,6 @@ from pyspark.sql import types as T
 
 from formtally.form import field_sql_type
 
-# A form has at most this many fields; anything larger is not a form definition.
-MAX_FIELDS = 10_000
-
 
 @dataclass(frozen=True)
 class Field:
@@ -34,9 +31,7 @@ class Field:
 
 def read_fields(form_fields: DataFrame) -> list:
     """The fields in form order."""
-    rows = form_fields.limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError("form definition has too many fields")
+    rows = form_fields.collect()
     fields = [Field(r["field_name"], int(r["field_pos"]), r["section"], r["field_type"],
                     bool(r["required"]), tuple(r["choices"]) if r["choices"] is not None else None)
               for r in rows]

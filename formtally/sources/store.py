@@ -1,33 +1,35 @@
 """Writing tables so that re-runs replace them and failures leave them intact.
 
-``replace_table`` first writes the new rows into a fresh folder under the
-shared checkpoint folder and only then overwrites the target from that
-staged copy, so a computation that fails never touches the previous table,
-and a table can be rebuilt from rows that were read out of itself.
-``replace_partitions`` does the same but overwrites only the partitions the
-new rows fall in (dynamic partition overwrite): the rest of the table is not
-rewritten.  The staging folder is made by the call itself and removed by it.
+``replace_table`` writes the new rows once, into a fresh folder beside the
+table, and only then puts that folder in the table's place.  A write that
+fails at any point leaves the earlier table as it was, and a table may be
+rebuilt from rows read out of itself.  The earlier version is removed if this
+process wrote it; otherwise it stays beside the table under a name starting
+with ``_``, which Spark's readers skip, for its owner to keep or delete.
+
+``replace_partitions`` overwrites only the partitions the new rows fall in.
+Spark stages them inside the table and moves them into place when all tasks
+are done.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from formtally.session import scratch_path
+# Tables stored by this process; only their earlier versions may be removed.
+_stored_here: set[str] = set()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path
+    return hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _stage(df: DataFrame) -> tuple:
-    spark = df.sparkSession
-    staging = scratch_path(spark, "stage")
-    df.write.mode("errorifexists").parquet(staging)
-    return spark.read.schema(df.schema).parquet(staging), staging
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    fs.delete(hpath(path), True)
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -39,34 +41,45 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def replace_table(df: DataFrame, path: str, partition_by: tuple = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df``; returns the table as stored."""
     spark = df.sparkSession
-    staged, staging = _stage(df)
+    path = path.rstrip("/")
+    folder, name = path.rsplit("/", 1)
+    fresh = f"{folder}/_{name}-new-{uuid.uuid4().hex}"
     try:
-        writer = staged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        remove_own_folder(spark, staging)
-    return spark.read.schema(staged.schema).parquet(path)
+        df.write.partitionBy(*partition_by).parquet(fresh)
+        _put_in_place(spark, fresh, path, f"{folder}/_{name}-replaced-{uuid.uuid4().hex}")
+    except Exception:
+        remove_own_folder(spark, fresh)
+        raise
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _put_in_place(spark: SparkSession, fresh: str, path: str, aside: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    had_table = fs.exists(hpath(path))
+    if had_table and not fs.rename(hpath(path), hpath(aside)):
+        raise OSError(f"cannot move the earlier table at {path}")
+    if not fs.rename(hpath(fresh), hpath(path)):
+        if had_table:
+            fs.rename(hpath(aside), hpath(path))
+        raise OSError(f"cannot put the new table at {path}")
+    if had_table and path in _stored_here:
+        fs.delete(hpath(aside), True)
+    _stored_here.add(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple) -> DataFrame:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
-    spark = df.sparkSession
-    staged, staging = _stage(df)
-    try:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-    finally:
-        remove_own_folder(spark, staging)
-    return spark.read.schema(staged.schema).parquet(path)
+    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
+
+    ``df`` may read from the table itself.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath(path))
 
 
 def table_complete(spark: SparkSession, path: str) -> bool:

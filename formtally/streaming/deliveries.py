@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from formtally import form
 from formtally.functions.calendar import utc_date
-from formtally.operators.joins import bounded_broadcast, match_county
+from formtally.operators.joins import match_county
 from formtally.plans.refresh import (read_records, store_records, stored_layout,
                                      upsert_submission_batch)
 from formtally.plans.records import latest_versions
@@ -127,9 +127,8 @@ def daily_handler(form_fields: DataFrame, state_path: str, out_path: str, sectio
         upsert_submission_batch(state_path, decoded, layout)
         if touched.limit(1).count() == 0:
             return
-        days = bounded_broadcast(touched)
         state = read_records(spark, state_path, layout).where(F.col("Section") == section)
-        rows = state.join(days, state[day].eqNullSafe(days[day]), "left_semi")
+        rows = state.join(touched, state[day].eqNullSafe(touched[day]), "left_semi")
         replace_partitions(_with_markers(build(rows), touched, day, fill), out_path, (day,))
 
     return handle

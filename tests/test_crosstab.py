@@ -111,11 +111,10 @@ def test_repartitioning_changes_nothing(spark, grain):
     assert table(crosstab(df, spec)) == table(crosstab(df.repartition(7), spec))
 
 
-def test_both_numbering_paths_agree(spark):
+def test_body_order_puts_missing_totals_last_and_breaks_ties_by_label(spark):
     from formtally.operators.crosstab import sort_by_total
     body = spark.createDataFrame([("a", 3), ("b", None), ("c", 3), (None, 7), ("d", 1)],
                                  "cat string, Total bigint")
-    small = sort_by_total(body, "cat", small=True).collect()
-    large = sort_by_total(body, "cat", small=False).collect()
-    assert sorted(map(tuple, small), key=repr) == sorted(map(tuple, large), key=repr)
-    assert [r["cat"] for r in sorted(small, key=lambda r: r["row_order"])] == [None, "a", "c", "d", "b"]
+    ranked = sorted(sort_by_total(body, "cat").collect(), key=lambda r: r["row_order"])
+    assert [r["cat"] for r in ranked] == [None, "a", "c", "d", "b"]
+    assert [r["row_order"] for r in ranked] == [1, 2, 3, 4, 5]

@@ -7,24 +7,11 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from formtally.operators.columns import (derive_columns, relocate_column, rename_template,
-                                         select_columns, select_matching)
 from formtally.operators.joins import natural_left_join
 from formtally.plans import forecast
 from formtally.sources import tables
 
 
-def test_column_helpers(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "cat int, w1 int, w2 int")
-    assert rename_template(df, "Week_{}", exclude=("cat",)).columns == ["cat", "Week_w1", "Week_w2"]
-    assert relocate_column(df, "cat").columns == ["w1", "w2", "cat"]
-    assert relocate_column(df, "w2", after="cat").columns == ["cat", "w2", "w1"]
-    assert select_matching(df, prefix="W").columns == ["w1", "w2"]
-    assert select_columns(df, "w2", "cat").columns == ["w2", "cat"]
-    out = derive_columns(df, a=F.col("w1") + 1, b=F.col("a") * 10).first()
-    assert (out["a"], out["b"]) == (3, 30)
-
-
 def test_natural_left_join_keeps_unmatched_and_matches_nulls(spark):
     left = spark.createDataFrame([("A", 1), ("B", 2), (None, 3)], "County string, x int")
     right = spark.createDataFrame([("A", 10), ("A", 11), (None, 12)], "County string, y int")
