@@ -268,9 +268,10 @@ def score(docs: DataFrame, is_training: Column, vocabulary: str, refinements: in
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, n in _together(batches):
-            split = np.exp(lattice.log_chances([w.decode("utf-8", "replace") for w in words]))
-            chance = (np.where(n > 0, n + 1, 0) + once * np.maximum(split, 1e-300)) / weight
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(np.log10(chance))],
+            split = lattice.log_chances([w.decode("utf-8", "replace") for w in words])
+            # A long word's probability is too small for a float, its logarithm is not.
+            chance = np.logaddexp(np.where(n > 0, np.log1p(n), -np.inf), math.log(once) + split) - math.log(weight)
+            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(chance / math.log(10))],
                                   ["word", "n", "chance"])
 
     words = materialize(counts.mapInArrow(scored, "word binary, n bigint, chance double")

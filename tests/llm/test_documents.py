@@ -189,6 +189,14 @@ def test_text_scores_match_plain_counts(spark):
     assert lattice.score(docs_of(spark, {}), F.lit(True), path).collect() == []
 
 
+def test_long_unseen_words_pay_for_their_whole_length(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    # Made-up runs without spaces.
+    texts = {1: BASE, 2: "q7" * 1250, 3: "q7" * 2500}
+    got = {r["doc_id"]: r["score"] for r in lattice.score(docs_of(spark, texts), F.col("doc_id") == 1, path).collect()}
+    assert got[3] < -2500 and got[3] == pytest.approx(2 * got[2], rel=0.01)
+
+
 def test_lattice_sums_over_all_splits():
     pieces = lattice.PieceLattice.of_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     chance = dict(zip(pieces.pieces, np.exp(pieces.scores)))
