@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import json
 import re
+import string
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _KEPT_WORDS = 1_000_000
-#: Punctuation at the end of a word, which the tokenizer splits from letters and digits anyway.
-_ENDING = re.compile(r"""[^\w\s'](?<=[^\W_].)[^\w\s']*(?=[ \n])""")
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -31,6 +31,13 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[str, bytes] = {"": b""}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = [token.lower() for token in added]
+        # ASCII punctuation at the end of a word, which the tokenizer splits from letters and
+        # digits anyway.  Characters of added tokens stay, so that no such token is cut,
+        # and so does what follows İ, whose small form ends in a combining dot.
+        marks = re.escape("".join(set(string.punctuation) - set("'_").union(*added)))
+        self._ending = re.compile(rf"(?<=[^\W_İ])[{marks}]+(?=[ \n])")
         for sample in ("Words, in a row! |Ünd", "a. b"):
             if self.encode(sample) != self._whole(sample):
                 raise ValueError("this tokenizer does not split texts into words")
@@ -44,10 +51,14 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as unsigned little-endian numbers of ``dtype``."""
-        # Lower-casing and cutting off endings only make equal words meet.  The small
-        # forms of a few capitals depend on their place, so such texts stay as they are.
-        form = text if "Σ" in text or "İ" in text else text.lower()
-        words = _ENDING.sub(r" \g<0>", form).replace("\n", " ").split(" ")
+        # Lower-casing and cutting off endings only make equal words meet.  Texts whose ids
+        # could change by it stay as they are: the small forms of a few capitals depend on their
+        # place, accents may join small letters only, and added tokens are told by their case.
+        form = text.lower()
+        if ("Σ" in text or "İ" in text or not unicodedata.is_normalized("NFC", form)
+                or any(token in form for token in self._added)):
+            form = text
+        words = self._ending.sub(r" \g<0>", form).replace("\n", " ").split(" ")
         known = self._words
         try:
             return b"".join([known[w] for w in words])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from formtally.llm import language, lattice, mixing, packing, quality, secrets, simhash
-from formtally.llm.tokens import definition_of
+from formtally.llm.tokens import WordEncoder, definition_of
 
 # Made up for the tests: prose, near copies, blank and null texts, one very long text.
 BASE = " ".join(f"word{i % 97} and other{i % 31}" for i in range(150))
@@ -114,6 +114,17 @@ def test_packing_round_trip(spark):
         assert filled <= 256 and filled.bit_count() == 1
 
 
+def test_word_ids_are_those_of_the_whole_text():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, words = Tokenizer.from_file(path), WordEncoder(definition_of(path))
+    # Made-up texts with added tokens, decomposed accents and punctuation.
+    for text in ("one <|endoftext|> two", "one<|endoftext|>\ntwo", "<|ENDOFTEXT|> One <|EndOfText|> two",
+                 "cafe\u0301 au lait", "CAFE\u0301, J\u030cA x\u0338. y", "a=\u0338 b", "end|> <|of. text|>. x",
+                 "Well... (yes)! \u201cno\u201d, it's 5%; dogs' a_. b", "x<|endoftext|>. y <|startoftext|>, z", "İ. x"):
+        assert np.frombuffer(words.encode(text), words.dtype).tolist() == \
+            whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_secrets_are_found_and_masked(spark):
     # Made-up credentials.
     texts = {1: 'x token = "abcdef123456" AKIA' + "Q7" * 9, 2: "api-key: no; password: a", 3: None, 4: "",
