@@ -22,6 +22,11 @@ from formtally.llm.tokens import definition_of
 from formtally.session import materialize
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that tells all rows apart, also where ids repeat or are missing."""
+    return materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score at least 0.7 for quality; labels come from the folder's ``labels``."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
@@ -29,10 +34,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    kept = materialize(found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The document with the smallest id of each group of near copies; a null id comes last.
+
+    Different texts all stay, also if they share an id or have none.
+    """
+    rows = _numbered(docs)
+    found = simhash.near_duplicates(rows, shingle=4, max_bits=4, doc_id="row_key")
+    found = found.select(F.col("doc_id").alias("row_key"), "component_id").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = materialize(found.groupBy("component_id").agg(first).select("first.row_key"), "kept")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,8 +53,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: sources weigh 3, 1 and 2 in turn."""
-    mixed = mixing.mix(docs, mixing.turns(3, 1, 2), share=1.5, most=2.0)
-    return mixing.mixed_documents(docs, mixed).withColumn("n_chars", F.length("text").cast("bigint"))
+    rows = _numbered(docs)
+    # The mix orders documents by id.  With the text in it, the order is the same however the
+    # table is stored, and documents without an id are spread like all others.
+    mixed = mixing.mix(rows.withColumn("doc_id", F.xxhash64("doc_id", "text")), mixing.turns(3, 1, 2),
+                       share=1.5, most=2.0, carried=["row_key"])
+    return (mixing.mixed_documents(rows, mixed, "row_key").select(*docs.columns)
+            .withColumn("n_chars", F.length("text").cast("bigint")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

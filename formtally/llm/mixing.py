@@ -75,7 +75,8 @@ def shard_quotas(blocks: Sequence[int], shards: int, seed: int) -> np.ndarray:
 
 
 def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], share: float = 1.0,
-        most: float = 2.0, shards: int = 64, least_block: int = 1024, seed: int = 17) -> DataFrame:
+        most: float = 2.0, shards: int = 64, least_block: int = 1024, seed: int = 17,
+        carried: Sequence[str] = ()) -> DataFrame:
     """What a mix takes of each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  ``weigh`` gets the
@@ -87,10 +88,11 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
     has an entry for each pass over the source in which the document is used:
     ``words`` from the start of its text, the ``shard`` they go to, and
     ``place``, which orders the shard.  A null text has size 0; null is a
-    source of its own.  An empty table gives no rows.
+    source of its own.  An empty table gives no rows.  The columns named in
+    ``carried`` follow as they are.
     """
     key = F.xxhash64("doc_id", "source", F.lit(seed))
-    sized = materialize(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = materialize(docs.select("doc_id", "source", *carried, word_count(F.col("text")).alias("size"))
                         .withColumn("part", F.pmod(key, F.lit(PARTS)).cast("int"))
                         .withColumn("key", F.xxhash64("doc_id", F.lit(seed + 1))), "sizes")
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("words"))
@@ -99,7 +101,8 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
                                      .alias("part_start")), "parts")
     plan = _plan(sized, weigh, share, most, shards, least_block, seed)
 
-    inside = Window.partitionBy("source", "part").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = (Window.partitionBy("source", "part").orderBy("key", "doc_id", *carried)
+              .rowsBetween(Window.unboundedPreceding, -1))
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same_part = placed["source"].eqNullSafe(parts["source"]) & (placed["part"] == parts["part"])
     placed = (placed.join(parts, same_part).select(placed["*"], (F.col("start") + F.col("part_start")).alias("at")))
@@ -108,7 +111,7 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
     draws = [_draw(whole, i, shards, seed) for i in range(math.ceil(most))]
     return whole.select("doc_id", "source", "size", "source_size", "target",
                         sum(d["words"] for d in draws).alias("taken"),
-                        F.filter(F.array(*draws), lambda d: d["words"] > 0).alias("draws"))
+                        F.filter(F.array(*draws), lambda d: d["words"] > 0).alias("draws"), *carried)
 
 
 def _draw(whole: DataFrame, pass_no: int, shards: int, seed: int) -> Column:
@@ -150,14 +153,15 @@ def _shard_of(drawn: Column, shards: int) -> Column:
     return at
 
 
-def mixed_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, mixed: DataFrame, key: str) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``, shard by shard in mixed order.
 
-    One row per document and pass; a text taken in part keeps its first words,
+    ``key`` is a column of both that tells all rows of ``docs`` apart and is never
+    null.  One row per document and pass; a text taken in part keeps its first words,
     joined by single spaces.  Documents left out are gone.
     """
-    drawn = mixed.select(F.col("doc_id").alias("mixed_id"), "size", F.explode("draws").alias("draw"))
+    drawn = mixed.select(F.col(key).alias("mixed_key"), "size", F.explode("draws").alias("draw"))
     words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int"))
     text = F.when(F.col("draw.words") == F.col("size"), F.col("text")).otherwise(F.array_join(words, " "))
-    return (docs.join(drawn, docs["doc_id"] == drawn["mixed_id"]).withColumn("text", text)
+    return (docs.join(drawn, docs[key] == drawn["mixed_key"]).withColumn("text", text)
             .repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.place").select(*docs.columns))

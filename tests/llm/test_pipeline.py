@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -16,3 +18,17 @@ def test_every_stage_takes_effect(spark, sf001):
         kept = now
     pieces = corpus_pipeline.pack_sequences(spark, docs, sf001)
     assert {r[0] for r in pieces.select("doc_id").distinct().collect()} == kept
+
+
+def test_documents_with_missing_or_repeated_ids_stay(spark):
+    # Made-up texts of 40 words that share none.
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(6)]
+    ids = [None, None, 5, 5, 5, 2]
+    docs = spark.createDataFrame([*zip(ids, texts), (None, texts[5]), (9, texts[5]), (5, texts[2])],
+                                 "doc_id bigint, text string").selectExpr("*", "'a' source", "length(text) n_chars")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").persist()
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(zip(ids, texts))
+    mixed = corpus_pipeline.mix_sources(spark, kept, "").collect()
+    assert sum(len(r["text"].split()) for r in mixed) == 1.5 * 6 * 40
+    whole = Counter((r["doc_id"], r["text"]) for r in mixed if len(r["text"].split()) == 40)
+    assert whole.keys() == set(zip(ids, texts)) and max(whole.values()) <= 2
