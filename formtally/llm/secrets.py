@@ -33,7 +33,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _LEAST_VALUE = 6
 _CONTEXT = 16
-#: Most findings and most other candidates the network is trained on, drawn evenly by hash.
+#: Most different findings and most other candidates the network is trained on, drawn evenly by hash.
 FIT_FINDINGS = 4_000
 RECALL = 0.98
 _FILTERS, _WIDTH, _EPOCHS = 24, 5, 12
@@ -154,7 +154,8 @@ def fit(docs: DataFrame, fit_findings: int = FIT_FINDINGS) -> KeyNetwork | None:
                     labels.append(int(any(s.start < end and start < s.end for s in found)))
             yield pa.record_batch([pa.array(shown, pa.string()), pa.array(labels, pa.int32())], ["shown", "label"])
 
-    examples = docs.select("text").mapInArrow(labelled, "shown string, label int")
+    # Copies count once, or a common line would take most places.
+    examples = docs.select("text").mapInArrow(labelled, "shown string, label int").distinct()
     drawn = [examples.where(F.col("label") == label).orderBy(F.xxhash64("shown"), "shown").limit(fit_findings)
              for label in (0, 1)]
     rows = drawn[0].unionAll(drawn[1]).collect()

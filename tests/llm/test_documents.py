@@ -138,6 +138,14 @@ def test_secrets_are_found_and_masked(spark):
         1: 'x [secret]" [secret]', 2: texts[2], 3: None, 4: "", 5: "é [secret]"}
 
 
+def test_copies_of_a_line_take_one_place_among_the_examples(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "KeyNetwork", lambda shown, labels: (shown, labels))
+    # Made-up keys and lines, each of them in ten copies.
+    texts = [f"{i:032x}" for i in range(8)] + ["-" * (20 + i) for i in range(8)]
+    shown, labels = secrets.fit(docs_of(spark, dict(enumerate(texts * 10))), fit_findings=8)
+    assert len({s[16:] for s in shown}) == 16 and labels.sum() == 8
+
+
 def test_key_network_tells_keys_from_words():
     draw = np.random.default_rng(2)
     keys = ["".join(draw.choice(list("0123456789abcdef"), 32)) for _ in range(300)]
