@@ -10,7 +10,8 @@ The network learns from labelled candidates: what the patterns found, against
 what they passed over.  In half of the examples the context before a finding is
 blanked, so the value itself must be recognised.  A held-out part of the examples
 calibrates the scores and sets the threshold: the highest one that still keeps
-the wanted recall, and never below an even chance.
+the wanted recall.  ``KeyNetwork.precision`` tells what share of the held-out
+examples above it are findings.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ class KeyNetwork:
         draw = np.random.default_rng(seed)
         self.filters = draw.normal(0, 0.3, (_WIDTH, _CLASSES, _FILTERS))
         self.shift, self.out, self.bias = np.zeros(_FILTERS), draw.normal(0, 0.3, _FILTERS), 0.0
-        self.slope, self.offset, self.threshold = 1.0, 0.0, 1.0
+        self.slope, self.offset, self.threshold, self.precision = 1.0, 0.0, 1.0, None
         order = draw.permutation(len(examples))
         cut = max(1, len(order) // 5)
         held, used = order[:cut], order[cut:]
@@ -128,8 +129,11 @@ class KeyNetwork:
             chance = 1 / (1 + np.exp(-(self.slope * raw + self.offset)))
             self.slope -= 0.1 * np.mean((chance - wanted) * raw) / (1 + np.mean(raw ** 2))
             self.offset -= 0.1 * np.mean(chance - wanted)
-        found = np.sort(self.chances_of(raw)[labels == 1])
-        self.threshold = max(0.5, found[int((1 - RECALL) * len(found))]) if len(found) else 1.0
+        chances = self.chances_of(raw)
+        found = np.sort(chances[labels == 1])
+        if len(found):
+            self.threshold = found[int((1 - RECALL) * len(found))]
+            self.precision = float(labels[chances >= self.threshold].mean())
 
     def chances_of(self, raw: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * raw + self.offset, -50, 50)))

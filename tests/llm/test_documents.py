@@ -156,6 +156,16 @@ def test_key_network_tells_keys_from_words():
     assert right.mean() > 0.95
 
 
+def test_key_threshold_keeps_the_recall_where_scores_overlap():
+    draw = np.random.default_rng(6)
+    network = secrets.KeyNetwork(["\0" * 20] * 10, np.tile([1.0, 0.0], 5))
+    labels = np.repeat([1.0, 0.0], [500, 1500])
+    raw = draw.normal(labels, 1)
+    network._calibrate(raw, labels)
+    found = network.chances_of(raw) >= network.threshold
+    assert found[:500].mean() >= secrets.RECALL and network.precision == pytest.approx(labels[found].mean())
+
+
 def test_language_and_quality_on_odd_rows(spark):
     got = language.identify(docs_of(spark), language.fit(docs_of(spark))).collect()
     assert len(got) == len(TEXTS)
