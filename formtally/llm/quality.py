@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from formtally.llm.words import Words, bucket
 
 #: Most labelled documents the space and the vote are built from, drawn evenly by hash.
-FIT_ROWS = 3_000
+FIT_ROWS = 6_000
 TERMS = 4096
 DIMENSIONS = 32
 NEIGHBOURS = 15
@@ -45,18 +45,29 @@ def term_shares(text: bytes) -> np.ndarray:
 
 
 class NeighbourVote:
-    """Labelled vectors in a latent space, and the vote of the nearest ones."""
+    """Labelled vectors in a latent space, and the vote of the nearest ones.
+
+    Each labelled text is given by its terms and their shares; only a block of
+    texts at a time has a column for every term.
+    """
+
+    def __init__(self, terms: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, seed: int = 5):
+        seen = sum(np.bincount(t, minlength=TERMS) for t in terms)
+        weight = np.log((1 + len(terms)) / (1 + seen)).astype(np.float32) + 1
+
+        def weighted() -> Iterator[np.ndarray]:
+            for begin in range(0, len(terms), _BLOCK):
+                block = np.zeros((min(_BLOCK, len(terms) - begin), TERMS), np.float32)
+                for row, at, share in zip(block, terms[begin:], shares[begin:]):
+                    row[at] = share * weight[at]
+                yield block
 
-    def __init__(self, shares: np.ndarray, labels: np.ndarray, seed: int = 5):
-        seen = np.count_nonzero(shares, axis=0)
-        weight = np.log((1 + len(shares)) / (1 + seen)).astype(np.float32) + 1
-        weighted = np.multiply(shares, weight, out=shares)
         # Randomised truncated SVD: a few passes find the leading directions.
-        basis = np.random.default_rng(seed).standard_normal((shares.shape[1], DIMENSIONS)).astype(np.float32)
+        basis = np.random.default_rng(seed).standard_normal((TERMS, DIMENSIONS)).astype(np.float32)
         for _ in range(6):
-            basis, _ = np.linalg.qr(weighted.T @ (weighted @ basis))
+            basis, _ = np.linalg.qr(sum(block.T @ (block @ basis) for block in weighted()))
         self.space = weight[:, None] * basis
-        self.vectors = _unit(weighted @ basis)
+        self.vectors = _unit(np.concatenate([block @ basis for block in weighted()]))
         self.labels = labels.astype(np.float32)
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
@@ -93,10 +104,8 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Neighbo
     if not rows:
         return None
     rows.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["shares"])))
-    shares = np.zeros((len(rows), TERMS), np.float32)
-    for i, row in enumerate(rows):
-        shares[i, np.frombuffer(row["terms"], np.int32)] = np.frombuffer(row["shares"], np.float32)
-    return NeighbourVote(shares, np.array([r["label"] for r in rows]))
+    return NeighbourVote([np.frombuffer(r["terms"], np.int32) for r in rows],
+                         [np.frombuffer(r["shares"], np.float32) for r in rows], np.array([r["label"] for r in rows]))
 
 
 def _scores(texts: pa.Array, vote: NeighbourVote | None) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -180,6 +181,19 @@ def test_language_and_quality_on_odd_rows(spark):
     assert quality.fit(docs_of(spark, {}), labels) is None
 
 
+def test_quality_vote_needs_no_full_table_of_terms():
+    draw = np.random.default_rng(8)
+    labels = np.arange(quality.FIT_ROWS) % 2
+    terms = [np.unique(draw.integers(label * 2000, label * 2000 + 2000, 50)) for label in labels]
+    shares = [np.full(len(t), 0.02, np.float32) for t in terms]
+    tracemalloc.start()
+    vote = quality.NeighbourVote(terms, shares, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(labels) * quality.TERMS * 4 / 4
+    assert ((vote.scores(vote.vectors[:200]) > 0.5) == labels[:200]).mean() > 0.95
+
+
 def test_forward_backward_sums_over_all_labellings():
     draw = np.random.default_rng(3)
     evidence, moves = draw.uniform(0.1, 1, (5, 2)), draw.uniform(0.1, 1, (2, 2))
