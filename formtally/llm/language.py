@@ -1,8 +1,8 @@
 """Language identification, word by word, with a linear-chain conditional random field.
 
 Every word of a text gets a probability for each language.  Its evidence is its
-form: beginnings and endings, letter groups, and the word itself as a lexicon
-entry.  Learned transitions tie neighbouring words together, so a word shared by
+form: beginnings and endings, all groups of two and three characters inside it,
+and the word itself as a lexicon entry.  Learned transitions tie neighbouring words together, so a word shared by
 several languages is read in the language around it, and a passage in another
 language stands out.  The text's language is the one with the largest expected
 number of words.
@@ -17,6 +17,7 @@ block, and then all blocks finish side by side.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,14 +27,19 @@ from pyspark.sql import functions as F
 
 from formtally.llm.words import Words, bucket
 
-#: Most labelled documents that are drawn on, and passages and words taken from each, spread over the whole text.
+#: Most labelled documents that are drawn on, and passages and words taken from each, spread over
+#: the whole text.  Longer runs without spaces count as several words there.
 FIT_ROWS = 2_000
 PASSAGES, PASSAGE_WORDS = 4, 24
+_RUN = re.compile(rb"[^ \t-\r]{1,60}")
+GRAMS = (2, 3)
 FEATURES = 1 << 16
 UNKNOWN = "und"
 _EPOCHS = 12
 _BLOCK = 128
 _CHUNK_WORDS = 1 << 18
+#: Words times languages that are learned from at a time.
+_PART = 1 << 22
 
 
 def features(words: Words) -> np.ndarray:
@@ -42,6 +48,12 @@ def features(words: Words) -> np.ndarray:
     return np.stack([bucket(keys, kind, FEATURES) for kind, keys in enumerate(kinds)])
 
 
+def gram_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of the character groups, one column per character, and where each word's begin."""
+    keys, firsts = words.grams(*GRAMS)
+    return np.stack([bucket(k, 16 + kind, FEATURES) for kind, k in enumerate(keys)]), firsts
+
+
 def forward_backward(evidence: np.ndarray, transitions: np.ndarray, begins: np.ndarray):
     """Label probabilities per word, and expected transitions.
 
@@ -101,33 +113,45 @@ class LanguageModel:
     def __init__(self, passages: list[bytes], languages: list[str], seed: int = 3):
         self.languages = sorted(set(languages))
         order = np.random.default_rng(seed).permutation(len(passages))
-        words = [Words(passages[i]) for i in order]
-        at = np.concatenate([features(w) for w in words], axis=1)
-        truth = np.repeat([self.languages.index(languages[i]) for i in order], [len(w) for w in words])
-        wanted = np.eye(len(self.languages))[truth]
-        begins = np.zeros(len(truth), bool)
-        begins[0] = True
         size = len(self.languages)
+        number = {language: i for i, language in enumerate(self.languages)}
         self.weights, self.moves = np.zeros((FEATURES, size)), np.zeros((size, size))
-        pairs = wanted[:-1].T @ wanted[1:]
         steps = [np.full_like(self.weights, 1e-8), np.full_like(self.moves, 1e-8)]
+        parts = []
+        for picked in np.array_split(order, -(-len(order) * PASSAGE_WORDS * size // _PART)):
+            words = Words(b" ".join(passages[i] for i in picked))
+            truth = np.repeat([number[languages[i]] for i in picked], [len(passages[i].split()) for i in picked])
+            grams, firsts = gram_features(words)
+            parts.append((features(words), grams, firsts, truth))
         for _ in range(_EPOCHS):
-            transitions = np.exp(self.moves)
-            found, ahead, back = forward_backward(self._evidence(at), transitions, begins)
-            joint = transitions * (ahead[:-1, :, None] * back[1:, None, :])
-            expected = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            missed = wanted - found
-            pull = np.stack([np.bincount(at.ravel(), np.tile(missed[:, i], len(at)), FEATURES) for i in range(size)], 1)
-            for weights, gradient, squares in ((self.weights, pull - 0.1 * self.weights, steps[0]),
-                                               (self.moves, pairs - expected - 0.1 * self.moves, steps[1])):
+            pull, push = -0.1 * self.weights, -0.1 * self.moves
+            for part in parts:
+                self._add_gradient(*part, pull, push)
+            for weights, gradient, squares in ((self.weights, pull, steps[0]), (self.moves, push, steps[1])):
                 squares += gradient ** 2
                 weights += 0.3 * gradient / np.sqrt(squares)
         self.weights = self.weights.astype(np.float32)
 
-    def _evidence(self, at: np.ndarray) -> np.ndarray:
+    def _add_gradient(self, at, grams, firsts, truth, pull: np.ndarray, push: np.ndarray) -> None:
+        """Adds what the words of one part of the passages ask of the weights and of the transitions."""
+        wanted, transitions = np.eye(len(self.languages))[truth], np.exp(self.moves)
+        begins = np.zeros(len(truth), bool)
+        begins[0] = True
+        found, ahead, back = forward_backward(self._evidence(at, grams, firsts), transitions, begins)
+        ahead, back = ahead[:-1], back[1:]
+        ahead = ahead / (ahead @ transitions * back).sum(axis=1, keepdims=True)
+        push += wanted[:-1].T @ wanted[1:] - transitions * (ahead.T @ back)
+        sizes = np.diff(np.append(firsts, grams.shape[1]))
+        for i, missed in enumerate((wanted - found).T):
+            pull[:, i] += np.bincount(at.ravel(), np.tile(missed, len(at)), FEATURES)
+            pull[:, i] += np.bincount(grams.ravel(), np.tile(np.repeat(missed, sizes), len(grams)), FEATURES)
+
+    def _evidence(self, at: np.ndarray, grams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         total = self.weights[at[0]].astype(np.float64)
         for row in at[1:]:
             total += self.weights[row]
+        for row in grams:
+            total += np.add.reduceat(self.weights[row], firsts, axis=0)
         return np.exp(np.maximum(total - total.max(axis=1, keepdims=True), -20))
 
     def languages_of(self, texts: list[bytes]) -> list[tuple[str, float]]:
@@ -141,7 +165,7 @@ class LanguageModel:
         firsts = np.concatenate([[0], np.cumsum(sizes[filled])[:-1]])
         begins = np.zeros(sizes.sum(), bool)
         begins[firsts] = True
-        evidence = np.concatenate([self._evidence(features(words[i])) for i in filled])
+        evidence = np.concatenate([self._evidence(features(words[i]), *gram_features(words[i])) for i in filled])
         found, _, _ = forward_backward(evidence, np.exp(self.moves), begins)
         lettered = np.concatenate([words[i].lettered() for i in filled])
         votes = np.add.reduceat(found * lettered[:, None], firsts)
@@ -164,7 +188,7 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
         for batch in batches:
             texts, langs = [], []
             for text, lang in zip(batch.column("text").cast(pa.binary()), batch.column("lang")):
-                words = text.as_py().split()
+                words = _RUN.findall(text.as_py())
                 for begin in np.unique(np.linspace(0, max(0, len(words) - PASSAGE_WORDS), PASSAGES).astype(int)):
                     texts.append(b" ".join(words[begin:begin + PASSAGE_WORDS]))
                     langs.append(lang.as_py())

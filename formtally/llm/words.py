@@ -65,6 +65,22 @@ class Words:
         sums = np.add.reduceat((self.low.astype(np.uint64) + np.uint64(1)) * up * ~_SPACE[self.low], self.starts)
         return sums * down[self.starts]
 
+    def grams(self, *sizes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all runs of so many characters inside words, one row per size, and where each word's begin.
+
+        There is a column per character; a run that would leave its word ends with it.
+        """
+        up, down = powers(len(self.low))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum((self.low.astype(np.uint64) + np.uint64(1)) * up)])
+        # A character begins with each word and at each byte that does not continue one.
+        begins = ~_SPACE[self.low] & ((self.low & 0xC0) != 0x80)
+        begins[self.starts] = True
+        at = np.flatnonzero(begins)
+        firsts = np.searchsorted(at, self.starts)
+        last = np.repeat(self.ends, np.diff(np.append(firsts, len(at))))
+        after = np.concatenate([at, np.full(max(sizes), len(self.low))])
+        return np.stack([(sums[np.minimum(after[n:n + len(at)], last)] - sums[at]) * down[at] for n in sizes]), firsts
+
     def capitals(self) -> np.ndarray:
         """0 for words that begin with a small letter, 1 with one capital, 2 with two."""
         second = np.minimum(self.starts + 1, self.ends - 1)

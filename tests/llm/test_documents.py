@@ -194,6 +194,16 @@ def test_quality_vote_needs_no_full_table_of_terms():
     assert ((vote.scores(vote.vectors[:200]) > 0.5) == labels[:200]).mean() > 0.95
 
 
+def test_languages_are_told_by_groups_inside_words():
+    # Made-up languages without spaces, which share the beginnings and endings of all words.
+    draw = np.random.default_rng(9)
+    letters = {"aa": list("かきくけこさし"), "bb": list("たちつてとなに")}
+    texts = [("xxxxx" + "".join(draw.choice(letters[lang], 40)) + "xxxxx", lang) for lang in letters for _ in range(60)]
+    model = language.LanguageModel([t.encode() for t, _ in texts[::2]], [lang for _, lang in texts[::2]])
+    assert [found for found, _ in model.languages_of([t.encode() for t, _ in texts[1::2]])] == \
+        [lang for _, lang in texts[1::2]]
+
+
 def test_forward_backward_sums_over_all_labellings():
     draw = np.random.default_rng(3)
     evidence, moves = draw.uniform(0.1, 1, (5, 2)), draw.uniform(0.1, 1, (2, 2))
