@@ -22,14 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally.llm.words import Words, bucket
 
-#: Most labelled documents that are drawn on, and passages and words taken from each, spread over
+#: Most labelled documents of each language that are drawn on, and passages and words taken from each, spread over
 #: the whole text.  Longer runs without spaces count as several words there.
-FIT_ROWS = 2_000
+FIT_ROWS = 500
 PASSAGES, PASSAGE_WORDS = 4, 24
 _RUN = re.compile(rb"[^ \t-\r]{1,60}")
 GRAMS = (2, 3)
@@ -183,7 +183,10 @@ def _has_letter(text: bytes) -> bool:
 
 
 def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
-    """The field learned from ``docs`` (``text``, ``lang``); None without a labelled word."""
+    """The field learned from ``docs`` (``doc_id``, ``text``, ``lang``); None without a labelled word.
+
+    Up to ``fit_rows`` documents of each language are drawn, so rare languages are learned too.
+    """
     def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs = [], []
@@ -194,10 +197,12 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
                     langs.append(lang.as_py())
             yield pa.record_batch([pa.array(texts, pa.binary()), pa.array(langs, pa.string())], ["passage", "lang"])
 
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    picked = (known.select("doc_id", F.xxhash64("doc_id", "lang").alias("draw"))
-              .orderBy("draw", "doc_id").limit(fit_rows).select(F.col("doc_id").alias("picked_id")).distinct())
-    rows = (known.join(F.broadcast(picked), F.col("doc_id") == F.col("picked_id")).select("text", "lang")
+    known = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x20\t-\r]"))
+             .select("text", "lang", F.xxhash64("doc_id", "lang", "text").alias("draw")))
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
+    picked = known.select("lang", "draw").withColumn("place", place).where(F.col("place") <= fit_rows)
+    rows = (known.join(F.broadcast(picked.select("draw").distinct()), "draw").dropDuplicates(["draw"])
+            .select("text", "lang")
             .mapInArrow(drawn, "passage binary, lang string").collect())
     rows = sorted((r["lang"], bytes(r["passage"])) for r in rows if r["passage"].strip())
     return LanguageModel([p for _, p in rows], [lang for lang, _ in rows]) if rows else None

@@ -204,6 +204,13 @@ def test_languages_are_told_by_groups_inside_words():
         [lang for _, lang in texts[1::2]]
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up texts; one language has a single document, and it has no id.
+    rows = [(i, f"the common words number {i}", "en") for i in range(300)] + [(None, "zwölf böse Füße", "de")]
+    model = language.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), fit_rows=5)
+    assert model.languages == ["de", "en"]
+
+
 def test_forward_backward_sums_over_all_labellings():
     draw = np.random.default_rng(3)
     evidence, moves = draw.uniform(0.1, 1, (5, 2)), draw.uniform(0.1, 1, (2, 2))
