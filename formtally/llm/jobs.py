@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formtally.llm import (
-    language, lattice, mixing, neighbours, packing, quality, secrets, simhash, urls, vector_duplicates,
+    language, lattice, mixing, neighbours, packing, quality, secrets, simhash, token_counts, urls,
+    vector_duplicates,
 )
 from formtally.llm.tokens import definition_of
 
@@ -117,3 +118,13 @@ def text_likelihood(spark: SparkSession, source_dir: str, vocabulary: str | None
     found = lattice.score(_table(spark, source_dir, "documents"), fold(F.col("doc_id"), 7) != 2, path)
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                         "base_score", "score")
+
+
+def document_token_counts(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, over_limit`` for every document; the limit is 1,024 tokens.
+
+    ``tokenizer`` is a tokenizer's JSON file, by default the byte-level one in ``$TOKENIZER_DIR``.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = token_counts.count_tokens(_table(spark, source_dir, "documents"), definition_of(path))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
