@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from formtally.form import DATASETS, DatasetSpec
 from formtally.operators.columns import resolve_columns
-from formtally.operators.ordering import with_position
+from formtally.operators.ordering import rows_at
 
 
 def filter_section(df: DataFrame, value: str, column: str = "Section") -> DataFrame:
@@ -43,12 +43,21 @@ def cell_text(column: Column, data_type: T.DataType) -> Column:
         return F.date_format(column, "yyyy-MM-dd HH:mm:ss")
     text = column.cast("string")
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        # Spark writes large and tiny numbers with an exponent.
-        plain = F.regexp_replace(column.cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
-        return F.when(text.contains("E"), plain).otherwise(text)
+        return F.when(text.contains("E"), _without_exponent(text)).otherwise(text)
     return text
 
 
+def _without_exponent(text: Column) -> Column:
+    """Text such as ``-1.25E9``, in which Spark writes large and tiny numbers, in plain decimals."""
+    part = lambda group: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+?)0*E(-?[0-9]+)$", group)
+    exponent = part(4).cast("int")
+    digits = F.concat(part(2), part(3))
+    whole = F.concat(F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0")), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(digits, exponent + 2, F.length(digits)), F.lit("")), F.lit("0")))
+    tiny = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), F.regexp_replace(digits, "0+$", ""))
+    return F.concat(part(1), F.when(exponent < 0, tiny).otherwise(whole))
+
+
 def search_rows(df: DataFrame, text: str) -> DataFrame:
     """Rows where every word of ``text`` occurs in some column, ignoring case.
 
@@ -75,14 +84,10 @@ def page_rows(df: DataFrame, sort: list, page: int, size: int = 10,
 
     ``sort`` holds ``(column, ascending)`` pairs; NULLs sort last, and every
     other column breaks ties in dataset order, so the order is total up to
-    identical rows.  Positions come from a distributed sort, however deep the page.
+    identical rows.  However deep the page, only the rows around it are sorted.
     """
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
     chosen = [c for c, _ in sort]
-    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in sort]
-    order += [F.col(c).asc_nulls_last() for c in df.columns if c not in chosen]
-    lo, hi = page * size + 1, page * size + size
-    ranked = with_position(df, order, position)
-    return (ranked.where(F.col(position).between(lo, hi))
-            .select(position, *df.columns).orderBy(position))
+    every = [*sort, *((c, True) for c in df.columns if c not in chosen)]
+    return rows_at(df, every, page * size + 1, page * size + size, position)

@@ -30,13 +30,14 @@ def record_bucket():
     return F.pmod(F.xxhash64(F.col(ID)), F.lit(RECORD_BUCKETS)).cast("int")
 
 
-def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
+def merge_versions(current: DataFrame, batch: DataFrame, undated: bool = False) -> DataFrame:
     """One row per record: the newest version among the table and a decoded batch.
 
     Ties on ``submitted_at`` go to deliveries over export rows, and among
     deliveries to the greater ``payload_id`` (also against deliveries merged
     earlier), so merging batches one by one equals merging them at once.
-    Batch rows without ``submitted_at`` are ignored.  ``origin`` tells whether
+    Batch rows without ``submitted_at`` are ignored, or with ``undated`` rank
+    before all others as the oldest.  ``origin`` tells whether
     the winner came from the export or a delivery.
     """
     hidden = ("origin", BUCKET, PAYLOAD)
@@ -44,7 +45,7 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     origin = F.col("origin") if "origin" in current.columns else F.lit("export")
     payload = F.col(PAYLOAD) if PAYLOAD in current.columns else F.lit(None).cast("bigint")
     table = current.select(*columns, origin.alias("origin"), payload.alias(PAYLOAD))
-    fresh = batch.where(F.col(TS).isNotNull()).select(
+    fresh = (batch if undated else batch.where(F.col(TS).isNotNull())).select(
         *columns, F.lit("payload").alias("origin"), F.col("payload_id").alias(PAYLOAD))
     candidates = table.unionByName(fresh)
     # Rank by time, then delivery over export, then delivery id.  max_by is
@@ -58,19 +59,20 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
         *columns, "origin", PAYLOAD)
 
 
-def upsert_submission_batch(records_path: str, batch: DataFrame, schema=None) -> DataFrame:
+def upsert_submission_batch(records_path: str, batch: DataFrame, schema=None, undated: bool = False) -> DataFrame:
     """Merge a decoded batch into the stored records table, in place.
 
     The table is partitioned by a hash bucket of ``submission_id``; only the
     buckets holding a record of the batch are read, merged and rewritten.
-    Merging the same batch again changes nothing.
+    Merging the same batch again changes nothing.  ``undated`` is that of
+    :func:`merge_versions`.
     """
     spark = batch.sparkSession
     stored = read_table(spark, records_path, schema)
-    fresh = batch.where(F.col(TS).isNotNull()).withColumn(BUCKET, record_bucket())
+    fresh = (batch if undated else batch.where(F.col(TS).isNotNull())).withColumn(BUCKET, record_bucket())
     touched = F.broadcast(fresh.select(BUCKET).distinct())  # at most RECORD_BUCKETS rows
     affected = stored.join(touched, BUCKET, "left_semi")
-    merged = merge_versions(affected, fresh).withColumn(BUCKET, record_bucket())
+    merged = merge_versions(affected, fresh, undated).withColumn(BUCKET, record_bucket())
     replace_partitions(merged, records_path, (BUCKET,))
     return read_records(spark, records_path, schema)
 

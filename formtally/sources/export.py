@@ -14,7 +14,8 @@ def export_dataset(df: DataFrame, name: str, out_dir: str) -> DataFrame:
     The Parquet copy is written first and the CSV is written from it, so the
     submissions are scanned once per dataset.  Re-runs replace both folders.
     NULL is an empty CSV field, dates are written as yyyy-mm-dd and text is
-    written exactly, surrounding spaces included.
+    written exactly, surrounding spaces and line breaks included; a quote in it
+    is doubled, as CSV readers expect.
     """
     spark = df.sparkSession
     base = f"{out_dir.rstrip('/')}/{name}"
@@ -24,6 +25,7 @@ def export_dataset(df: DataFrame, name: str, out_dir: str) -> DataFrame:
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
      # Typed text keeps its surrounding spaces; Spark trims them by default.
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("escape", '"')
      .csv(f"{base}/csv"))
     return stored
 

@@ -26,6 +26,8 @@ META_COLUMNS = ("submission_id", "submission_uuid", "submitted_at", "submitted_b
 # Accepted text of typed values.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+# How the JSON reader writes numbers that have a point or an exponent.
+FLOAT_TEXT = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
 DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -38,16 +40,32 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add the body as a string map; NULL when it is not a JSON object."""
-    # The reader stops at the closing brace; text after it makes the body something else.
-    body = F.when(F.col("payload").rlike(r"\}\s*\z"), F.from_json("payload", "map<string,string>", STRICT_JSON))
-    return payloads.withColumn(BODY, body)
+    """Add the body as a string map; NULL when it is not a JSON object.
+
+    The reader stops where an object ends, whatever follows.  So the body is read
+    as the first of two elements of an array; the second is a mark that no body
+    can hold, the hash of the body itself.
+    """
+    mark = F.concat(F.lit("end "), F.xxhash64("payload").cast("string"))
+    framed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"'), mark, F.lit('":""}]'))
+    return (payloads.withColumn(BODY, F.from_json(framed, "array<map<string,string>>", STRICT_JSON))
+            .withColumn(BODY, F.when((F.size(BODY) == 2) & F.map_contains_key(F.col(BODY)[1], mark), F.col(BODY)[0])))
 
 
 def _get(key: str) -> Column:
     return F.try_element_at(F.col(BODY), F.lit(key))
 
 
+def _is_number(key: str) -> Column:
+    """Whether the value of ``key`` is a JSON number with a point or an exponent, not text that looks like one.
+
+    The reader writes both alike, so the body itself is asked: inside a text every
+    quote has a backslash, so a bare key is only found where it is one.
+    """
+    return F.when(_get(key).rlike(FLOAT_TEXT),
+                  F.col("payload").rlike(rf'[{{,]\s*"\Q{key}\E"\s*:\s*-?[0-9]')).otherwise(F.lit(False))
+
+
 def utc_datetime(text: Column) -> Column:
     """``yyyy-mm-ddThh:mm:ss`` read as UTC; NULL for any other text."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
@@ -56,18 +74,25 @@ def utc_datetime(text: Column) -> Column:
 
 def rejection_reason() -> Column:
     """Why a delivery cannot be decoded at all, or NULL when it can."""
-    rid = _get("_id")
+    rid = typed_value("_id", "bigint")
     return (F.when(F.col(BODY).isNull(), F.lit("not_json"))
-            .when(rid.isNull(), F.lit("no_id"))
-            .when(~rid.rlike(INTEGER_TEXT) | rid.try_cast("bigint").isNull(), F.lit("bad_id")))
+            .when(_get("_id").isNull(), F.lit("no_id"))
+            .when(rid.isNull(), F.lit("bad_id")))
 
 
-def typed_value(raw: Column, sql_type: str) -> Column:
-    """A raw text value converted to the field's type, NULL when it does not fit."""
+def typed_value(key: str, sql_type: str) -> Column:
+    """The value of ``key`` in the field's type, NULL when it does not fit.
+
+    Numbers are plain decimal text, or JSON numbers in any notation; a whole-number
+    field takes every JSON number without a fraction.
+    """
+    raw = _get(key)
     if sql_type == "bigint":
-        return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
+        number = raw.try_cast("decimal(38,6)")
+        return (F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("bigint"))
+                .when(_is_number(key) & (number == F.floor(number)), number.try_cast("bigint")))
     if sql_type.startswith("decimal") or sql_type == "double":
-        return F.when(raw.rlike(DECIMAL_TEXT), raw.try_cast(sql_type))
+        return F.when(raw.rlike(DECIMAL_TEXT) | _is_number(key), raw.try_cast(sql_type))
     if sql_type == "date":
         return F.when(raw.rlike(DATE_TEXT), raw.try_cast("date"))
     if sql_type == "timestamp":
@@ -95,7 +120,7 @@ def decode_submission_payloads(payloads: DataFrame, form_fields: DataFrame) -> D
     bad = []
     for f in fields:
         if f.name == "submission_id":
-            cols.append(_get("_id").try_cast("bigint").alias(f.name))
+            cols.append(typed_value("_id", "bigint").alias(f.name))
         elif f.name == "submission_uuid":
             cols.append(_get("_uuid").alias(f.name))
         elif f.name == "submitted_at":
@@ -105,10 +130,9 @@ def decode_submission_payloads(payloads: DataFrame, form_fields: DataFrame) -> D
         elif f.name == "form_version":
             cols.append(F.lit(None).cast("string").alias(f.name))
         else:
-            raw = _get(f.name)
-            value = typed_value(raw, f.sql_type)
+            value = typed_value(f.name, f.sql_type)
             cols.append(value.cast(f.sql_type).alias(f.name))
-            bad.append(F.when(raw.isNotNull() & value.isNull(), F.lit(1)).otherwise(F.lit(0)))
+            bad.append(F.when(_get(f.name).isNotNull() & value.isNull(), F.lit(1)).otherwise(F.lit(0)))
     known = F.array(*[F.lit(n) for n in names + list(META_KEYS)])
     # Map keys are unique, so the set difference counts the keys outside the form.
     unknown = F.size(F.array_except(F.map_keys(F.col(BODY)), known))

@@ -103,14 +103,16 @@ def _with_markers(groups: DataFrame, days: DataFrame, day: str, fill: dict) -> D
 
 def daily_handler(form_fields: DataFrame, state_path: str, out_path: str, section: str,
                   day: str, build, fill: dict):
-    """foreachBatch handler keeping a per-day table over the newest delivered versions."""
+    """foreachBatch handler keeping a per-day table over the newest delivered versions.
+
+    A delivery without a submission time counts until the record comes with one.
+    """
     fields = materialize(form_fields)
     layout = state_schema(form_fields.sparkSession, fields)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_submission_payloads(batch, fields).where(F.col("submitted_at").isNotNull())
-        decoded = materialize(decoded)
+        decoded = materialize(decode_submission_payloads(batch, fields))
         # The days this batch touches -- those of the versions it brings and of
         # the versions it replaces -- are recorded under the batch id before the
         # state changes.  A replay after a failure reuses the record, so days
@@ -124,7 +126,7 @@ def daily_handler(form_fields: DataFrame, state_path: str, out_path: str, sectio
             new_days = decoded.where(F.col("Section") == section).select(day)
             old_days.unionByName(new_days).distinct().write.mode("overwrite").parquet(touched_path)
         touched = spark.read.schema(decoded.select(day).schema).parquet(touched_path)
-        upsert_submission_batch(state_path, decoded, layout)
+        upsert_submission_batch(state_path, decoded, layout, undated=True)
         if touched.limit(1).count() == 0:
             return
         state = read_records(spark, state_path, layout).where(F.col("Section") == section)

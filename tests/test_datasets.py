@@ -9,7 +9,8 @@ from formtally import jobs
 from formtally.__main__ import parameters
 from formtally.form import DATASETS
 from formtally.operators.columns import resolve_columns, select_range
-from formtally.operators.datasets import dataset_by_name, page_rows, search_rows
+from formtally.operators import ordering
+from formtally.operators.datasets import cell_text, dataset_by_name, page_rows, search_rows
 from formtally.sources import tables
 
 
@@ -76,6 +77,25 @@ def test_pages_concatenate_to_the_sorted_dataset(subs):
     assert page_rows(revenue, sort, 10_000, size).count() == 0
 
 
+def test_pages_of_crowded_values_sort_only_what_surrounds_them(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "_SORTED_ROWS", 10)
+    # One text in a third of the rows, identical rows, NULLs, and texts that begin like each other.
+    rows = [("same", i % 7, None if i % 5 else i * 0.5) for i in range(100)] + [("same", 1, 1.0)] * 60
+    rows += [(t, i, float(i)) for i in range(20) for t in ("a", "ab", "b", "", None, "\U0001F600", "\uffee")]
+    table = spark.createDataFrame(rows, "t string, n int, x double")
+
+    def key(r, descending):
+        text = None if r[0] is None else [(-1 if descending else 1) * ord(c) for c in r[0]] + [9e9 if descending else -9e9]
+        return (text is None, text or [], *((v is None, v or 0) for v in r[1:]))
+
+    for descending in (True, False):
+        want = sorted(rows, key=lambda r: key(r, descending))
+        got = []
+        for page in range(5):
+            got += page_rows(table, [("t", not descending)], page, 67).collect()
+        assert [tuple(r) for r in got] == [(i, *r) for i, r in enumerate(want, 1)]
+
+
 def test_browsing_searches_sorts_and_pages(spark, sf001):
     everything = jobs.browse_dataset(spark, sf001, "Revenue", "", "-Sales_Date,Product_Sold", 0, 10_000).collect()
     word = next(r["Payment_Mode"] for r in everything if r["Payment_Mode"])
@@ -91,6 +111,11 @@ def test_browsing_searches_sorts_and_pages(spark, sf001):
 def test_large_numbers_are_searched_in_plain_form(spark):
     df = spark.createDataFrame([(12_345_678.5,), (0.5,)], "x double")
     assert search_rows(df, "12345678.5").count() == 1 and search_rows(df, "e7").count() == 0
+    values = [1e30, -1.25e9, 12345678.9, 1e-5, -2.5e-7, 3.0, 1.7e308, float("inf"), None]
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    shown = [r[0] for r in table.select(cell_text(table["x"], table.schema["x"].dataType)).collect()]
+    assert shown[:6] == ["1" + "0" * 30 + ".0", "-1250000000.0", "12345678.9", "0.00001", "-0.00000025", "3.0"]
+    assert shown[6] == "17" + "0" * 307 + ".0" and search_rows(table, "250000000").count() == 1
 
 
 def test_job_parameters_from_text():

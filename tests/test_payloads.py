@@ -82,3 +82,19 @@ def test_text_around_values_makes_them_bad(spark):
                                 "payload_id bigint, received_at timestamp, source string, payload string")
     rejected = {r["payload_id"]: r["reason"] for r in payloads.quarantine_bad_payloads(raw).collect()}
     assert rejected == {0: "not_json", 1: "bad_id"}
+
+
+def test_bodies_hold_one_object_and_numbers_in_any_notation(spark, odd):
+    # Made-up bodies: two objects, an array's end, and numbers beside text that looks like them.
+    bodies = ['{"_id":"1"} {"_id":"2"}', '{"_id":"3"} junk}', '{"_id":"4"},{"_id":"5"}', '{"_id":"6"}] {"x":1}', '"_id"', "",
+              '{"_id":7.0,"Numbers_Sold":1e3,"Visitor_Group_Size": 12.0 ,"Sales_Total_Revenue":1.5e2,"Quantity_Sold":2E-1}',
+              '{"_id":"8","Numbers_Sold":"1000.0","Visitor_Group_Size":12.5,"Sales_Total_Revenue":"1.5E2"}',
+              '{"_id":8.5}', '{"_id":"9","Remarks":"{\\"Numbers_Sold\\": 1.0}","Numbers_Sold":"1.0"}']
+    raw = spark.createDataFrame([(i, None, "web-form", b) for i, b in enumerate(bodies)],
+                                "payload_id bigint, received_at timestamp, source string, payload string")
+    rejected = {r["payload_id"]: r["reason"] for r in payloads.quarantine_bad_payloads(raw).collect()}
+    assert rejected == {**dict.fromkeys(range(6), "not_json"), 8: "bad_id"}
+    fields = ("submission_id", "Numbers_Sold", "Visitor_Group_Size", "Sales_Total_Revenue", "Quantity_Sold", "bad_fields")
+    decoded = payloads.decode_submission_payloads(raw, tables.form_fields(spark, odd))
+    assert {r["payload_id"]: tuple(r[f] for f in fields) for r in decoded.collect()} == {
+        6: (7, 1000, 12, 150, 0.2, 0), 7: (8, None, None, None, None, 3), 9: (9, None, None, None, None, 1)}

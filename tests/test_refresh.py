@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import glob
 import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from formtally.plans import refresh, reports
 from formtally.sources import export, ingest, tables
 
@@ -100,6 +104,23 @@ def test_export_round_trip(spark, odd, workdir):
     assert out["Revenue"]["column_list"] == ",".join(pq.columns)
 
 
+def test_exported_text_is_standard_csv(spark, odd, workdir):
+    # Made-up remarks with quotes, commas, line breaks and spaces at the ends.
+    typed = ['He said "hi", ok', '"', "two\nlines", " a, b ", "back\\slash\\", 'end"\n"']
+    subs = tables.submissions(spark, odd)
+    sales = spark.createDataFrame([(t,) for t in typed], "Receipt_number string")
+    sales = sales.select(*[F.col(c) if c == "Receipt_number" else F.lit("General_Sales" if c == "Section" else None)
+                           .cast(subs.schema[c].dataType).alias(c) for c in subs.columns])
+    export.export_datasets(sales, workdir)
+    found = []
+    for name in glob.glob(os.path.join(workdir, "Revenue", "csv", "*.csv")):
+        with open(name, newline="", encoding="utf-8") as file:
+            found += [r["Receipt_number"] for r in csv.DictReader(file)]
+    assert sorted(found) == sorted(typed)
+    loaded = ingest.read_export(spark, os.path.join(workdir, "Revenue", "csv"), tables.form_fields(spark, odd))
+    assert sorted(r["Receipt_number"] for r in loaded.collect()) == sorted(typed)
+
+
 def test_catalog_tables_equal_direct_reports_on_odd_rows(spark, odd, workdir):
     # The snapshot is partitioned by raw record-type text (trailing spaces,
     # lower case, NULL); every stored report must still equal the report

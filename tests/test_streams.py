@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -14,8 +15,16 @@ from formtally.streaming import deliveries
 
 
 def split_deliveries(spark, source, folder, parts=4):
-    """Write the delivery table as several arrival files, oldest first."""
-    raw = tables.payloads(spark, source)
+    """Write the delivery table as several arrival files, oldest first.
+
+    Made-up deliveries without a submission time, of a record that later comes with one and of one that doesn't, go with it.
+    """
+    undated = [(-i, dt.datetime(2020, 1, i), "web-form", body) for i, body in enumerate([
+        '{"_id":"-1","Section":"General_Sales","Sales_Date":"2024-02-01","Sales_Total_Revenue":"10"}',
+        '{"_id":"-2","Section":"General_Sales","Sales_Date":"2024-02-02","Sales_Total_Revenue":"20"}',
+        '{"_id":"-2","_submission_time":"2024-02-03T10:00:00","Section":"Visitors","Date_of_Visit":"2024-02-03"}'], 1)]
+    given = tables.payloads(spark, source)
+    raw = given.union(spark.createDataFrame(undated, given.schema))
     ordered = raw.withColumn("__part", F.ntile(parts).over(Window.orderBy("received_at", "payload_id")))
     os.makedirs(folder)
     for i in range(1, parts + 1):
@@ -63,7 +72,7 @@ def test_daily_revenue_stream_equals_batch(spark, sf001, workdir):
         deliveries.stream_daily_revenue(spark, arrivals, fields, state, out, ck, files_per_batch=2)
     got = deliveries.read_daily(spark, out, ["Sales_Date", "Product_Sold", "revenue", "records"])
 
-    decoded = payloads.decode_submission_payloads(raw, fields).where(F.col("submitted_at").isNotNull())
+    decoded = payloads.decode_submission_payloads(raw, fields)
     w = Window.partitionBy("submission_id").orderBy(
         F.col("submitted_at").desc(), F.col("payload_id").desc())
     newest = decoded.withColumn("r", F.row_number().over(w)).where("r = 1")
@@ -111,7 +120,7 @@ def test_visits_stream_equals_batch(spark, sf001, workdir):
                                         files_per_batch=1)
     got = deliveries.read_daily(spark, out, ["Date_of_Visit", "county", "records"])
 
-    decoded = payloads.decode_submission_payloads(raw, fields).where(F.col("submitted_at").isNotNull())
+    decoded = payloads.decode_submission_payloads(raw, fields)
     w = Window.partitionBy("submission_id").orderBy(F.col("submitted_at").desc(), F.col("payload_id").desc())
     newest = decoded.withColumn("r", F.row_number().over(w)).where("r = 1")
     visits = newest.where((F.col("Section") == "Visitors") & F.col("Date_of_Visit").isNotNull())
