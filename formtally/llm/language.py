@@ -22,10 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formtally.llm.samples import drawn
 from formtally.llm.words import Words, bucket
+from formtally.session import materialize
 
 #: Most labelled documents of each language that are drawn on, and passages and words taken from each, spread over
 #: the whole text.  Longer runs without spaces count as several words there.
@@ -187,7 +189,7 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
 
     Up to ``fit_rows`` documents of each language are drawn, so rare languages are learned too.
     """
-    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, langs = [], []
             for text, lang in zip(batch.column("text").cast(pa.binary()), batch.column("lang")):
@@ -198,12 +200,11 @@ def fit(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel | None:
             yield pa.record_batch([pa.array(texts, pa.binary()), pa.array(langs, pa.string())], ["passage", "lang"])
 
     known = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"[^\x20\t-\r]"))
-             .select("text", "lang", F.xxhash64("doc_id", "lang", "text").alias("draw")))
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    picked = known.select("lang", "draw").withColumn("place", place).where(F.col("place") <= fit_rows)
-    rows = (known.join(F.broadcast(picked.select("draw").distinct()), "draw").dropDuplicates(["draw"])
-            .select("text", "lang")
-            .mapInArrow(drawn, "passage binary, lang string").collect())
+             .select("lang", F.xxhash64("doc_id", "lang", "text").alias("key"), "text"))
+    # Keys are drawn first, so only the texts that are wanted leave the scan; copies of a row count once.
+    picked = drawn(materialize(known.select("lang", "key").distinct(), "labelled"), fit_rows, "key", of="lang")
+    rows = (known.join(picked.select("key"), "key").dropDuplicates(["key"]).select("text", "lang")
+            .mapInArrow(cut, "passage binary, lang string").collect())
     rows = sorted((r["lang"], bytes(r["passage"])) for r in rows if r["passage"].strip())
     return LanguageModel([p for _, p in rows], [lang for lang, _ in rows]) if rows else None
 

@@ -165,8 +165,9 @@ def verify(rows: DataFrame, group: str = "lang", row_id: str = "doc_id", height:
     checked = (_by_block(leaves.drop("group", "leaf"), height)
                .cogroup(above.withColumn("block", F.col("place")).groupBy("tree", "block"))
                .applyInArrow(lambda table, block: _checked(table, block, height), kinds))
-    ends = subroots.join(top_layers[-1].select(F.col("digest").alias("root"), F.lit(0).alias("all")), "all")
-    ends = ends.select(F.col("subtree").alias("tree"), "group", F.col("digest").alias("subroot"), "root")
+    top = top_layers[-1].first()
+    ends = subroots.select(F.col("subtree").alias("tree"), "group", F.col("digest").alias("subroot"),
+                           F.lit(top and top["digest"]).cast("string").alias("root"))
     return checked.join(ends, "tree").select(
         F.col("group").alias(group), F.col("row_id").alias(row_id), "leaf", "found", "subroot", "root",
         "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -101,7 +101,7 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], Sequence[float]], s
                                      .alias("part_start")), "parts")
     plan = _plan(sized, weigh, share, most, shards, least_block, seed)
 
-    inside = (Window.partitionBy("source", "part").orderBy("key", "doc_id", *carried)
+    inside = (Window.partitionBy("source", "part").orderBy("key", "doc_id", "size", *carried)
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = sized.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     same_part = placed["source"].eqNullSafe(parts["source"]) & (placed["part"] == parts["part"])
@@ -160,8 +160,10 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame, key: str) -> DataFrame:
     null.  One row per document and pass; a text taken in part keeps its first words,
     joined by single spaces.  Documents left out are gone.
     """
-    drawn = mixed.select(F.col(key).alias("mixed_key"), "size", F.explode("draws").alias("draw"))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int"))
-    text = F.when(F.col("draw.words") == F.col("size"), F.col("text")).otherwise(F.array_join(words, " "))
-    return (docs.join(drawn, docs[key] == drawn["mixed_key"]).withColumn("text", text)
-            .repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.place").select(*docs.columns))
+    drawn = mixed.select(F.col(key).alias("key"), "size", F.explode("draws").alias("draw"))
+    packed = docs.select(F.col(key).alias("of"), F.struct("*").alias("doc"))
+    words = F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)), F.lit(1), F.col("draw.words").cast("int"))
+    text = F.when(F.col("draw.words") == F.col("size"), F.col("doc.text")).otherwise(F.array_join(words, " "))
+    return (packed.join(drawn, F.col("of") == F.col("key")).withColumn("text", text)
+            .repartition("draw.shard").sortWithinPartitions("draw.shard", "draw.place")
+            .select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)))

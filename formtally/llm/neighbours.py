@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formtally.llm.samples import drawn
 from formtally.llm.vectors import given, matrix, unit
 from formtally.session import materialize
 
@@ -165,8 +166,8 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
 
 def _rotations(classes: DataFrame, fit_rows: int) -> dict[int, np.ndarray]:
     """Learned rotations for each length of vector."""
-    drawn = classes.select("vector", F.xxhash64("class").alias("draw")).orderBy("draw").limit(fit_rows)
+    rows = drawn(classes.select("vector", "class"), fit_rows, "class").collect()
     by_size: dict[int, list] = {row["dims"]: [] for row in classes.select("dims").distinct().collect()}
-    for row in drawn.collect():
+    for row in rows:
         by_size[len(row["vector"])].append(row["vector"])
-    return {size: learn_rotations(np.array(rows or [[1.0] * size], np.float64)) for size, rows in by_size.items()}
+    return {size: learn_rotations(np.array(own or [[1.0] * size], np.float64)) for size, own in by_size.items()}

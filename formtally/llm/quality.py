@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formtally.llm.samples import drawn
 from formtally.llm.words import Words, bucket
 
 #: Most labelled documents the space and the vote are built from, drawn evenly by hash.
@@ -85,8 +86,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> NeighbourVote | None:
     """The vote learned from ``labels`` (``doc_id``, ``label`` 0 or 1); None without labelled documents."""
-    drawn = (labels.where(F.col("label").isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), "label")
-             .orderBy(F.xxhash64("labelled_id"), "label").limit(fit_rows))
+    known = labels.where(F.col("label").isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), "label")
+    picked = drawn(known, fit_rows, "labelled_id", "label")
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,7 +99,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Neighbo
             yield pa.record_batch([batch.column("doc_id"), batch.column("label"), pa.array(terms, pa.binary()),
                                    pa.array(shares, pa.binary())], ["doc_id", "label", "terms", "shares"])
 
-    rows = (docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("labelled_id"))
             .select("doc_id", F.col("label").cast("int").alias("label"), "text")
             .mapInArrow(described, "doc_id bigint, label int, terms binary, shares binary").collect())
     if not rows:

@@ -22,9 +22,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formtally.llm.samples import drawn
+from formtally.session import materialize
+
 KINDS = ("assign", "access", "hex", "learned")
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -160,9 +164,8 @@ def fit(docs: DataFrame, fit_findings: int = FIT_FINDINGS) -> KeyNetwork | None:
 
     # Copies count once, or a common line would take most places.
     examples = docs.select("text").mapInArrow(labelled, "shown string, label int").distinct()
-    drawn = [examples.where(F.col("label") == label).orderBy(F.xxhash64("shown"), "shown").limit(fit_findings)
-             for label in (0, 1)]
-    rows = drawn[0].unionAll(drawn[1]).collect()
+    rows = drawn(materialize(examples, "examples"), fit_findings, "shown", of="label").collect()
+    rows.sort(key=lambda r: (r["label"], xxhash.xxh64_intdigest(r["shown"])))
     labels = np.array([r["label"] for r in rows], float)
     if len(set(labels)) < 2:
         return None

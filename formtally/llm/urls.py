@@ -3,9 +3,11 @@
 A rule names a host and the start of a path, and blocks or allows that part of
 the web, subdomains included.  The addresses that rules settle are labelled
 examples, and gradient-boosted trees learn from them to judge the addresses
-that no rule covers.  The trees see lexical features only: length, path depth,
-share of digits, character entropy, number of parameters, and how often
-addresses under the same host suffix are seen and blocked.
+that no rule covers.  Those count as weak examples of what is allowed, since nobody
+blocked them; so a rule for one path does not condemn all that resembles it by
+its suffix alone.  The trees see lexical features only: length, path depth, share
+of digits, character entropy, number of parameters, and how many other addresses
+under the same host suffix are seen and blocked.
 """
 
 from __future__ import annotations
@@ -17,10 +19,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formtally.llm.samples import drawn
 from formtally.session import materialize
 
 #: Most labelled addresses the trees are fitted on, drawn evenly by hash.
 FIT_ROWS = 20_000
+#: What an address without a rule weighs as an example, next to one with a rule.
+UNRULED_WEIGHT = 0.5
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_seen", "suffix_blocked"]
@@ -55,7 +60,7 @@ def judge(pages: DataFrame, rules: Mapping[str, str], fit_rows: int = FIT_ROWS)
     """``page_id, host, path, rule, verdict`` per row of ``pages`` (``page_id``, ``url``).
 
     ``verdict`` is the rule's, else what the trees say.  They are fitted on at
-    most ``fit_rows`` addresses that rules settle; without examples of both
+    most ``fit_rows`` addresses that rules settle and as many others; without examples of both
     verdicts, every other address gets the only verdict seen, or ``allow`` if
     there is none.  A null url, or one without ``://``, has an empty host and
     path and is judged like any other.
@@ -67,18 +72,24 @@ def judge(pages: DataFrame, rules: Mapping[str, str], fit_rows: int = FIT_ROWS)
              .withColumn("ruled", F.element_at(verdict_of, F.col("rule")))
              .withColumn("suffix", F.substring_index("host", ".", -1)))
     parts = materialize(parts, "urls")
-    blocked = F.when(F.col("ruled") == "block", 1.0).when(F.col("ruled") == "allow", 0.0)
-    suffixes = materialize(parts.groupBy("suffix").agg(
+    blocked = F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)
+    # Each half of the addresses gets the figures of the other half: with its own verdict in them,
+    # or with it taken out, they would give away what the trees are to find.
+    half = F.pmod(F.xxhash64("url", "page_id"), F.lit(2))
+    suffixes = materialize(parts.groupBy("suffix", (1 - half).alias("half")).agg(
         F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
-        ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)).alias("suffix_blocked")), "suffixes")
-    described = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        _described(parts).join(suffixes, "suffix"))
-    examples = materialize(described.where(F.col("ruled").isNotNull())
-                           .select("features", blocked.alias("label"), F.xxhash64("url", "page_id").alias("draw"))
-                           .orderBy("draw").limit(fit_rows), "examples")
-    seen = [r["label"] for r in examples.select("label").distinct().collect()]
+        ((F.sum(blocked) + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked")), "suffixes")
+    known = (_described(parts).withColumn("half", half).join(suffixes, ["suffix", "half"], "left")
+             .fillna({"suffix_seen": 0.0, "suffix_blocked": 0.5}))
+    described = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(known)
+    chosen = drawn(parts.select("page_id", "url", F.col("ruled").isNotNull().alias("settled")).distinct(), fit_rows,
+                   "url", "page_id", of="settled")
+    examples = materialize(described.join(chosen, ["page_id", "url"], "left_semi").select(
+        "features", blocked.alias("label"), F.when(F.col("ruled").isNull(), UNRULED_WEIGHT).otherwise(1.0).alias("weight"),
+        "ruled"), "examples")
+    seen = [r["label"] for r in examples.where(F.col("ruled").isNotNull()).select("label").distinct().collect()]
     if len(seen) == 2:
-        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=11).fit(examples)
+        trees = GBTClassifier(maxIter=20, maxDepth=4, seed=11, weightCol="weight").fit(examples)
         learned = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
         described = trees.transform(described)
     else:

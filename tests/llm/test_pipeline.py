@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from formtally.session import materialize
 
 
 def test_every_stage_takes_effect(spark, sf001):
-    docs = spark.read.parquet(f"{sf001}/documents.parquet").persist()
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({c: F.lit(1) for c in ("size", "draw", "row_key", "key")})
     columns, kept = docs.columns, {r[0] for r in docs.select("doc_id").collect()}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = stage(spark, docs, sf001).persist()
+        docs = materialize(stage(spark, docs, sf001))
         assert docs.columns == columns, name
         now = {r[0] for r in docs.select("doc_id").collect()}
         assert now <= kept and len(now) > 0.5 * len(kept), name

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from formtally.llm import neighbours, urls, vector_duplicates
+from formtally.llm.samples import drawn
 
 NAN = float("nan")
 
@@ -56,6 +57,41 @@ def test_nearest_vectors(spark):
         assert np.allclose([s for _, s in found], cosines[query][want])
 
 
+def test_trees_judge_addresses_without_a_rule(spark):
+    # Made-up addresses: what is bad has long numbers and parameters, whatever the suffix.
+    draw = np.random.default_rng(11)
+
+    def address(bad, site):
+        page = f"{draw.integers(10**9, 10**10)}?id={draw.integers(10**6)}&s=7" if bad else str(draw.choice(["about", "news", "contact"]))
+        return f"https://{site}/{page}"
+
+    rows = [(bad, address(bad, site)) for site in ("bad.com", "good.com", "bad.net", "good.net", "new.com", "new.net")
+            for bad in ([site[0] == "b"] * 60 if site[0] != "n" else [True] * 30 + [False] * 50)]
+    pages = spark.createDataFrame([(i, url) for i, (_, url) in enumerate(rows)], "page_id bigint, url string")
+    rules = {"bad.com/": "block", "bad.net/": "block", "good.com/": "allow", "good.net/": "allow"}
+    got = [(r["verdict"] == "block") == rows[r["page_id"]][0] for r in urls.judge(pages, rules).collect() if r["rule"] is None]
+    assert len(got) == 160 and np.mean(got) > 0.9
+
+
+def test_a_blocked_path_does_not_block_its_suffix(spark):
+    # Made-up addresses of one kind; only one path has a rule.
+    pages = [f"https://site{i % 9}.com/{part}/page-{i}" for i in range(120) for part in ("de", "en")]
+    pages += [f"https://site{i % 9}.org/fr/page-{i}" for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, url string")
+    got = urls.judge(table, {"site1.com/de/": "block", "org/fr/": "allow"}).where("rule is null").collect()
+    assert np.mean([r["verdict"] == "allow" for r in got]) > 0.9
+
+
+def test_samples_are_bounded_and_even(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 30, 'rare', if(id < 50, null, 'common')) kind")
+    by_kind = [r["kind"] for r in drawn(rows, 100, "id", of="kind").collect()]
+    assert {k: by_kind.count(k) for k in set(by_kind)} == {"rare": 30, None: 20, "common": 100}
+    one = drawn(rows, 100, "id")
+    assert one.count() == 100 and one.columns == rows.columns
+    assert {r["id"] for r in one.collect()} == {r["id"] for r in drawn(rows.repartition(7), 100, "id").collect()}
+    assert drawn(rows.limit(0), 5, "id").count() == 0
+
+
 def test_url_rules_and_trees(spark):
     rules = {"net/": "block", "a.net/en/": "allow", "org/": "allow"}
     given = {1: ("HTTP://X.A.NET/en/1?q=1", "x.a.net", "/en/1", "a.net/en/"), 2: ("s://b.net/en/", "b.net", "/en/", "net/"),
