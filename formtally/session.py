@@ -96,10 +96,25 @@ def materialize(df, purpose: str = "stage", *watch):
     return (back, seen.get) if watch else back
 
 
+def _tables_behind(df) -> set[str]:
+    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
+    return {p for p in _made if any(f.endswith(p.split(":", 1)[-1].lstrip("/")) for f in folders)}
+
+
 def discard(df) -> None:
     """Remove the folders behind ``df`` that :func:`materialize` wrote in this process."""
-    folders = {f.rsplit("/", 1)[0] for f in df.inputFiles()}
-    for path in [p for p in _made if any(f.endswith(p.split(":", 1)[-1].lstrip("/")) for f in folders)]:
+    for path in _tables_behind(df):
+        _remove(path)
+
+
+def scratch_tables() -> set[str]:
+    """The folders that :func:`materialize` wrote in this process and that still stand."""
+    return set(_made)
+
+
+def remove_scratch(tables: set[str], but_of) -> None:
+    """Remove some of :func:`scratch_tables`, except those that the DataFrame ``but_of`` reads."""
+    for path in (tables & _made.keys()) - _tables_behind(but_of):
         _remove(path)
 
 
