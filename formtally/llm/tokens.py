@@ -16,7 +16,7 @@ import unicodedata
 import numpy as np
 from tokenizers import Tokenizer
 
-_KEPT_WORDS = 1_000_000
+_KEPT_WORDS = 500_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 

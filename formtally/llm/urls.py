@@ -25,7 +25,7 @@ from formtally.session import materialize
 #: Most labelled addresses the trees are fitted on, drawn evenly by hash.
 FIT_ROWS = 20_000
 #: What an address without a rule weighs as an example, next to one with a rule.
-UNRULED_WEIGHT = 0.5
+UNRULED_WEIGHT = 0.25
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _FEATURES = ["length", "depth", "digits", "entropy", "parameters", "suffix_seen", "suffix_blocked"]
