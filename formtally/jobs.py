@@ -17,7 +17,7 @@ from formtally import form
 from formtally.operators import datasets
 from formtally.plans import (browse, clean, farmers, forecast, history, operations, records, refresh, reports,
                              sales, validation, visitors)
-from formtally.session import warehouse_path
+from formtally.session import materialize, warehouse_path
 from formtally.sources import export, ingest, payloads, tables
 from formtally.sources.store import replace_table, table_complete, table_exists
 from formtally.streaming import deliveries
@@ -428,6 +428,16 @@ def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     return farmers.customer_master(_subs(spark, source_dir))
 
 
+def preorder_fulfilment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each fingerling pre-order: fish delivered, fish still owed, and the day it was filled."""
+    return farmers.preorder_fulfilment(_subs(spark, source_dir))
+
+
+def farmer_repurchase_forecast(spark: SparkSession, source_dir: str, day: str = "2024-07-01") -> DataFrame:
+    """Each fingerling buyer's chance of buying again in the three months from ``day`` on."""
+    return farmers.farmer_repurchase_forecast(_subs(spark, source_dir), day)
+
+
 # --- visitors -----------------------------------------------------------------------
 
 def repeat_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -581,13 +591,42 @@ def record_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.record_change_log(_subs(spark, source_dir), _decoded(spark, source_dir))
 
 
+def record_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every version of every record with the time it was valid.
+
+    With an ``out_dir`` that holds a history, new versions are added to it; the same
+    input adds nothing.
+    """
+    versions = history.record_versions(_subs(spark, source_dir), _decoded(spark, source_dir))
+    path = f"{_out(spark, out_dir)}/record_history"
+    if out_dir and table_exists(spark, path):
+        earlier = spark.read.parquet(path).select(*versions.columns)
+        versions = history.distinct_versions(earlier.unionByName(versions))
+    return replace_table(history.with_validity(versions), path).drop(history.PAYLOAD)
+
+
+def double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events entered twice as separate records, with the record each of them repeats."""
+    return records.double_entries(materialize(_clean(spark, source_dir), "records"), tables.form_fields(spark, source_dir))
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The night run: clean records, rejects, violations and reports, with row counts and control totals."""
+    return refresh.nightly_refresh(_clean(spark, source_dir),
+                                   payloads.quarantine_bad_payloads(tables.payloads(spark, source_dir)),
+                                   tables.form_fields(spark, source_dir), tables.counties(spark, source_dir),
+                                   f"{_out(spark, out_dir)}/nightly")
+
+
 def clean_records_table(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each current record once, with choices and counties in their official spelling."""
+    return replace_table(_clean(spark, source_dir), f"{_out(spark, out_dir)}/clean_records")
+
+
+def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
     merged = refresh.merge_versions(records.latest_versions(_subs(spark, source_dir)),
                                     _decoded(spark, source_dir)).drop(refresh.PAYLOAD)
-    cleaned = clean.official_spellings(merged, tables.form_fields(spark, source_dir),
-                                       tables.counties(spark, source_dir))
-    return replace_table(cleaned, f"{_out(spark, out_dir)}/clean_records")
+    return clean.official_spellings(merged, tables.form_fields(spark, source_dir), tables.counties(spark, source_dir))
 
 
 def deidentified_release(spark: SparkSession, source_dir: str, secret: str | None = None,

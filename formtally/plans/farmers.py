@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally import form
-from formtally.functions.calendar import month_start, weekday_label, weekday_number
+from formtally.functions.calendar import month_start, utc_instant, weekday_label, weekday_number
 from formtally.functions.text import fold_lower, fold_upper
 from formtally.operators.components import connected_components
 from formtally.operators.datasets import filter_section
@@ -80,9 +83,9 @@ def approx_distinct_farmers_monthly(submissions: DataFrame, rsd: float = 0.01) -
 
 def fingerlings_by_weekday(submissions: DataFrame) -> DataFrame:
     rows = _fingerling_rows(submissions).where(F.col("Fingerling_Sale_Date").isNotNull())
-    date = F.col("Fingerling_Sale_Date")
-    return rows.groupBy(weekday_label(date).alias("weekday"),
-                        weekday_number(date).alias("weekday_number")).agg(
+    day = F.col("Fingerling_Sale_Date")
+    return rows.groupBy(weekday_label(day).alias("weekday"),
+                        weekday_number(day).alias("weekday_number")).agg(
         F.count(F.lit(1)).alias("sales"),
         F.coalesce(F.sum("Numbers_Sold"), F.lit(0)).alias("fingerlings"))
 
@@ -155,15 +158,15 @@ def order_delivery_lead_time(submissions: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lead") < 0, 1)).alias("negative_leads"))
 
 
-def _identified(submissions: DataFrame, **extra) -> DataFrame:
+def _identified(submissions: DataFrame, also: tuple = (), **extra) -> DataFrame:
     """Current sales and pre-orders with the customer (``component``) each belongs to.
 
     Records link through a shared phone or a shared normalised name.
-    ``extra`` adds columns by name.
+    ``extra`` adds columns by name, which may read the form columns ``also``.
     """
     current = latest_versions(submissions, ["Section", "Farmer_Name", "Farmer_Contact", "Farmer_County",
                                             "Numbers_Sold", "Fingerling_Sale_Date", "Customer_Name",
-                                            "Customer_Contact", "Order_Date"])
+                                            "Customer_Contact", "Order_Date", *also])
     people = materialize(current.where(F.col("Section").isin(form.FINGERLINGS_SALES, form.PRE_ORDERS)).select(
         F.col(ID).alias("node"), F.col("Section").alias("section"),
         _by_type("Farmer_Name", "Customer_Name").alias("name"),
@@ -237,3 +240,88 @@ def fingerling_price_by_species_monthly(submissions: DataFrame) -> DataFrame:
         F.max(price).alias("max_price"),
         F.coalesce(F.sum("Numbers_Sold"), F.lit(0)).alias("fingerlings"),
         F.coalesce(F.sum(price * F.col("Numbers_Sold")), F.lit(0)).cast("decimal(38,2)").alias("value"))
+
+
+def preorder_fulfilment(submissions: DataFrame) -> DataFrame:
+    """Which fingerling pre-orders have been delivered, and how many fish are still owed.
+
+    A sale fills the customer's orders placed up to its day, oldest first; what is
+    left of it fills no later order.  So by the end of a day the fish delivered are
+    all fish sold so far, less the most that sales were ever ahead of orders.  An
+    order is filled once that number reaches its own place in the line of orders.
+    Sales and orders are summed by day first, so windows see a row per customer
+    and day, however many sales there are.
+    """
+    is_order = F.col("Section") == form.PRE_ORDERS
+    wanted = fold_lower(F.col("Product_Ordered")) == "fingerlings"
+    found = materialize(_identified(
+        submissions, also=("Product_Ordered", "Order_Quantity"), day=_by_type("Fingerling_Sale_Date", "Order_Date"),
+        fish=F.when(~is_order, F.col("Numbers_Sold")).when(wanted, F.col("Order_Quantity")))
+        .where(F.col("day").isNotNull() & (F.col("fish") > 0)))
+    orders = found.where(F.col("section") == form.PRE_ORDERS).select("component", "node", "day", "fish")
+    ordered = F.sum(F.when(F.col("section") == form.PRE_ORDERS, F.col("fish")).otherwise(0))
+    days = found.groupBy("component", "day").agg(ordered.alias("ordered"), (F.sum("fish") - ordered).alias("sold"))
+
+    so_far = Window.partitionBy("component").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.select("component", "day", F.sum("ordered").over(so_far).alias("in_line"),
+                       (F.sum("ordered").over(so_far) - F.col("ordered")).alias("earlier"), F.sum("sold").over(so_far).alias("sold"))
+    ahead = F.greatest(F.max(F.col("sold") - F.col("in_line")).over(so_far), F.lit(0))
+    days = materialize(days.withColumn("delivered", F.col("sold") - ahead), "days")
+
+    within = Window.partitionBy("component", "day").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lined = (orders.withColumn("up_to", F.sum("fish").over(within))
+             .join(days.select("component", "day", "earlier"), ["component", "day"])
+             .withColumn("up_to", F.col("up_to") + F.col("earlier")))
+    # The first day on which at least so many fish were delivered: days and orders in one line by that number.
+    reached = days.groupBy("component", F.col("delivered").alias("up_to")).agg(F.min("day").alias("reached"))
+    both = lined.select("component", "up_to", "node", "day", "fish", F.lit(None).cast("date").alias("reached")).unionByName(
+        reached.select("component", "up_to", *(F.lit(None).cast(t).alias(c) for c, t in (("node", "bigint"), ("day", "date"), ("fish", "bigint"))),
+                       "reached"))
+    later = (Window.partitionBy("component").orderBy("up_to", F.col("node").isNull())
+             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    total = days.groupBy("component").agg(F.max("delivered").alias("total"))
+    filled = both.withColumn("filled_on", F.min("reached").over(later)).where(F.col("node").isNotNull()).join(total, "component")
+    delivered = F.greatest(F.least("fish", F.col("total") - F.col("up_to") + F.col("fish")), F.lit(0))
+    return filled.select(F.col("node").alias(ID), F.col("component").alias("customer_id"), F.col("day").alias("Order_Date"),
+                         F.col("fish").alias("ordered"), delivered.alias("delivered"), (F.col("fish") - delivered).alias("owed"),
+                         "filled_on")
+
+
+def _habits(sales: DataFrame, day: str) -> DataFrame:
+    """Per farmer: purchases before ``day``, and how often and how lately they bought, in doubling steps."""
+    known = sales.where(F.col("day") < F.lit(day).cast("date")).groupBy("farmer").agg(
+        F.count(F.lit(1)).alias("purchases"), F.datediff(F.lit(day).cast("date"), F.max("day")).alias("ago"))
+    step = lambda n: F.floor(F.log2(n.cast("double"))).cast("int")
+    return known.select("farmer", "purchases", F.least(step(F.col("purchases")), F.lit(6)).alias("often"),
+                        F.least(step(F.col("ago")), F.lit(10)).alias("lately"))
+
+
+def farmer_repurchase_forecast(submissions: DataFrame, day: str = "2024-07-01", months: int = 3, periods: int = 4,
+                               weight: float = 20.0) -> DataFrame:
+    """Each fingerling buyer's chance of buying again within ``months`` from ``day`` on.
+
+    Farmers who bought as often and as lately are alike: the chance is the share
+    of such farmers who bought again in the last ``periods`` stretches of the same
+    length before ``day``, drawn towards the overall share as if by ``weight`` more
+    farmers.  Only rows submitted before ``day`` are read.
+    """
+    known = submissions.where(F.col(form.VERSION_TIME) < utc_instant(day))
+    sales = materialize(_buyers(known).select("farmer", F.col("Fingerling_Sale_Date").alias("day"))
+                        .where(F.col("day") < F.lit(day).cast("date")), "sales")
+    start, past = date.fromisoformat(day), []
+    for back in range(1, periods + 1):
+        begin, end = (_months_before(start, months * n).isoformat() for n in (back, back - 1))
+        bought = sales.where(F.col("day").between(F.lit(begin).cast("date"), F.date_sub(F.lit(end).cast("date"), 1)))
+        again = bought.select("farmer").distinct().withColumn("again", F.lit(1.0))
+        past.append(_habits(sales, begin).join(again, "farmer", "left"))
+    seen = (reduce(DataFrame.unionByName, past).groupBy("often", "lately")
+            .agg(F.sum(F.coalesce("again", F.lit(0.0))).alias("again"), F.count(F.lit(1)).alias("farmers")))
+    seen = materialize(seen, "habits")
+    overall = scalar(seen.agg(F.sum("again") / F.sum("farmers"))) or 0.0
+    chance = ((F.coalesce("again", F.lit(0.0)) + weight * overall) / (F.coalesce("farmers", F.lit(0)) + weight))
+    return _habits(sales, day).join(seen, ["often", "lately"], "left").select("farmer", "purchases", chance.alias("probability"))
+
+
+def _months_before(day: date, months: int) -> date:
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, day.day)

@@ -11,6 +11,8 @@ from formtally.functions.calendar import month_start, utc_date
 from formtally.operators.datasets import cell_text
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
+# The delivery a version came in (NULL for exported rows).
+PAYLOAD = "source_payload_id"
 
 
 def revenue_restatements_monthly(submissions: DataFrame) -> DataFrame:
@@ -38,6 +40,40 @@ def revenue_restatements_monthly(submissions: DataFrame) -> DataFrame:
     return monthly.withColumn("revenue", F.sum("change").over(so_far).cast("decimal(28,2)"))
 
 
+def record_versions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every version of every record once, with its ``origin`` and the delivery it came in.
+
+    ``deliveries`` are decoded deliveries; those without a submission time have no
+    place among the versions.  Of versions sent at the same time a delivery counts
+    before an exported row, and the later delivery first.  Copies are reduced
+    inside each task before any shuffle.
+    """
+    exported = submissions.withColumns({"origin": F.lit("export"), PAYLOAD: F.lit(None).cast("bigint")})
+    return distinct_versions(exported.unionByName(
+        deliveries.where(F.col(TS).isNotNull()).withColumn("origin", F.lit("payload"))
+        .withColumnRenamed("payload_id", PAYLOAD).select(*exported.columns)))
+
+
+def distinct_versions(versions: DataFrame) -> DataFrame:
+    """One row per record and submission time of rows as :func:`record_versions` gives them."""
+    rest = [c for c in versions.columns if c not in (ID, TS)]
+    preferred = F.struct(F.col("origin") == "payload", F.coalesce(PAYLOAD, F.lit(-1)))
+    counted = versions.groupBy(ID, TS).agg(F.max_by(F.struct(*rest), preferred).alias("v"))
+    return counted.select(ID, TS, "v.*").select(*versions.columns)
+
+
+def with_validity(versions: DataFrame) -> DataFrame:
+    """Adds ``version``, from 1 by submission time, and ``valid_to``, when the next version took over."""
+    by_time = Window.partitionBy(ID).orderBy(TS)
+    return versions.withColumns({"version": F.row_number().over(by_time), "valid_to": F.lead(TS).over(by_time)})
+
+
+def as_of(history: DataFrame, moment: Column) -> DataFrame:
+    """The records as they stood at ``moment``: what a report of that time was made from."""
+    valid = (F.col(TS) <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return history.where(valid).drop("version", "valid_to")
+
+
 def field_text(column: Column, data_type: T.DataType) -> Column:
     """A field's value as text: dates yyyy-mm-dd, numbers plain, whole doubles without a point."""
     text = cell_text(column, data_type)

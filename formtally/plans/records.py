@@ -8,13 +8,17 @@ unknown record types, spelling variants and rule violations.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally import form
 from formtally.functions.calendar import utc_date
-from formtally.functions.text import fold_casefold, fold_upper
+from formtally.functions.text import fold_casefold, fold_lower, fold_upper
 from formtally.operators.aggregates import lower_median_by
+from formtally.sources.form_schema import read_fields
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
 
@@ -181,3 +185,38 @@ def stratified_audit_sample(submissions: DataFrame, fraction: float = 0.01,
     kept = submissions.where(F.col("Section").isin(*form.SECTION_CODES)
                              & (draw < F.lit(int(round(fraction * scale)))))
     return distinct_versions(kept).select(*submissions.columns)
+
+
+def double_entries(records: DataFrame, form_fields: DataFrame) -> DataFrame:
+    """Events that were entered again as separate records, with the record they repeat.
+
+    Two records of one type describe the same event if all fields of that type
+    agree: text without its outer white space and case, other values exactly.
+    Records that lack a required field say too little to tell.  The earliest
+    record of an event is the original (the smaller id among equals); once the
+    others are removed, nothing is found.  Events are compared by digest, and
+    the original is found inside each task before any shuffle.
+    """
+    by_section: dict = {}
+    for field in read_fields(form_fields):
+        if field.section in form.SECTION_CODES:
+            by_section.setdefault(field.section, []).append(field)
+
+    def told(field) -> Column:
+        value = F.col(field.name)
+        text = fold_lower(value) if field.sql_type == "string" else value.cast("string")
+        return F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-"))
+
+    event, complete = F.lit(None).cast("string"), F.lit(False)
+    for section, fields in by_section.items():
+        own = F.col("Section") == section
+        event = F.when(own, F.sha2(F.concat(F.lit(f"{section} "), *map(told, fields)), 256)).otherwise(event)
+        filled = reduce(and_, [F.col(f.name).isNotNull() for f in fields if f.required], F.lit(True))
+        complete = F.when(own, filled).otherwise(complete)
+    rows = records.where(complete).select(ID, TS, "submitted_by", "Section", event.alias("event"))
+    first = rows.groupBy("event").agg(F.count(F.lit(1)).alias("entries"),
+                                      F.min(F.struct(TS, ID, "submitted_by")).alias("original"))
+    repeated = rows.join(first.where(F.col("entries") > 1), "event").where(F.col(ID) != F.col("original")[ID])
+    later = F.floor((F.unix_micros(TS) - F.unix_micros(F.col("original")[TS])) / 1_000_000)
+    return repeated.select(ID, F.col("original")[ID].alias("original_id"), "Section", later.alias("seconds_after"),
+                           F.col("submitted_by").eqNullSafe(F.col("original")["submitted_by"]).alias("same_account"))

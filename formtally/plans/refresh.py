@@ -12,6 +12,7 @@ from formtally.functions.calendar import utc_instant
 from formtally.operators.datasets import filter_section
 from formtally.operators.joins import null_safe_join
 from formtally.plans import reports
+from formtally.plans.validation import validate_submissions
 from formtally.session import materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
                                      replace_table)
@@ -155,6 +156,48 @@ def build_report(name: str, snapshot: DataFrame, counties: DataFrame) -> DataFra
     return getattr(reports, name)(snapshot)
 
 
+# The reports of the nightly run: the catalog without the variants kept for comparison.
+NIGHTLY = tuple(name for name in CATALOG if not name.endswith("_as_written"))
+
+
+def control_total(name: str, stored: DataFrame):
+    """One number that tells whether a report is whole: a cross-tab's grand total, or the sum of the last column."""
+    if name in reports.CROSSTABS:
+        value = F.max(F.when(F.col("is_total"), F.col("Total")))
+    else:
+        value = F.coalesce(F.sum(stored.columns[-1]), F.lit(0))
+    return value.cast("decimal(38,2)")
+
+
+def nightly_refresh(records: DataFrame, rejects: DataFrame, form_fields: DataFrame, counties: DataFrame, out_dir: str,
+                    parallel: int = 4) -> DataFrame:
+    """Store the night's tables, each under its own name, and return their row counts and control totals.
+
+    ``records`` are the clean records and ``rejects`` the deliveries that cannot be
+    decoded.  Both are stored first; the rule violations and all reports are built
+    from the stored records, so they agree with each other.  Re-runs replace the tables.
+    """
+    out_dir = out_dir.rstrip("/")
+    stored = replace_table(records, f"{out_dir}/records")
+    dim = materialize(counties)
+
+    def counted(name: str, table: DataFrame, total=F.lit(None).cast("decimal(38,2)")) -> tuple:
+        return name, *table.agg(F.count(F.lit(1)), total).first()
+
+    def report(name: str) -> tuple:
+        table = replace_table(build_report(name, stored, dim), f"{out_dir}/{name}")
+        return counted(name, table, control_total(name, table))
+
+    found = validate_submissions(stored.select(*[c for c in stored.columns if c not in ("origin", "unresolved")]), form_fields)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        jobs = [pool.submit(counted, "records", stored),
+                pool.submit(lambda: counted("rejects", replace_table(rejects, f"{out_dir}/rejects"))),
+                pool.submit(lambda: counted("violations", replace_table(found, f"{out_dir}/violations"))),
+                *(pool.submit(report, name) for name in NIGHTLY)]
+        rows = [job.result() for job in jobs]
+    return stored.sparkSession.createDataFrame(rows, "table_name string, row_count bigint, total decimal(38,2)")
+
+
 def report_catalog_refresh(submissions: DataFrame, counties: DataFrame, out_dir: str,
                            parallel: int = 4) -> DataFrame:
     """Build every catalog report from one snapshot and store each as its own table.
