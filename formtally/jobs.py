@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formtally import form
 from formtally.operators import datasets
-from formtally.plans import (browse, clean, farmers, forecast, history, operations, records, refresh, reports,
+from formtally.plans import (browse, clean, erasure, farmers, forecast, history, operations, records, refresh, reports,
                              sales, validation, visitors)
 from formtally.session import materialize, warehouse_path
 from formtally.sources import export, ingest, payloads, tables
@@ -605,6 +605,15 @@ def record_history(spark: SparkSession, source_dir: str, out_dir: str | None = N
     return replace_table(history.with_validity(versions), path).drop(history.PAYLOAD)
 
 
+def forget_people(spark: SparkSession, source_dir: str, phones: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Erase the people with these phone numbers from records, history and raw deliveries; reports stay the same.
+
+    ``phones`` has a column ``phone``.  One row per record, with ``erased``.
+    """
+    versions = history.record_versions(_subs(spark, source_dir), _decoded(spark, source_dir))
+    return erasure.forget_people(versions, tables.payloads(spark, source_dir), phones, _out(spark, out_dir))
+
+
 def double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events entered twice as separate records, with the record each of them repeats."""
     return records.double_entries(materialize(_clean(spark, source_dir), "records"), tables.form_fields(spark, source_dir))

@@ -66,6 +66,18 @@ def _is_number(key: str) -> Column:
                   F.col("payload").rlike(rf'[{{,]\s*"\Q{key}\E"\s*:\s*-?[0-9]')).otherwise(F.lit(False))
 
 
+def stated_text(key: str) -> Column:
+    """The text a parsed delivery states for ``key``, also if its body broke off later."""
+    found = F.regexp_extract("payload", rf'"\Q{key}\E"\s*:\s*"([^"]*)"', 1)
+    return F.coalesce(_get(key), F.nullif(found, F.lit("")))
+
+
+def stated_id(payloads: DataFrame, name: str) -> DataFrame:
+    """Parsed deliveries with the record each belongs to as column ``name``, also if its body broke off later."""
+    found = F.regexp_extract("payload", r'"_id"\s*:\s*"?(-?[0-9]+)["\s,}]', 1)
+    return parse_bodies(payloads).withColumn(name, F.coalesce(typed_value("_id", "bigint"), found.try_cast("bigint")))
+
+
 def utc_datetime(text: Column) -> Column:
     """``yyyy-mm-ddThh:mm:ss`` read as UTC; NULL for any other text."""
     parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
