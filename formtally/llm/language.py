@@ -39,7 +39,8 @@ FEATURES = 1 << 16
 UNKNOWN = "und"
 _EPOCHS = 12
 _BLOCK = 128
-_CHUNK_WORDS = 1 << 18
+#: Bytes times languages that are read at a time; longer texts are read in sections.
+_READ = 1 << 22
 #: Words times languages that are learned from at a time.
 _PART = 1 << 22
 
@@ -156,6 +157,11 @@ class LanguageModel:
             total += np.add.reduceat(self.weights[row], firsts, axis=0)
         return np.exp(np.maximum(total - total.max(axis=1, keepdims=True), -20))
 
+    @property
+    def section(self) -> int:
+        """Bytes that are read at a time."""
+        return max(1 << 12, _READ // len(self.languages))
+
     def languages_of(self, texts: list[bytes]) -> list[tuple[str, float]]:
         """Language and score (its mean probability per word) of each text."""
         words = [Words(t) for t in texts]
@@ -171,13 +177,61 @@ class LanguageModel:
         found, _, _ = forward_backward(evidence, np.exp(self.moves), begins)
         lettered = np.concatenate([words[i].lettered() for i in filled])
         votes = np.add.reduceat(found * lettered[:, None], firsts)
-        votes /= np.maximum(np.add.reduceat(lettered.astype(float), firsts), 1)[:, None]
-        for i, vote in zip(filled.tolist(), votes):
-            if _has_letter(texts[i]):
-                best = int(vote.argmax())
-                out[i] = (self.languages[best], float(min(1.0, vote[best])))
+        counts = np.add.reduceat(lettered.astype(float), firsts)
+        for i, vote, count in zip(filled.tolist(), votes, counts):
+            out[i] = self._elected(vote, count, texts[i])
         return out
 
+    def language_of_long(self, text: bytes) -> tuple[str, float]:
+        """Language and score of a text of any length, as :meth:`languages_of` finds them, section by section.
+
+        What one section tells its neighbour is a weight per language, so it stands beside the
+        neighbour's words as one more word with that evidence.  Only a word longer than a
+        section counts as several.
+        """
+        parts, transitions = list(_sections(text, self.section)), np.exp(self.moves)
+
+        def read(part: bytes, before: list, after: list):
+            words = Words(part)
+            evidence = np.concatenate([*before, self._evidence(features(words), *gram_features(words)), *after])
+            begins = np.zeros(len(evidence), bool)
+            begins[0] = True
+            own = slice(len(before), len(before) + len(words))
+            return words, *(x[own] for x in forward_backward(evidence, transitions, begins))
+
+        later = [[]]
+        for part in parts[:0:-1]:
+            later.append([read(part, [], later[-1])[3][:1]])
+        votes, count, before = np.zeros(len(self.languages)), 0, []
+        for part in parts:
+            words, found, ahead, _ = read(part, before, later.pop())
+            before, lettered = [ahead[-1:]], words.lettered()
+            votes, count = votes + found[lettered].sum(axis=0), count + lettered.sum()
+        return self._elected(votes, count, text)
+
+    def _elected(self, votes: np.ndarray, count: float, text: bytes) -> tuple[str, float]:
+        if not _has_letter(text):
+            return UNKNOWN, 0.0
+        best = int(votes.argmax())
+        return self.languages[best], float(min(1.0, votes[best] / max(count, 1)))
+
+
+def _sections(text: bytes, size: int) -> Iterator[bytes]:
+    """The text in parts of up to ``size`` bytes that each hold a word, cut at white space where there is any."""
+    begin = 0
+    while begin < len(text):
+        end = begin + size
+        if end < len(text):
+            space = max(text.rfind(c, begin, end) for c in (b" ", b"\n", b"\t", b"\r", b"\v", b"\f"))
+            if space > begin:
+                end = space
+            else:
+                while text[end] & 0xC0 == 0x80:
+                    end -= 1
+        if text[begin:end].strip():
+            yield text[begin:end]
+        begin = end
+
 
 def _has_letter(text: bytes) -> bool:
     return any(map(str.isalpha, text[:64].decode("utf-8", "ignore"))) or \
@@ -219,11 +273,15 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             found, block, size = [], [], 0
             for text in batch.column("text").cast(pa.binary()):
-                block.append(text.as_py() or b"")
-                size += len(block[-1])
-                if size > 6 * _CHUNK_WORDS:
+                text = text.as_py() or b""
+                if size + len(text) > model.section:
                     found += model.languages_of(block)
                     block, size = [], 0
+                if len(text) > model.section:
+                    found.append(model.language_of_long(text))
+                else:
+                    block.append(text)
+                    size += len(text)
             found += model.languages_of(block)
             yield pa.record_batch([batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                                    pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])

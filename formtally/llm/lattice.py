@@ -22,6 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from copy import copy
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,9 @@ REFINEMENTS = 2
 _SPACE = "▁"
 _END = "</s>"
 _SLOT_BITS = 18
-_AT_ONCE = 50_000
+_AT_ONCE, _BYTES_AT_ONCE = 50_000, 1 << 24
+#: Characters of equally long words that are split at a time; only a single longer word is more.
+_CHARACTERS = 1 << 18
 _INDEXED = ("block bigint, doc_id bigint, trained boolean, ids array<int>, times array<int>, "
             "words array<binary>, uses array<bigint>")
 
@@ -98,38 +101,51 @@ class PieceLattice:
             np.copyto(found, numbers[slots], where=known[slots] == keys)
         return found
 
-    def _forward(self, codes: np.ndarray):
-        """Log sums of all splits up to each place, and the pieces that end there with their scores."""
+    def _ends(self, codes: np.ndarray):
+        """For a place in the words: the first place a piece that ends there can begin, these pieces and their scores."""
         sums, down = _hashes(codes)
         scores = np.append(self.scores, -np.inf)
-        ahead, arcs = np.zeros((len(codes), codes.shape[1] + 1)), []
-        for end in range(1, codes.shape[1] + 1):
+
+        def at(end: int) -> tuple[int, np.ndarray, np.ndarray]:
             begin = max(0, end - self._longest)
             before = sums[:, begin - 1:end - 1] if begin else np.pad(sums[:, :end - 1], ((0, 0), (1, 0)))
             pieces = self._find((sums[:, end - 1, None] - before) * down[begin:end])
             score = scores[pieces]
             for row in np.flatnonzero(pieces[:, -1] == len(self.pieces)):
                 score[row, -1] = self._bytes[list(chr(codes[row, end - 1]).encode("utf-8", "replace"))].sum()
+            return begin, pieces, score
+
+        return at
+
+    @staticmethod
+    def _forward(codes: np.ndarray, pieces_at) -> np.ndarray:
+        """Log sums of all splits up to each place."""
+        ahead = np.zeros((len(codes), codes.shape[1] + 1))
+        for end in range(1, codes.shape[1] + 1):
+            begin, _, score = pieces_at(end)
             ahead[:, end] = _log_sum(ahead[:, begin:end] + score)
-            arcs.append((begin, pieces, score))
-        return ahead, arcs
+        return ahead
 
     def log_chances(self, words: list[str]) -> np.ndarray:
         """Log probability of each word over all its splits."""
         out = np.empty(len(words))
         for rows, codes in _by_length(words):
-            out[rows] = self._forward(codes)[0][:, -1]
+            out[rows] = self._forward(codes, self._ends(codes))[:, -1]
         return out
 
     def expected(self, words: list[str], times: np.ndarray) -> np.ndarray:
         """How often each piece is expected in so many uses of the words."""
         total = np.zeros(len(self.pieces) + 1)
         for rows, codes in _by_length(words):
-            ahead, arcs = self._forward(codes)
+            pieces_at = self._ends(codes)
+            if codes.size <= _CHARACTERS:
+                # Both directions need them; a very long word finds them twice instead.
+                pieces_at = cache(pieces_at)
+            ahead = self._forward(codes, pieces_at)
             back = np.full(ahead.shape, -np.inf)
             back[:, -1] = 0
             for end in range(codes.shape[1], 0, -1):
-                begin, pieces, score = arcs[end - 1]
+                begin, pieces, score = pieces_at(end)
                 onward = score + back[:, end, None]
                 back[:, begin:end] = np.logaddexp(back[:, begin:end], onward)
                 share = np.exp(ahead[:, begin:end] + onward - ahead[:, -1:]) * times[rows, None]
@@ -143,12 +159,14 @@ def _codes(words: list[str]) -> np.ndarray:
 
 
 def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers and code points of the words, in groups of equal length, a word mark before each."""
+    """Row numbers and code points of the words, in groups of equal length and bounded size, a word mark before each."""
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     order = np.argsort(sizes, kind="stable")
     for rows in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
-        if len(rows):
-            yield rows, _codes([_SPACE + words[i] for i in rows])
+        step = max(1, _CHARACTERS // (1 + sizes[rows[0]])) if len(rows) else 1
+        for begin in range(0, len(rows), step):
+            some = rows[begin:begin + step]
+            yield some, _codes([_SPACE + words[i] for i in some])
 
 
 def _hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,13 +186,14 @@ def _log_sum(values: np.ndarray) -> np.ndarray:
 
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """Words and counts of several batches at a time."""
-    words, counts = [], []
+    words, counts, size = [], [], 0
     for batch in batches:
         words += batch.column("word").to_pylist()
         counts.append(batch.column("n").to_numpy())
-        if len(words) >= _AT_ONCE:
+        size += batch.nbytes
+        if len(words) >= _AT_ONCE or size >= _BYTES_AT_ONCE:
             yield words, np.concatenate(counts)
-            words, counts = [], []
+            words, counts, size = [], [], 0
     if words:
         yield words, np.concatenate(counts)
 

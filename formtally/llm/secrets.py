@@ -43,6 +43,8 @@ FIT_FINDINGS = 4_000
 RECALL = 0.98
 _FILTERS, _WIDTH, _EPOCHS = 24, 5, 12
 _CLASSES = 128
+#: Characters the network looks at in one go; a longer run is read in pieces.
+_PIECE = 1 << 15
 
 
 class Span(NamedTuple):
@@ -79,6 +81,21 @@ def in_context(text: str, start: int, end: int) -> str:
     return f"{before}\1{text[start:end]}\2{text[end:end + _CONTEXT].ljust(_CONTEXT, chr(0))}"
 
 
+def _pieces(examples: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Examples in groups of bounded size, long ones cut so that every window lies in exactly one piece."""
+    owners, pieces, size = [], [], 0
+    for owner, example in enumerate(examples):
+        for begin in range(0, len(example) - _WIDTH + 1, _PIECE - _WIDTH + 1):
+            owners.append(owner)
+            pieces.append(example[begin:begin + _PIECE])
+            size += len(pieces[-1])
+            if size >= _PIECE:
+                yield np.array(owners), pieces
+                owners, pieces, size = [], [], 0
+    if pieces:
+        yield np.array(owners), pieces
+
+
 class KeyNetwork:
     """Convolution over characters, the strongest response of each filter, and a logistic output."""
 
@@ -97,30 +114,44 @@ class KeyNetwork:
                 self._learn([examples[i] for i in used[begin:begin + 64]], labels[used[begin:begin + 64]], squares)
         self._calibrate(self._raw([examples[i] for i in held]), labels[held])
 
-    def _respond(self, examples: list[str]):
-        codes = np.frombuffer("".join(examples).encode("utf-32-le"), np.uint32)
-        codes = np.minimum(codes, _CLASSES - 1).astype(np.int64)
-        sizes = np.fromiter(map(len, examples), np.int64, len(examples))
-        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-        reach = len(codes) - _WIDTH + 1
-        response = sum(self.filters[k][codes[k:k + reach]] for k in range(_WIDTH)) + self.shift
-        # A window must not run into the next example.
-        last = np.concatenate([np.arange(s + n - _WIDTH + 1, s + n) for s, n in zip(starts, sizes)])
-        response[last[last < reach]] = -np.inf
-        return codes, starts, sizes, response, np.maximum(np.maximum.reduceat(response, starts), 0)
+    def _strongest(self, examples: list[str], windows: list | None = None) -> np.ndarray:
+        """The strongest response of each filter in each example, 0 at least.
+
+        Adds to ``windows`` where the strongest of each piece are: example, filter, response, characters.
+        """
+        strongest = np.zeros((len(examples), _FILTERS))
+        for owners, pieces in _pieces(examples):
+            codes = np.frombuffer("".join(pieces).encode("utf-32-le", "surrogatepass"), np.uint32)
+            codes = np.minimum(codes, _CLASSES - 1).astype(np.int64)
+            sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+            reach = len(codes) - _WIDTH + 1
+            response = sum(self.filters[k][codes[k:k + reach]] for k in range(_WIDTH)) + self.shift
+            # A window must not run into the next piece.
+            last = np.concatenate([np.arange(s + n - _WIDTH + 1, s + n) for s, n in zip(starts, sizes)])
+            response[last[last < reach]] = -np.inf
+            best = np.maximum.reduceat(response, starts)
+            np.maximum.at(strongest, owners, best)
+            if windows is not None:
+                piece = np.repeat(np.arange(len(sizes)), sizes)[:reach]
+                at, which = np.nonzero((response == best[piece]) & (response > 0))
+                windows.append((owners[piece[at]], which, response[at, which], codes[at[:, None] + np.arange(_WIDTH)]))
+        return strongest
 
     def _raw(self, examples: list[str]) -> np.ndarray:
-        return self._respond(examples)[4] @ self.out + self.bias
+        return self._strongest(examples) @ self.out + self.bias
 
     def _learn(self, examples: list[str], labels: np.ndarray, squares: list) -> None:
-        codes, starts, sizes, response, pooled = self._respond(examples)
+        windows: list = []
+        pooled = self._strongest(examples, windows)
         wrong = (1 / (1 + np.exp(-(pooled @ self.out + self.bias))) - labels) / len(labels)
-        owner = np.repeat(np.arange(len(sizes)), sizes)[:len(response)]
-        at, which = np.nonzero((response == pooled[owner]) & (pooled[owner] > 0))
-        flow = wrong[owner[at]] * self.out[which]
+        owner, which, response, codes = (np.concatenate(part) for part in zip(*windows))
+        top = response == pooled[owner, which]
+        owner, which, codes = owner[top], which[top], codes[top]
+        flow = wrong[owner] * self.out[which]
         filters = np.zeros_like(self.filters)
         for k in range(_WIDTH):
-            np.add.at(filters[k], (codes[at + k], which), flow)
+            np.add.at(filters[k], (codes[:, k], which), flow)
         steps = (filters, np.bincount(which, flow, _FILTERS), wrong @ pooled, wrong.sum())
         for i, (name, step) in enumerate(zip(("filters", "shift", "out", "bias"), steps)):
             squares[i] = squares[i] + step ** 2
@@ -144,8 +175,7 @@ class KeyNetwork:
 
     def accepts(self, examples: list[str]) -> np.ndarray:
         """Which candidates in context are keys."""
-        return np.concatenate([self.chances_of(self._raw(examples[i:i + 512])) >= self.threshold
-                               for i in range(0, len(examples), 512)]) if examples else np.zeros(0, bool)
+        return self.chances_of(self._raw(examples)) >= self.threshold
 
 
 def fit(docs: DataFrame, fit_findings: int = FIT_FINDINGS) -> KeyNetwork | None:
