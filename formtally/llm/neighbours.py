@@ -105,9 +105,10 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
     ``is_query`` is a condition on ``vec_id``.  A row is no neighbour of itself;
     ties go to the smaller id.  Vectors that are null, zero or hold null or
     non-finite parts take no part, and vectors of different length never meet.
-    A query with fewer than ``k`` other rows gets them all.
+    A query with fewer than ``k`` other rows gets them all.  A repeated row counts once,
+    and of different vectors with one id the smallest, part by part, stands for it.
     """
-    rows = materialize(given(table, vec_id, vector), "vectors")
+    rows = _one_each(materialize(given(table, vec_id, vector), "vectors"))
     # Equal vectors are searched once; of each, the k+1 smallest ids can matter.
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     classes = materialize(rows.withColumn("place", place).where(F.col("place") <= k + 1)
@@ -164,6 +165,13 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_i
             .select("query_id", (F.col("rank") + 1).alias("rank"), "n.vec_id", "n.score"))
 
 
+def _one_each(rows: DataFrame) -> DataFrame:
+    """One vector for each id.  Only the vectors of repeated ids are shuffled."""
+    repeated = materialize(rows.groupBy("vec_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("vec_id"), "repeated")
+    return rows.join(repeated, "vec_id", "left_anti").unionByName(
+        rows.join(repeated, "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector").alias("vector")))
+
+
 def _rotations(classes: DataFrame, fit_rows: int) -> dict[int, np.ndarray]:
     """Learned rotations for each length of vector."""
     rows = drawn(classes.select("vector", "class"), fit_rows, "class").collect()

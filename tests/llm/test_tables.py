@@ -57,6 +57,22 @@ def test_nearest_vectors(spark):
         assert np.allclose([s for _, s in found], cosines[query][want])
 
 
+def test_repeated_ids_still_get_their_neighbours(spark):
+    draw = np.random.default_rng(12)
+    rows = [(i, draw.standard_normal(8).tolist()) for i in range(40)]
+    again = [(0, draw.standard_normal(8).tolist()) for _ in range(2)] + [(3, draw.standard_normal(8).tolist())] + rows[5:20]
+
+    def found(of):
+        table = spark.createDataFrame(of, "vec_id bigint, embedding array<double>")
+        return sorted(map(tuple, neighbours.nearest(table, F.col("vec_id") % 20 == 0, k=5).collect()))
+
+    smallest: dict = {}
+    for i, vector in rows + again:
+        smallest[i] = min(vector, smallest.get(i, vector))
+    got = found(rows + again)
+    assert got == found(list(smallest.items())) and [r[:2] for r in got] == [(q, n) for q in (0, 20) for n in range(1, 6)]
+
+
 def test_trees_judge_addresses_without_a_rule(spark):
     # Made-up addresses: what is bad has long numbers and parameters, whatever the suffix.
     draw = np.random.default_rng(11)
