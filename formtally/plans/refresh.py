@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formtally import form
@@ -39,7 +39,7 @@ def merge_versions(current: DataFrame, batch: DataFrame, undated: bool = False)
     earlier), so merging batches one by one equals merging them at once.
     Batch rows without ``submitted_at`` are ignored, or with ``undated`` rank
     before all others as the oldest.  ``origin`` tells whether
-    the winner came from the export or a delivery.
+    the winner came from the export or a delivery.  ``current`` has one row per record.
     """
     hidden = ("origin", BUCKET, PAYLOAD)
     columns = [c for c in current.columns if c not in hidden]
@@ -48,16 +48,22 @@ def merge_versions(current: DataFrame, batch: DataFrame, undated: bool = False)
     table = current.select(*columns, origin.alias("origin"), payload.alias(PAYLOAD))
     fresh = (batch if undated else batch.where(F.col(TS).isNotNull())).select(
         *columns, F.lit("payload").alias("origin"), F.col("payload_id").alias(PAYLOAD))
-    candidates = table.unionByName(fresh)
-    # Rank by time, then delivery over export, then delivery id.  max_by is
-    # combined map-side, so many retried copies of one record are reduced
-    # inside each task before the shuffle on submission_id.
-    rank = F.struct(F.col(TS), (F.col("origin") == "payload").alias("__is_payload"),
-                    F.coalesce(F.col(PAYLOAD), F.lit(-1)).alias("__payload"))
     rest = [c for c in columns if c != ID] + ["origin", PAYLOAD]
-    newest = candidates.groupBy(ID).agg(F.max_by(F.struct(*rest), rank).alias("__newest"))
-    return newest.select(ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(
-        *columns, "origin", PAYLOAD)
+
+    def rank(value) -> Column:
+        """By time, then delivery over export, then delivery id."""
+        return F.struct(value(TS), value("origin") == "payload", F.coalesce(value(PAYLOAD), F.lit(-1)))
+
+    # max_by is combined map-side, so many retried copies of one record are reduced
+    # inside each task before the shuffle on submission_id.
+    newest = fresh.groupBy(ID).agg(F.max_by(F.struct(*rest), rank(F.col)).alias("__new"))
+    # The table holds each record once, so it is joined, not grouped again: one that is
+    # already partitioned by record is neither shuffled nor sorted a second time.
+    both = table.select(ID, F.struct(*rest).alias("__old")).join(newest, ID, "full_outer")
+    old, new = F.col("__old"), F.col("__new")
+    replaced = new.isNotNull() & (old.isNull() | (rank(new.getField) >= rank(old.getField)))
+    return both.select(ID, F.when(replaced, new).otherwise(old).alias("__newest")).select(
+        ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(*columns, "origin", PAYLOAD)
 
 
 def upsert_submission_batch(records_path: str, batch: DataFrame, schema=None, undated: bool = False) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 import csv
 import glob
 import os
+from datetime import datetime
 
 import pytest
 
 from pyspark.sql import functions as F
 
 from formtally.plans import refresh, reports
+from formtally.plans.records import latest_versions
 from formtally.sources import export, ingest, tables
 
 
@@ -131,3 +133,15 @@ def test_catalog_tables_equal_direct_reports_on_odd_rows(spark, odd, workdir):
         direct = refresh.build_report(name, subs, counties)
         stored = spark.read.parquet(os.path.join(workdir, name)).select(*direct.columns)
         assert rows(stored) == rows(direct), name
+
+
+def test_merging_does_not_shuffle_current_records_again(spark):
+    early, late = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    rows = spark.createDataFrame([(1, early, "a"), (1, late, "b"), (2, early, "c"), (2, early, "c"), (3, late, "d")],
+                                 "submission_id bigint, submitted_at timestamp, Remarks string")
+    batch = spark.createDataFrame([(7, 1, early, "older"), (8, 2, early, "tie"), (9, 2, early, None), (6, 4, late, "new")],
+                                  "payload_id bigint, submission_id bigint, submitted_at timestamp, Remarks string")
+    merged = refresh.merge_versions(latest_versions(rows), batch)
+    got = {r["submission_id"]: (r["Remarks"], r["origin"], r[refresh.PAYLOAD]) for r in merged.collect()}
+    assert got == {1: ("b", "export", None), 2: (None, "payload", 9), 3: ("d", "export", None), 4: ("new", "payload", 6)}
+    assert "Exchange" not in merged._jdf.queryExecution().executedPlan().toString().split("Join")[0]
