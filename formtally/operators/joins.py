@@ -1,8 +1,8 @@
 """Joins against small dimension tables.
 
-No join here forces a broadcast.  Spark broadcasts a side whose measured bytes
-lie below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both otherwise,
-splitting skewed partitions.
+No join here forces a broadcast of data that grows.  Spark broadcasts a side whose
+measured bytes lie below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both
+otherwise, splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from formtally.functions.text import fold_upper
 
+# Most rows of the bitmap that ``set_apart`` broadcasts; each marks 64 hash cells.
+MARK_ROWS = 1 << 20
+
+
 def natural_left_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left outer join on all shared column names; NULL keys match each other."""
     shared = [c for c in left.columns if c in right.columns]
@@ -39,6 +43,26 @@ def match_county(df: DataFrame, counties: DataFrame, typed: str, out: str = "cou
     return joined.withColumn(out, value).drop("__county_key")
 
 
+def set_apart(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose ``key`` may occur in ``keys``, and those whose ``key`` surely does not.
+
+    Wide rows that need no partner thus stay where they are, and only the others have
+    to be shuffled.  The keys are marked in a bitmap of fixed size, so what is broadcast
+    does not grow with the data; the more keys, the more rows land in the first part
+    without need.  Both parts read ``rows``.
+    """
+    def cell(column: str) -> tuple:
+        place = F.pmod(F.xxhash64(column), F.lit(64 * MARK_ROWS))
+        return F.floor(place / 64).cast("bigint"), (place % 64).cast("int")
+
+    line, bit = cell(key)
+    marks = keys.groupBy(line.alias("__line")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("__marks"))
+    marked = rows.join(F.broadcast(marks), line == F.col("__line"), "left")
+    found = F.coalesce(F.getbit("__marks", bit) == 1, F.lit(False))
+    return marked.where(found).select(*rows.columns), marked.where(~found).select(*rows.columns)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the keys appear once, from ``left``.
 

@@ -18,6 +18,7 @@ from formtally import form
 from formtally.functions.calendar import utc_date
 from formtally.functions.text import fold_casefold, fold_lower, fold_upper
 from formtally.operators.aggregates import lower_median_by
+from formtally.operators.joins import set_apart
 from formtally.sources.form_schema import read_fields
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
@@ -27,7 +28,9 @@ def latest_versions(df: DataFrame, columns: list | None = None) -> DataFrame:
     """One row per record: the version with the greatest ``submitted_at``.
 
     Rows equal in (submission_id, submitted_at) are identical copies, so any
-    one of the newest rows will do.  ``max_by`` is combined map-side, so even
+    one of the newest rows will do.  The ids are counted first: a record with a
+    single row is its own latest version, and that row is neither sorted nor
+    shuffled.  For the others ``max_by`` is combined map-side, so even
     a group of copies holding a large share of all rows is reduced inside
     each task before the shuffle on submission_id.  ``columns`` keeps only
     those columns (plus the key and time) so the shuffle carries no more;
@@ -36,6 +39,18 @@ def latest_versions(df: DataFrame, columns: list | None = None) -> DataFrame:
     """
     if columns is not None:
         df = df.select(ID, TS, *[c for c in columns if c not in (ID, TS)])
+    several, single = set_apart(df, repeated_ids(df), ID)
+    return newest_rows(several).unionByName(single)
+
+
+def repeated_ids(df: DataFrame) -> DataFrame:
+    """Ids of the records with more than one row, or with no submission time."""
+    counted = df.groupBy(ID).agg(F.count(F.lit(1)).alias("rows"), F.count(TS).alias("timed"))
+    return counted.where("rows > 1 or timed = 0").select(ID)
+
+
+def newest_rows(df: DataFrame) -> DataFrame:
+    """One row per record, found by grouping all rows of ``df``."""
     rest = [c for c in df.columns if c != ID]
     newest = df.groupBy(ID).agg(F.max_by(F.struct(*rest), TS).alias("__newest"))
     return newest.select(ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(*df.columns)
