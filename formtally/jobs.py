@@ -17,7 +17,7 @@ from formtally import form
 from formtally.operators import datasets
 from formtally.plans import (browse, clean, erasure, farmers, forecast, history, operations, records, refresh, reports,
                              sales, validation, visitors)
-from formtally.session import materialize, warehouse_path
+from formtally.session import discard, materialize, warehouse_path
 from formtally.sources import export, ingest, payloads, tables
 from formtally.sources.store import replace_table, table_complete, table_exists
 from formtally.streaming import deliveries
@@ -578,7 +578,7 @@ def upsert_submission_batch(spark: SparkSession, source_dir: str, out_dir: str |
     """Seed the records table from the export, then merge all decoded deliveries into it."""
     path = f"{_out(spark, out_dir)}/records"
     refresh.store_records(records.latest_versions(_subs(spark, source_dir)), path)
-    return refresh.upsert_submission_batch(path, _decoded(spark, source_dir))
+    return refresh.upsert_submission_batch(path, materialize(_decoded(spark, source_dir), "decoded"))
 
 
 def _decoded(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -588,7 +588,7 @@ def _decoded(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def record_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each later version of a record changed, field by field, in exports and deliveries."""
-    return history.record_change_log(_subs(spark, source_dir), _decoded(spark, source_dir))
+    return history.record_change_log(_subs(spark, source_dir), materialize(_decoded(spark, source_dir), "decoded"))
 
 
 def record_history(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -597,12 +597,15 @@ def record_history(spark: SparkSession, source_dir: str, out_dir: str | None = N
     With an ``out_dir`` that holds a history, new versions are added to it; the same
     input adds nothing.
     """
-    versions = history.record_versions(_subs(spark, source_dir), _decoded(spark, source_dir))
+    versions = history.record_versions(_subs(spark, source_dir), materialize(_decoded(spark, source_dir), "decoded"))
     path = f"{_out(spark, out_dir)}/record_history"
     if out_dir and table_exists(spark, path):
         earlier = spark.read.parquet(path).select(*versions.columns)
         versions = history.distinct_versions(earlier.unionByName(versions))
-    return replace_table(history.with_validity(versions), path).drop(history.PAYLOAD)
+    versions = materialize(versions, "versions")
+    stored = replace_table(history.with_validity(versions), path).drop(history.PAYLOAD)
+    discard(versions)
+    return stored
 
 
 def forget_people(spark: SparkSession, source_dir: str, phones: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -610,7 +613,7 @@ def forget_people(spark: SparkSession, source_dir: str, phones: DataFrame, out_d
 
     ``phones`` has a column ``phone``.  One row per record, with ``erased``.
     """
-    versions = history.record_versions(_subs(spark, source_dir), _decoded(spark, source_dir))
+    versions = history.record_versions(_subs(spark, source_dir), materialize(_decoded(spark, source_dir), "decoded"))
     return erasure.forget_people(versions, tables.payloads(spark, source_dir), phones, _out(spark, out_dir))
 
 
@@ -633,8 +636,8 @@ def clean_records_table(spark: SparkSession, source_dir: str, out_dir: str | Non
 
 
 def _clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    merged = refresh.merge_versions(records.latest_versions(_subs(spark, source_dir)),
-                                    _decoded(spark, source_dir)).drop(refresh.PAYLOAD)
+    merged = refresh.merge_exports(_subs(spark, source_dir),
+                                   materialize(_decoded(spark, source_dir), "decoded")).drop(refresh.PAYLOAD)
     return clean.official_spellings(merged, tables.form_fields(spark, source_dir), tables.counties(spark, source_dir))
 
 

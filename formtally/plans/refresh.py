@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from formtally import form
 from formtally.functions.calendar import utc_instant
 from formtally.operators.datasets import filter_section
-from formtally.operators.joins import null_safe_join
+from formtally.operators.joins import null_safe_join, set_apart
 from formtally.plans import reports
+from formtally.plans.records import newest_rows, repeated_ids
 from formtally.plans.validation import validate_submissions
 from formtally.session import materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
@@ -57,13 +58,24 @@ def merge_versions(current: DataFrame, batch: DataFrame, undated: bool = False)
     # max_by is combined map-side, so many retried copies of one record are reduced
     # inside each task before the shuffle on submission_id.
     newest = fresh.groupBy(ID).agg(F.max_by(F.struct(*rest), rank(F.col)).alias("__new"))
-    # The table holds each record once, so it is joined, not grouped again: one that is
-    # already partitioned by record is neither shuffled nor sorted a second time.
+    # The table holds each record once, so it is joined, not grouped again, and records
+    # that the batch does not bring stay where they are.
+    table, unchanged = set_apart(table, fresh.select(ID), ID)
     both = table.select(ID, F.struct(*rest).alias("__old")).join(newest, ID, "full_outer")
     old, new = F.col("__old"), F.col("__new")
     replaced = new.isNotNull() & (old.isNull() | (rank(new.getField) >= rank(old.getField)))
     return both.select(ID, F.when(replaced, new).otherwise(old).alias("__newest")).select(
-        ID, *[F.col("__newest")[c].alias(c) for c in rest]).select(*columns, "origin", PAYLOAD)
+        ID, *[F.col("__newest")[c].alias(c) for c in rest]).unionByName(unchanged).select(*columns, "origin", PAYLOAD)
+
+
+def merge_exports(submissions: DataFrame, batch: DataFrame) -> DataFrame:
+    """What :func:`merge_versions` gives for the latest exported versions and a decoded batch.
+
+    An exported row that is alone with its id is taken as it is.
+    """
+    several, single = set_apart(submissions, repeated_ids(submissions).unionByName(batch.select(ID)), ID)
+    single = single.withColumns({"origin": F.lit("export"), PAYLOAD: F.lit(None).cast("bigint")})
+    return merge_versions(materialize(newest_rows(several), "repeated"), batch).unionByName(single)
 
 
 def upsert_submission_batch(records_path: str, batch: DataFrame, schema=None, undated: bool = False) -> DataFrame:
