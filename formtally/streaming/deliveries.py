@@ -60,7 +60,7 @@ def ingest_handler(form_fields: DataFrame, records_path: str, quarantine_path: s
         batch = materialize(batch)
         rejects = quarantine_bad_payloads(batch).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(rejects, quarantine_path, ("batch_id",))
-        upsert_submission_batch(records_path, decode_submission_payloads(batch, fields))
+        upsert_submission_batch(records_path, materialize(decode_submission_payloads(batch, fields), "decoded"))
 
     return handle
 
