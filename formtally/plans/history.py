@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from formtally import form
 from formtally.functions.calendar import month_start, utc_date
 from formtally.operators.datasets import cell_text
+from formtally.operators.joins import set_apart
+from formtally.plans.records import repeated_ids
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
 # The delivery a version came in (NULL for exported rows).
@@ -46,12 +48,14 @@ def record_versions(submissions: DataFrame, deliveries: DataFrame) -> DataFrame:
     ``deliveries`` are decoded deliveries; those without a submission time have no
     place among the versions.  Of versions sent at the same time a delivery counts
     before an exported row, and the later delivery first.  Copies are reduced
-    inside each task before any shuffle.
+    inside each task before any shuffle; exported rows that are alone with their id
+    are not shuffled at all.
     """
     exported = submissions.withColumns({"origin": F.lit("export"), PAYLOAD: F.lit(None).cast("bigint")})
-    return distinct_versions(exported.unionByName(
-        deliveries.where(F.col(TS).isNotNull()).withColumn("origin", F.lit("payload"))
-        .withColumnRenamed("payload_id", PAYLOAD).select(*exported.columns)))
+    delivered = (deliveries.where(F.col(TS).isNotNull()).withColumn("origin", F.lit("payload"))
+                 .withColumnRenamed("payload_id", PAYLOAD).select(*exported.columns))
+    several, single = set_apart(exported, repeated_ids(submissions).unionByName(delivered.select(ID)), ID)
+    return distinct_versions(several.unionByName(delivered)).unionByName(single)
 
 
 def distinct_versions(versions: DataFrame) -> DataFrame:
@@ -63,9 +67,15 @@ def distinct_versions(versions: DataFrame) -> DataFrame:
 
 
 def with_validity(versions: DataFrame) -> DataFrame:
-    """Adds ``version``, from 1 by submission time, and ``valid_to``, when the next version took over."""
+    """Adds ``version``, from 1 by submission time, and ``valid_to``, when the next version took over.
+
+    Only records with several versions are sorted.  ``versions`` is read more than once,
+    so it should be a stored table.
+    """
     by_time = Window.partitionBy(ID).orderBy(TS)
-    return versions.withColumns({"version": F.row_number().over(by_time), "valid_to": F.lead(TS).over(by_time)})
+    several, single = set_apart(versions, repeated_ids(versions), ID)
+    return several.withColumns({"version": F.row_number().over(by_time), "valid_to": F.lead(TS).over(by_time)}).unionByName(
+        single.withColumns({"version": F.lit(1), "valid_to": F.lit(None).cast(versions.schema[TS].dataType)}))
 
 
 def as_of(history: DataFrame, moment: Column) -> DataFrame:
