@@ -97,6 +97,8 @@ def record_change_log(submissions: DataFrame, deliveries: DataFrame) -> DataFram
     no place among the versions and are left out.  Of versions sent at the same
     time a delivery counts before an exported row, the later delivery first.
     """
+    # A row that is alone with its id changed nothing.
+    submissions, _ = set_apart(submissions, repeated_ids(submissions).unionByName(deliveries.select(ID)), ID)
     names = submissions.columns
     tracked = names[names.index("Section"):]
     kept = [ID, TS, "submitted_by", *tracked]
