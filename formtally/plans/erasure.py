@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formtally import form
-from formtally.operators.joins import null_safe_join
+from formtally.operators.joins import null_safe_join, set_apart
 from formtally.plans import history
 from formtally.plans.farmers import farmer_identity_clusters
 from formtally.plans.refresh import BUCKET, read_records, record_bucket
@@ -46,9 +46,11 @@ def records_to_erase(versions: DataFrame, phones: DataFrame) -> DataFrame:
 
 def without_people(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """``rows`` with the personal columns emptied where the record is in ``erased``; ``erased`` tells where."""
-    marked = null_safe_join(rows, erased.withColumn("erased", F.lit(True)), [ID], "left")
+    asked, others = set_apart(rows, erased, ID)
+    marked = null_safe_join(asked, erased.withColumn("erased", F.lit(True)), [ID], "left")
     marked = marked.withColumn("erased", F.coalesce("erased", F.lit(False)))
-    return marked.withColumns({c: F.when(~F.col("erased"), F.col(c)) for c in ERASED})
+    return marked.withColumns({c: F.when(~F.col("erased"), F.col(c)) for c in ERASED}).unionByName(
+        others.withColumn("erased", F.lit(False)))
 
 
 def other_deliveries(payloads: DataFrame, erased: DataFrame, phones: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def forget_people(versions: DataFrame, payloads: DataFrame, phones: DataFrame, o
     """
     out_dir = out_dir.rstrip("/")
     phones = materialize(phones.select(F.col("phone").cast("string")).where("phone is not null").distinct(), "phones")
-    every = materialize(history.with_validity(versions), "history")
+    distinct = materialize(versions, "versions")
+    every = materialize(history.with_validity(distinct), "history")
+    discard(distinct)
     erased = replace_table(records_to_erase(every, phones), f"{out_dir}/erased_records")
     kept = replace_table(without_people(every, erased).drop("erased"), f"{out_dir}/record_history")
     discard(every)
