@@ -8,6 +8,9 @@ written before the next stage starts, which removes the tables behind it:
 3. ``secrets``: passwords, keys and tokens are masked in the texts.
 4. ``mixture``: sources are mixed to target weights.
 5. ``packing``: texts become token sequences of fixed length.
+
+Stages hand whole texts to Python, so they lower the session's Arrow batch size to
+``TEXTS_AT_ONCE`` rows.  It stays lowered, as results are computed after a stage returns.
 """
 
 from __future__ import annotations
@@ -22,15 +25,24 @@ from formtally.llm import mixing, packing, quality, secrets, simhash
 from formtally.llm.tokens import definition_of
 from formtally.session import discard, materialize, remove_scratch, scratch_tables
 
+#: Most texts in one Arrow batch.  Spark and its Python workers each hold a few batches per task.
+TEXTS_AT_ONCE = 1024
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _behind_last_stage: set[str] = set()
 
 
 def _stage(work):
-    """A stage that first removes the scratch tables of the one before it, unless ``docs`` still reads them."""
+    """A stage that first removes the scratch tables of the one before it, unless ``docs`` still reads them.
+
+    Its texts go to Python in small batches.
+    """
     @wraps(work)
     def stage(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
         remove_scratch(_behind_last_stage, but_of=docs)
         _behind_last_stage.clear()
+        if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= TEXTS_AT_ONCE:
+            spark.conf.set(_BATCH_ROWS, TEXTS_AT_ONCE)
         before = scratch_tables()
         out = work(spark, docs, source_dir)
         _behind_last_stage.update(scratch_tables() - before)

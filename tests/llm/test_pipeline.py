@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,3 +36,19 @@ def test_documents_with_missing_or_repeated_ids_stay(spark):
     assert sum(len(r["text"].split()) for r in mixed) == 1.5 * 6 * 40
     whole = Counter((r["doc_id"], r["text"]) for r in mixed if len(r["text"].split()) == 40)
     assert whole.keys() == set(zip(ids, texts)) and max(whole.values()) <= 2
+
+
+def test_stages_hand_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        yield from (pa.record_batch([pa.array([len(b)], pa.int64())], ["rows"]) for b in batches)
+
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    stage = corpus_pipeline._stage(lambda spark, docs, source_dir: docs.mapInArrow(sizes, "rows bigint"))
+    try:
+        for given, most in (("10000", 1024), ("0", 1024), ("100", 100)):
+            spark.conf.set(setting, given)
+            rows = [r["rows"] for r in stage(spark, spark.range(0, 3000, 1, 1), "").collect()]
+            assert sum(rows) == 3000 and max(rows) == most
+    finally:
+        spark.conf.set(setting, before)
