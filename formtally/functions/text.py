@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 
 def strip(text: Column) -> Column:
-    """Remove leading and trailing white space of any kind, no-break spaces included."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, no-break spaces included.
+
+    Text that begins and ends with a visible ASCII character has none, so it is
+    not searched.
+    """
+    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(bare, text).otherwise(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def upper_key(text: Column) -> Column:

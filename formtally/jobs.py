@@ -619,7 +619,7 @@ def forget_people(spark: SparkSession, source_dir: str, phones: DataFrame, out_d
 
 def double_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events entered twice as separate records, with the record each of them repeats."""
-    return records.double_entries(materialize(_clean(spark, source_dir), "records"), tables.form_fields(spark, source_dir))
+    return records.double_entries(_clean(spark, source_dir), tables.form_fields(spark, source_dir))
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from formtally.functions.calendar import utc_date
 from formtally.functions.text import fold_casefold, fold_lower, fold_upper
 from formtally.operators.aggregates import lower_median_by
 from formtally.operators.joins import set_apart
+from formtally.session import materialize
 from formtally.sources.form_schema import read_fields
 
 ID, TS = form.RECORD_ID, form.VERSION_TIME
@@ -209,8 +210,8 @@ def double_entries(records: DataFrame, form_fields: DataFrame) -> DataFrame:
     agree: text without its outer white space and case, other values exactly.
     Records that lack a required field say too little to tell.  The earliest
     record of an event is the original (the smaller id among equals); once the
-    others are removed, nothing is found.  Events are compared by digest, and
-    the original is found inside each task before any shuffle.
+    others are removed, nothing is found.  Events are compared by digest, which is
+    computed once; only rows whose digest may occur again are grouped and joined.
     """
     by_section: dict = {}
     for field in read_fields(form_fields):
@@ -219,16 +220,22 @@ def double_entries(records: DataFrame, form_fields: DataFrame) -> DataFrame:
 
     def told(field) -> Column:
         value = F.col(field.name)
-        text = fold_lower(value) if field.sql_type == "string" else value.cast("string")
+        return fold_lower(value) if field.sql_type == "string" else value.cast("string")
+
+    def sized(text: Column) -> Column:
         return F.coalesce(F.concat(F.length(text), F.lit(":"), text), F.lit("-"))
 
     event, complete = F.lit(None).cast("string"), F.lit(False)
     for section, fields in by_section.items():
         own = F.col("Section") == section
-        event = F.when(own, F.sha2(F.concat(F.lit(f"{section} "), *map(told, fields)), 256)).otherwise(event)
+        values = F.array_join(F.transform(F.array(*map(told, fields)), sized), "")
+        event = F.when(own, F.sha2(F.concat(F.lit(f"{section} "), values), 256)).otherwise(event)
         filled = reduce(and_, [F.col(f.name).isNotNull() for f in fields if f.required], F.lit(True))
         complete = F.when(own, filled).otherwise(complete)
-    rows = records.where(complete).select(ID, TS, "submitted_by", "Section", event.alias("event"))
+    rows = materialize(records.where(complete).select(ID, TS, "submitted_by", "Section", F.unhex(event).alias("event")),
+                       "events").withColumn("mark", F.xxhash64("event"))
+    marks = rows.groupBy("mark").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    rows, _ = set_apart(rows, marks, "mark")
     first = rows.groupBy("event").agg(F.count(F.lit(1)).alias("entries"),
                                       F.min(F.struct(TS, ID, "submitted_by")).alias("original"))
     repeated = rows.join(first.where(F.col("entries") > 1), "event").where(F.col(ID) != F.col("original")[ID])

@@ -44,6 +44,15 @@ def test_folding_keys(spark):
     assert tuple(got[2]) == (None, None, None)
 
 
+def test_every_white_space_is_stripped_and_nothing_else(spark):
+    edges = [chr(c) for c in range(1, 0x3100)]
+    df = spark.createDataFrame([(e, f"{e}a b{e}") for e in edges] + [("\r\n", " \r\na b\r\n"), ("", "")], "edge string, s string")
+    got = {r["edge"]: r["t"] for r in df.select("edge", text.strip(F.col("s")).alias("t")).collect()}
+    # Python also strips the separators U+001C to U+001F, which are no white space in Unicode.
+    space = {e for e in edges if e.isspace() and not "\x1c" <= e <= "\x1f"} | {"\r\n"}
+    assert got == {e: "a b" if e in space else f"{e}a b{e}" for e in [*edges, "\r\n"]} | {"": ""}
+
+
 def test_strict_and_lenient_sums(spark):
     df = spark.createDataFrame([("a", 1), ("a", None), ("b", 2), ("b", 3), ("c", None)], "k string, v bigint")
     got = {r["k"]: (r["s"], r["l"]) for r in df.groupBy("k").agg(

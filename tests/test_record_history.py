@@ -62,6 +62,11 @@ def test_double_entries_are_found_and_gone_once_removed(spark, odd):
     assert records.double_entries(left, fields).count() == 0
 
 
+def test_events_are_digested_once(spark, odd):
+    found = records.double_entries(tables.submissions(spark, odd), tables.form_fields(spark, odd))
+    assert "sha2(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_nightly_run_agrees_with_itself(spark, sf001, workdir):
     night = {r["table_name"]: r for r in jobs.nightly_refresh(spark, sf001, out_dir=workdir).collect()}
     again = {r["table_name"]: r for r in jobs.nightly_refresh(spark, sf001, out_dir=workdir).collect()}
