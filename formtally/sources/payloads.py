@@ -44,12 +44,14 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
 
     The reader stops where an object ends, whatever follows.  So the body is read
     as the first of two elements of an array; the second is a mark that no body
-    can hold, the hash of the body itself.
+    can hold, the hash of the body itself.  The map is added as a generated column,
+    since Spark would read the body again for a filter on a computed one.
     """
     mark = F.concat(F.lit("end "), F.xxhash64("payload").cast("string"))
     framed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"'), mark, F.lit('":""}]'))
-    return (payloads.withColumn(BODY, F.from_json(framed, "array<map<string,string>>", STRICT_JSON))
-            .withColumn(BODY, F.when((F.size(BODY) == 2) & F.map_contains_key(F.col(BODY)[1], mark), F.col(BODY)[0])))
+    read = payloads.select("*", F.explode(F.array(
+        F.from_json(framed, "array<map<string,string>>", STRICT_JSON))).alias(BODY))
+    return read.withColumn(BODY, F.when((F.size(BODY) == 2) & F.map_contains_key(F.col(BODY)[1], mark), F.col(BODY)[0]))
 
 
 def _get(key: str) -> Column:
@@ -145,9 +147,8 @@ def decode_submission_payloads(payloads: DataFrame, form_fields: DataFrame) -> D
             value = typed_value(f.name, f.sql_type)
             cols.append(value.cast(f.sql_type).alias(f.name))
             bad.append(F.when(_get(f.name).isNotNull() & value.isNull(), F.lit(1)).otherwise(F.lit(0)))
-    known = F.array(*[F.lit(n) for n in names + list(META_KEYS)])
-    # Map keys are unique, so the set difference counts the keys outside the form.
-    unknown = F.size(F.array_except(F.map_keys(F.col(BODY)), known))
+    known = names + list(META_KEYS)
+    unknown = F.size(F.filter(F.map_keys(F.col(BODY)), lambda key: ~key.isin(known)))
     return parsed.select(
         "payload_id", "received_at", *cols,
         row_lenient_sum(bad).cast("int").alias("bad_fields"),

@@ -19,6 +19,12 @@ def test_every_payload_lands_exactly_once(spark, sf01):
     assert sorted(ids) == sorted(r[0] for r in raw.select("payload_id").collect())
 
 
+def test_a_body_is_parsed_once(spark, sf001):
+    raw = tables.payloads(spark, sf001)
+    for job in (payloads.decode_submission_payloads(raw, tables.form_fields(spark, sf001)), payloads.quarantine_bad_payloads(raw)):
+        assert job._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
 def _python_reason(body):
     try:
         doc = json.loads(body)
