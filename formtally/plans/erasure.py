forget_people: deal records out by bucket before they are written

Symptom: Storing the records table spilled to disk, because Spark sorts all rows of a task by bucket before it writes them.
Evidence: Writing 2.6 million records from input splits of 128 MB spilled 218 MB, and one task held up to 1023 MB for its sort.
Fix: The rows are rebalanced by bucket first, so a task sorts one partition of advisory size, however large the input splits are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4323 -> 3927 s, shuffle 6.71 -> 9.96 GB, spill 2.30 -> 0.00 GB, read 19.37 -> 19.10 GB, longest task 44 -> 32 s, peak JVM execution memory of a task 973 -> 319 MB; at 6 GB of input CPU 19401 -> 18247 s, shuffle 50.45 -> 70.13 GB, spill 20.74 -> 4.08 GB, read 126.78 -> 125.25 GB, longest task 62 -> 54 s, peak JVM execution memory of a task 1149 -> 1149 MB; with hot keys, at 1 GB of input CPU 4327 -> 4474 s, shuffle 10.91 -> 13.80 GB, spill 2.01 -> 0.00 GB, read 19.41 -> 19.20 GB, longest task 35 -> 39 s, peak JVM execution memory of a task 1309 -> 941 MB.

@@ -16,7 +16,7 @@ from formtally import form
 from formtally.operators.joins import null_safe_join, set_apart
 from formtally.plans import history
 from formtally.plans.farmers import farmer_identity_clusters
-from formtally.plans.refresh import BUCKET, read_records, record_bucket
+from formtally.plans.refresh import BUCKET, RECORD_BUCKETS, read_records, record_bucket
 from formtally.plans.visitors import visitor_identity_clusters
 from formtally.session import discard, materialize
 from formtally.sources.payloads import stated_id, stated_text
@@ -84,7 +84,9 @@ def forget_people(versions: DataFrame, payloads: DataFrame, phones: DataFrame, o
     kept = replace_table(without_people(every, erased).drop("erased"), f"{out_dir}/record_history")
     discard(every)
     current = kept.where("valid_to is null").drop("version", "valid_to").withColumn(BUCKET, record_bucket())
-    replace_table(current, f"{out_dir}/records", (BUCKET,))
+    # Spark sorts what a task writes by bucket.  Dealt out by bucket first, a task sorts one
+    # partition of advisory size instead of all rows of a large input split, and a bucket gets few files.
+    replace_table(current.hint("rebalance", RECORD_BUCKETS, F.col(BUCKET)), f"{out_dir}/records", (BUCKET,))
     replace_table(other_deliveries(payloads, erased, phones), f"{out_dir}/deliveries")
     discard(phones)
     return without_people(read_records(versions.sparkSession, f"{out_dir}/records", current.schema), erased)

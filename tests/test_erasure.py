@@ -70,6 +70,8 @@ def test_people_are_gone_and_all_else_stays(spark, folder, workdir, request):
     stored = refresh.read_records(spark, f"{workdir}/records")
     merged = refresh.merge_versions(stored, spark.createDataFrame([], stored.withColumn("payload_id", F.lit(1)).schema))
     assert merged.count() == len(rows)
+    buckets = [file.rsplit("/", 1)[0] for file in spark.read.parquet(f"{workdir}/records").inputFiles()]
+    assert len(buckets) == len(set(buckets))  # rows are dealt out by bucket before a task sorts and writes them
 
 
 def test_deliveries_of_erased_people_go_even_if_broken(spark):
