@@ -73,7 +73,9 @@ def merge_exports(submissions: DataFrame, batch: DataFrame) -> DataFrame:
 
     An exported row that is alone with its id is taken as it is.
     """
-    several, single = set_apart(submissions, repeated_ids(submissions).unionByName(batch.select(ID)), ID)
+    # Written once: the two parts are read by different jobs, and each would count all ids again.
+    shared = materialize(repeated_ids(submissions).unionByName(batch.select(ID)), "shared")
+    several, single = set_apart(submissions, shared, ID)
     single = single.withColumns({"origin": F.lit("export"), PAYLOAD: F.lit(None).cast("bigint")})
     return merge_versions(materialize(newest_rows(several), "repeated"), batch).unionByName(single)
 

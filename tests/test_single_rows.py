@@ -35,6 +35,17 @@ def test_only_repeated_records_are_grouped(spark):
     assert "max_by" not in alone
 
 
+def test_merged_exports_count_ids_once(spark, workdir):
+    rows = [(1, EARLY, "a"), (1, LATE, "b"), (2, EARLY, "c"), (None, EARLY, "d"), (None, LATE, "e"), (4, None, "f")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{workdir}/export")
+    export = spark.read.parquet(f"{workdir}/export")
+    batch = spark.createDataFrame([(7, 2, LATE, "new"), (8, 2, LATE, "newer"), (9, 5, None, "undated")], "payload_id bigint, " + SCHEMA)
+    merged = refresh.merge_exports(export, batch)
+    assert sorted(((r["submission_id"], r["Remarks"]) for r in merged.collect()), key=repr) == [
+        (1, "b"), (2, "newer"), (4, None), (None, "e")]
+    assert "count(" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merged_exports_and_history_agree_with_all_rows_grouped(spark):
     rows = spark.createDataFrame([(1, EARLY, "a"), (1, LATE, "b"), (2, EARLY, "c"), (3, LATE, "d"), (4, EARLY, "e")], SCHEMA)
     batch = spark.createDataFrame([(7, 2, EARLY, "tie"), (8, 3, EARLY, "older"), (9, 5, LATE, "new")],
