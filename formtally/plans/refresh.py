@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from formtally.operators.joins import null_safe_join, set_apart
 from formtally.plans import reports
 from formtally.plans.records import newest_rows, repeated_ids
 from formtally.plans.validation import validate_submissions
-from formtally.session import materialize, scratch_path
+from formtally.session import discard, materialize, scratch_path
 from formtally.sources.store import (read_table, remove_own_folder, replace_partitions,
                                      replace_table)
 
@@ -189,6 +190,18 @@ def control_total(name: str, stored: DataFrame):
     return value.cast("decimal(38,2)")
 
 
+def split_by_type(records: DataFrame) -> DataFrame:
+    """The columns that reports read of the record types they cover, with each type stored on its own.
+
+    A report asks for one record type, and Spark then leaves out the other types' tables.
+    """
+    def stored(section: str) -> DataFrame:
+        rows = filter_section(records, section).select(*[c for c in CATALOG_COLUMNS if c != "Section"])
+        return materialize(rows, "snapshot").withColumn("Section", F.lit(section))
+
+    return reduce(DataFrame.unionByName, map(stored, sorted({spec.section for spec in reports.CROSSTABS.values()})))
+
+
 def nightly_refresh(records: DataFrame, rejects: DataFrame, form_fields: DataFrame, counties: DataFrame, out_dir: str,
                     parallel: int = 4) -> DataFrame:
     """Store the night's tables, each under its own name, and return their row counts and control totals.
@@ -199,13 +212,13 @@ def nightly_refresh(records: DataFrame, rejects: DataFrame, form_fields: DataFra
     """
     out_dir = out_dir.rstrip("/")
     stored = replace_table(records, f"{out_dir}/records")
-    dim = materialize(counties)
+    snapshot, dim = split_by_type(stored), materialize(counties)
 
     def counted(name: str, table: DataFrame, total=F.lit(None).cast("decimal(38,2)")) -> tuple:
         return name, *table.agg(F.count(F.lit(1)), total).first()
 
     def report(name: str) -> tuple:
-        table = replace_table(build_report(name, stored, dim), f"{out_dir}/{name}")
+        table = replace_table(build_report(name, snapshot, dim), f"{out_dir}/{name}")
         return counted(name, table, control_total(name, table))
 
     found = validate_submissions(stored.select(*[c for c in stored.columns if c not in ("origin", "unresolved")]), form_fields)
@@ -215,6 +228,7 @@ def nightly_refresh(records: DataFrame, rejects: DataFrame, form_fields: DataFra
                 pool.submit(lambda: counted("violations", replace_table(found, f"{out_dir}/violations"))),
                 *(pool.submit(report, name) for name in NIGHTLY)]
         rows = [job.result() for job in jobs]
+    discard(snapshot)
     return stored.sparkSession.createDataFrame(rows, "table_name string, row_count bigint, total decimal(38,2)")
 
 

@@ -67,6 +67,16 @@ def test_events_are_digested_once(spark, odd):
     assert "sha2(" not in found._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_nightly_reports_read_one_record_type(spark, odd):
+    every, counties = tables.submissions(spark, odd), tables.counties(spark, odd)
+    snapshot = refresh.split_by_type(every)
+    for name in refresh.NIGHTLY:
+        assert rows(refresh.build_report(name, snapshot, counties)) == rows(refresh.build_report(name, every, counties))
+    for section in ("Visitors", "Fingerlings_Sales", "General_Sales"):
+        files = snapshot.where(F.col("Section") == section).inputFiles()
+        assert len({file.rsplit("/", 1)[0] for file in files}) == 1
+
+
 def test_nightly_run_agrees_with_itself(spark, sf001, workdir):
     night = {r["table_name"]: r for r in jobs.nightly_refresh(spark, sf001, out_dir=workdir).collect()}
     again = {r["table_name"]: r for r in jobs.nightly_refresh(spark, sf001, out_dir=workdir).collect()}
